@@ -136,3 +136,47 @@ def absence_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """True against predicted season for the tree's test rows, zeros included."""
     scored = absence_decision_tree(spark, folder)
     return confusion_matrix(scored, "seasons", "predicted_seasons")
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+def _num(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+
+
+ABSENCE_FEATURES_SQL = f"""
+WITH t AS (SELECT id, {', '.join(f'{_num(c)} AS {c}' for c in ABSENCE_LABELS + ABSENCE_FEATURES)}
+           FROM absence_rows)
+SELECT id, seasons, disciplinary_failure, [{', '.join(ABSENCE_FEATURES)}] AS features FROM t
+WHERE {' AND '.join(f'{c} IS NOT NULL' for c in ABSENCE_LABELS + ABSENCE_FEATURES)}
+"""
+
+ABSENCE_LABEL_INDEX_SQL = f"""
+WITH c AS (SELECT CAST(seasons AS VARCHAR) AS label, COUNT(*) AS count FROM ({ABSENCE_FEATURES_SQL}) GROUP BY 1)
+SELECT label, count, CAST(row_number() OVER (ORDER BY count DESC, label ASC) - 1 AS INTEGER) AS index FROM c
+"""
+
+ABSENCE_CATEGORICAL_FEATURES_SQL = f"""
+WITH f AS (SELECT features FROM ({ABSENCE_FEATURES_SQL})),
+l AS (SELECT DISTINCT
+        ({'[' + ', '.join(f"'{n}'" for n in ABSENCE_FEATURES) + ']'})[i] AS feature, features[i] AS value
+      FROM f, range(1, {len(ABSENCE_FEATURES) + 1}) r(i)),
+k AS (SELECT feature FROM l GROUP BY feature HAVING COUNT(*) <= 4)
+SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS category
+FROM l WHERE feature IN (SELECT feature FROM k)
+"""
+
+ABSENCE_RULE_METRICS_SQL = """
+WITH t AS (SELECT TRY_CAST(trim(disciplinary_failure) AS BIGINT) AS truth,
+                  TRY_CAST(trim(reason_for_absence) AS BIGINT) AS reason
+           FROM absence_rows
+           WHERE regexp_full_match(trim(disciplinary_failure), '-?[0-9]+')
+             AND regexp_full_match(trim(reason_for_absence), '-?[0-9]+')),
+s AS (SELECT truth, CASE WHEN reason = 0 THEN 1 ELSE 0 END AS pred FROM t)
+SELECT COUNT(*) AS rows, AVG(CASE WHEN truth = pred THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1 - AVG(CASE WHEN truth = pred THEN 1.0 ELSE 0.0 END) AS error,
+       AVG(CASE WHEN truth = pred THEN 1.0 ELSE 0.0 END) AS precision,
+       AVG(CASE WHEN truth = pred THEN 1.0 ELSE 0.0 END) AS recall
+FROM s
+"""

@@ -116,3 +116,49 @@ def complaint_table_save(spark: SparkSession, folder: str) -> DataFrame:
     columns = [(r.col_name, r.data_type) for r in describe_schema(spark, name).collect()]
     log.info("tables in %s: %s; columns: %s", db, tables, columns)
     return stored
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+_FIRST_TEN = """
+WITH o AS (SELECT complaint_id, company, zip_code, product,
+                  row_number() OVER (ORDER BY TRY_CAST(complaint_id AS BIGINT) NULLS LAST, complaint_id) AS rn
+           FROM complaint_rows),
+a AS (SELECT * FROM o WHERE rn <= 5), b AS (SELECT * FROM o WHERE rn <= 10)
+"""
+
+COMPLAINT_SLICES_UNION_SQL = _FIRST_TEN + """,
+u AS (SELECT *, 0 AS side FROM a UNION ALL SELECT *, 1 AS side FROM b)
+SELECT CAST(row_number() OVER (ORDER BY company NULLS FIRST, TRY_CAST(complaint_id AS BIGINT), side) AS INTEGER)
+       AS position, complaint_id, company, zip_code, product FROM u
+"""
+
+COMPLAINT_SLICES_JOIN_SQL = _FIRST_TEN + """
+SELECT a.complaint_id AS left_complaint_id, b.complaint_id AS right_complaint_id, a.company
+FROM a JOIN b ON a.company = b.company
+"""
+
+COMPLAINT_SORTED_BY_ZIP_SQL = """
+SELECT row_number() OVER (ORDER BY zip_code ASC NULLS FIRST, TRY_CAST(complaint_id AS BIGINT) NULLS LAST)
+       AS position, complaint_id, zip_code, company FROM complaint_rows
+"""
+
+COMPLAINT_ZIP_STATS_SQL = """
+SELECT MAX(zip_code) AS max_zip,
+  AVG(CASE WHEN regexp_full_match(zip_code, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+           THEN TRY_CAST(zip_code AS DOUBLE) END) AS avg_zip
+FROM complaint_rows
+"""
+
+COMPLAINT_DISTINCT_SQL = f"SELECT DISTINCT {', '.join(COMPLAINT_COLUMNS)} FROM complaint_rows"
+
+COMPLAINT_ROW_MULTIPLICITY_SQL = f"""
+SELECT complaint_id, company, COUNT(*) AS occurrences FROM complaint_rows GROUP BY {', '.join(COMPLAINT_COLUMNS)}
+"""
+
+COMPLAINT_THIRTEENTH_ROW_SQL = f"""
+SELECT {', '.join(COMPLAINT_COLUMNS)} FROM complaint_rows
+ORDER BY TRY_CAST(complaint_id AS BIGINT) NULLS LAST, complaint_id LIMIT 1 OFFSET 12
+"""
+
+COMPLAINT_TABLE_SAVE_SQL = f"SELECT {', '.join(COMPLAINT_COLUMNS)} FROM complaint_rows"

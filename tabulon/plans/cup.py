@@ -156,3 +156,93 @@ def tournament_lines_field_counts(lines: DataFrame, col: str = "value") -> DataF
     """Drop header lines, split on commas, count lines per field count."""
     body = lines.filter(F.col(col) != F.lit(TOURNAMENT_HEADER))
     return field_counts(body, ",", col).select(F.col("fields").cast("int"), F.col("lines").cast("bigint"))
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+_GOALS = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]*)?') THEN TRY_CAST({c} AS DOUBLE) END"
+
+CUP_MATCHES_TYPED_SQL = f"""
+SELECT match_id, year, datetime, stage, stadium, city, home_team,
+       {_GOALS.format(c="home_goals")} AS home_goals, {_GOALS.format(c="away_goals")} AS away_goals,
+       away_team, attendance
+FROM cup_matches
+"""
+
+CUP_MATCHES_IN_YEAR_SQL = """
+SELECT '2014' AS year, COUNT(*) AS matches FROM cup_matches WHERE year = '2014'
+"""
+
+CUP_TEAM_STAGE_APPEARANCES_SQL = """
+SELECT COUNT(*) AS appearances FROM cup_matches WHERE stage = 'Semi-finals' AND home_team = 'Doanulora'
+"""
+
+CUP_FINALS_SQL = f"SELECT * FROM ({CUP_MATCHES_TYPED_SQL}) WHERE stage = 'Final'"
+
+CUP_STAGE_TEAM_CROSSTAB_SQL = """
+WITH l AS (SELECT coalesce(stage, 'null') AS s, coalesce(home_team, 'null') AS t FROM cup_matches),
+c AS (SELECT s, t, COUNT(*) AS n FROM l GROUP BY s, t),
+ss AS (SELECT DISTINCT s FROM l), tt AS (SELECT DISTINCT t FROM l)
+SELECT ss.s AS stage, tt.t AS home_team, coalesce(c.n, 0) AS count
+FROM ss CROSS JOIN tt LEFT JOIN c ON c.s = ss.s AND c.t = tt.t
+"""
+
+CUP_ATTENDANCE_SUMMARY_SQL = """
+WITH a AS (SELECT attendance,
+  CASE WHEN regexp_full_match(attendance, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+       THEN TRY_CAST(attendance AS DOUBLE) END AS x FROM cup_matches)
+SELECT COUNT(attendance) AS count, AVG(x) AS mean, STDDEV_SAMP(x) AS stddev,
+       MIN(attendance) AS min, MAX(attendance) AS max FROM a
+"""
+
+CUP_MAX_AWAY_GOALS_BY_YEAR_SQL = f"""
+SELECT year, MAX(away_goals) AS max_away_goals FROM ({CUP_MATCHES_TYPED_SQL}) GROUP BY year
+HAVING year IS NOT NULL AND MAX(away_goals) IS NOT NULL
+"""
+
+CUP_HOME_GOALS_BY_TEAM_SQL = f"""
+SELECT home_team, SUM(home_goals) AS home_goals FROM ({CUP_MATCHES_TYPED_SQL}) GROUP BY home_team
+HAVING home_team IS NOT NULL AND SUM(home_goals) IS NOT NULL
+"""
+
+CUP_MATCHES_WITH_HOST_SQL = """
+SELECT m.match_id, m.year, m.home_team, m.away_team, t.country AS host, t.winner,
+       coalesce(m.home_team = t.country, false) AS home_is_host
+FROM cup_matches m JOIN cup_tournaments t ON m.year = t.year
+"""
+
+CUP_TOP_HOST_GOALS_SQL = """
+WITH g AS (SELECT year, country,
+  CASE WHEN regexp_full_match(goals_scored, '-?[0-9]+') THEN TRY_CAST(goals_scored AS INTEGER) END AS goals_scored
+  FROM cup_tournaments WHERE goals_scored IS NULL OR goals_scored <> 'NULL'),
+r AS (SELECT row_number() OVER (ORDER BY goals_scored DESC NULLS LAST, year ASC) AS rn, * FROM g)
+SELECT CAST(rn AS INTEGER) AS rank, year, country, goals_scored FROM r WHERE rn <= 10
+"""
+
+CUP_HOST_WON_SQL = """
+SELECT year, country, winner FROM cup_tournaments WHERE country = winner
+"""
+
+CUP_ZERO_YEARS_SQL = """
+SELECT year, winner, runners_up FROM cup_tournaments WHERE year IN ('1930', '1950', '1970', '1990', '2010')
+"""
+
+CUP_TOURNAMENT_YEAR_SQL = """
+SELECT * FROM cup_tournaments WHERE TRY_CAST(trim(year) AS INTEGER) = 2014
+"""
+
+CUP_MOST_MATCHES_SQL = """
+WITH t AS (SELECT * REPLACE (
+  CASE WHEN regexp_full_match(trim(matches_played), '-?[0-9]+') THEN TRY_CAST(trim(matches_played) AS INTEGER) END
+  AS matches_played) FROM cup_tournaments)
+SELECT * FROM t WHERE matches_played = (SELECT MAX(matches_played) FROM t)
+"""
+
+CUP_TOURNAMENT_LINES_SQL = f"""
+WITH lines AS (
+  SELECT '{TOURNAMENT_HEADER}' AS v
+  UNION ALL
+  SELECT concat_ws(',', {', '.join(f"coalesce({c}, '')" for c in TOURNAMENT_COLUMNS)}) FROM cup_tournaments)
+SELECT CAST(len(string_split(v, ',')) AS INTEGER) AS fields, COUNT(*) AS lines
+FROM lines WHERE v <> '{TOURNAMENT_HEADER}' GROUP BY 1
+"""

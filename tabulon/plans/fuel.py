@@ -111,3 +111,70 @@ def fuel_field_counts(spark: SparkSession, folder: str) -> DataFrame:
 def fuel_line_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
     """How often each distinct line occurs."""
     return count_by(fuel_lines(spark, folder).select("line"), ["line"], "occurrences")
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+def _typed_fields_sql(fields: list[str], types: dict[str, str], sep_sql: str, table: str) -> str:
+    cols = []
+    for i, name in enumerate(fields, start=1):
+        v = f"string_split(line, {sep_sql})[{i}]"
+        if types.get(name) == "int":
+            v = f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+        cols.append(f"{v} AS {name}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+FUEL_ROWS_SQL = _typed_fields_sql(FUEL_FIELDS, FUEL_TYPES, "','", "fuel_lines")
+
+FUEL_LOAD_TABLE_SQL = FUEL_ROWS_SQL
+
+FUEL_VOLUME_BY_DISTRIBUTOR_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL})
+SELECT distributer_name, CAST(SUM(vol_out) AS BIGINT) AS total_vol_out FROM fuel GROUP BY distributer_name
+"""
+
+FUEL_TOP_VOLUME_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL}),
+r AS (SELECT row_number() OVER (ORDER BY vol_out DESC NULLS LAST, distributer_id ASC NULLS FIRST) AS rn,
+             distributer_id, vol_out FROM fuel)
+SELECT CAST(rn AS INTEGER) AS rank, distributer_id, vol_out FROM r WHERE rn <= 10
+"""
+
+FUEL_BOTTOM_VOLUME_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL}),
+r AS (SELECT row_number() OVER (ORDER BY vol_out ASC NULLS FIRST, distributer_id ASC NULLS FIRST) AS rn,
+             distributer_id, vol_out FROM fuel)
+SELECT CAST(rn AS INTEGER) AS rank, distributer_id, vol_out FROM r WHERE rn <= 10
+"""
+
+FUEL_LOW_MARGIN_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL})
+SELECT distributer_name, year FROM fuel WHERE CAST(vol_in AS BIGINT) - CAST(vol_out AS BIGINT) < 500
+"""
+
+DISTRIBUTOR_TOP_VOLUME_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL}),
+t AS (SELECT distributer_id, CAST(SUM(vol_out) AS BIGINT) AS total_vol_out FROM fuel GROUP BY distributer_id),
+r AS (SELECT row_number() OVER (ORDER BY total_vol_out DESC NULLS LAST, distributer_id ASC NULLS FIRST) AS rn, *
+      FROM t)
+SELECT CAST(rn AS INTEGER) AS rank, distributer_id, total_vol_out FROM r WHERE rn <= 10
+"""
+
+FUEL_TOTAL_VOLUME_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL})
+SELECT CAST(SUM(vol_out) AS BIGINT) AS total_vol_out FROM fuel
+"""
+
+FUEL_STABLE_SORT_SQL = """
+WITH n AS (SELECT line, row_number() OVER () AS rn FROM fuel_lines)
+SELECT row_number() OVER (ORDER BY split_part(line, ',', 1), rn) AS position, line FROM n
+"""
+
+FUEL_FIELD_COUNTS_SQL = """
+SELECT CAST(len(string_split(line, ',')) AS INTEGER) AS fields, COUNT(*) AS lines FROM fuel_lines GROUP BY 1
+"""
+
+FUEL_LINE_MULTIPLICITY_SQL = """
+SELECT line, COUNT(*) AS occurrences FROM fuel_lines GROUP BY line
+"""

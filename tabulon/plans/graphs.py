@@ -40,6 +40,51 @@ def mutual_friend_lines(result: DataFrame) -> DataFrame:
     )
 
 
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+_ADJ = """
+WITH p AS (SELECT string_split(line, chr(9)) AS f FROM adjacency_lines),
+ok AS (SELECT TRY_CAST(f[1] AS BIGINT) AS u, f[2] AS fs FROM p
+       WHERE len(f) = 2 AND regexp_full_match(f[1], '-?[0-9]+')),
+links AS (SELECT DISTINCT u, TRY_CAST(x AS BIGINT) AS v
+          FROM (SELECT u, unnest(string_split(fs, ',')) AS x FROM ok)
+          WHERE regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) <> u),
+pairs AS (SELECT DISTINCT least(u, v) AS a, greatest(u, v) AS b FROM links)
+"""
+
+MUTUAL_FRIENDS_SQL = _ADJ + """
+SELECT pairs.a AS user_a, pairs.b AS user_b,
+       coalesce((SELECT list_sort(list(l1.v)) FROM links l1 JOIN links l2 ON l1.v = l2.v
+                 WHERE l1.u = pairs.a AND l2.u = pairs.b), []) AS mutual
+FROM pairs
+"""
+
+_ENTRIES = """
+WITH p AS (SELECT string_split(line, ',') AS f FROM matrix_lines),
+e AS (SELECT CASE WHEN trim(f[1]) = 'M' THEN 'A' ELSE 'B' END AS side,
+             TRY_CAST(trim(f[2]) AS BIGINT) AS i, TRY_CAST(trim(f[3]) AS BIGINT) AS j,
+             TRY_CAST(trim(f[4]) AS DOUBLE) AS val
+      FROM p WHERE len(f) = 4 AND regexp_full_match(trim(f[2]), '-?[0-9]+')
+        AND regexp_full_match(trim(f[3]), '-?[0-9]+')
+        AND regexp_full_match(trim(f[4]), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')),
+a AS (SELECT i AS row, j AS col, SUM(val) AS val FROM e WHERE side = 'A' GROUP BY ALL),
+b AS (SELECT i AS row, j AS col, SUM(val) AS val FROM e WHERE side = 'B' GROUP BY ALL)
+"""
+
+SPARSE_MATMUL_SQL = _ENTRIES + """
+SELECT a.row, b.col, SUM(a.val * b.val) AS val FROM a JOIN b ON a.col = b.row GROUP BY a.row, b.col
+"""
+
+DIMENSIONED_MATMUL_SQL = _ENTRIES + """,
+prod AS (SELECT a.row, b.col, SUM(a.val * b.val) AS val FROM a JOIN b ON a.col = b.row
+         WHERE a.col >= 0 AND a.col < 64 GROUP BY a.row, b.col),
+cells AS (SELECT DISTINCT row, unnest(range(64)) AS col FROM a
+          UNION SELECT unnest(range(64)) AS row, col FROM (SELECT DISTINCT col FROM b))
+SELECT cells.row, cells.col, coalesce(prod.val, 0.0) AS val
+FROM cells LEFT JOIN prod ON prod.row = cells.row AND prod.col = cells.col
+"""
+
+
 def product_lines(result: DataFrame) -> DataFrame:
     """``row,col<TAB>value`` text lines."""
     return result.select(

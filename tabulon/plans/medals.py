@@ -104,3 +104,75 @@ def sort_integer_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All integer tokens of the medal file, sorted numerically."""
     values = integer_tokens(medal_lines(spark, folder), "line")
     return with_position(values, [F.col("value")]).select("position", "value")
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+def _medal_rows_sql() -> str:
+    cols = []
+    for i, name in enumerate(MEDAL_FIELDS, start=1):
+        v = f"string_split(line, chr(9))[{i}]"
+        if MEDAL_TYPES.get(name) == "int":
+            v = f"CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END"
+        cols.append(f"{v} AS {name}")
+    return f"SELECT {', '.join(cols)} FROM medal_lines"
+
+
+MEDAL_ROWS_SQL = _medal_rows_sql()
+
+MEDAL_LOAD_TABLE_SQL = MEDAL_ROWS_SQL
+
+MEDAL_SPORT_TOTALS_BY_COUNTRY_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL})
+SELECT country, CAST(SUM(total) AS BIGINT) AS total FROM m WHERE sport = 'Swimming' GROUP BY country
+"""
+
+MEDAL_COUNTRY_TOTALS_BY_YEAR_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL})
+SELECT year, CAST(SUM(total) AS BIGINT) AS total FROM m WHERE country = 'Doanulora' GROUP BY year
+"""
+
+MEDAL_TOTALS_BY_COUNTRY_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL})
+SELECT country, CAST(SUM(total) AS BIGINT) AS total, CAST(SUM(gold) AS BIGINT) AS gold FROM m GROUP BY country
+"""
+
+MEDAL_SPORT_YEARS_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL})
+SELECT row_number() OVER (ORDER BY year, country, athlete) AS position, country, year
+FROM m WHERE sport = 'Shooting'
+"""
+
+MEDAL_ATHLETES_BY_COUNTRY_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL})
+SELECT country, coalesce(list_sort(list(athlete) FILTER (WHERE athlete IS NOT NULL)), []) AS athletes
+FROM m GROUP BY country
+"""
+
+MEDAL_FACETS_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL} ), g AS (SELECT * FROM m WHERE gold >= 1),
+f AS (SELECT 'sport' AS field, sport AS value FROM g
+      UNION ALL SELECT 'country', country FROM g
+      UNION ALL SELECT 'year', year FROM g)
+SELECT field, value, COUNT(*) AS count FROM f GROUP BY field, value
+"""
+
+MEDAL_TOTAL_SQUARES_SQL = f"""
+WITH m AS ({MEDAL_ROWS_SQL}),
+s AS (SELECT total, CAST(total AS BIGINT) * total AS square FROM m WHERE total IS NOT NULL)
+SELECT total, square, CAST(unnest(range(CAST(total AS BIGINT))) AS INTEGER) AS r FROM s WHERE square % 2 = 0
+"""
+
+_INT_TOKENS_SQL = """
+WITH t AS (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS tok FROM medal_lines),
+n AS (SELECT TRY_CAST(tok AS BIGINT) AS value FROM t WHERE regexp_full_match(tok, '-?[0-9]+'))
+"""
+
+PARITY_COUNT_SQL = _INT_TOKENS_SQL + """
+SELECT CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS parity, COUNT(*) AS count
+FROM n WHERE value IS NOT NULL GROUP BY 1
+"""
+
+SORT_INTEGER_TOKENS_SQL = _INT_TOKENS_SQL + """
+SELECT row_number() OVER (ORDER BY value) AS position, value FROM n WHERE value IS NOT NULL
+"""

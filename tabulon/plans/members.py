@@ -96,3 +96,64 @@ def member_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_row_maps(spark: SparkSession, folder: str) -> DataFrame:
     return row_maps(cells(spark, folder), MEMBER_FAMILIES)
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+_VERSIONS_SQL = """
+SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS version
+FROM member_cells
+"""
+
+MEMBER_CELLS_CURRENT_SQL = f"""
+SELECT row_key, family, qualifier, ts, seq, value FROM ({_VERSIONS_SQL}) WHERE version = 1
+"""
+
+MEMBER_CELLS_VERSIONS_SQL = f"""
+SELECT row_key, family, qualifier, CAST(version AS INTEGER) AS version, ts, seq, value
+FROM ({_VERSIONS_SQL}) WHERE version <= 3
+"""
+
+MEMBER_ROW_GET_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY family, qualifier) AS INTEGER) AS position, family, qualifier, value
+FROM ({MEMBER_CELLS_CURRENT_SQL}) WHERE row_key = '{SHARED_ROW}'
+"""
+
+MEMBER_FAMILY_GET_SQL = f"""
+SELECT qualifier, value FROM ({MEMBER_CELLS_CURRENT_SQL}) WHERE row_key = '{SHARED_ROW}' AND family = 'friend'
+"""
+
+MEMBER_CELL_GET_SQL = f"""
+SELECT row_key, value FROM ({MEMBER_CELLS_CURRENT_SQL}) WHERE family = 'user_details' AND qualifier = 'user_type'
+"""
+
+MEMBER_CELLS_SCAN_SQL = f"""
+SELECT row_number() OVER (ORDER BY row_key, family, qualifier) AS position, row_key, family, qualifier, value
+FROM ({MEMBER_CELLS_CURRENT_SQL})
+"""
+
+_TYPE_CELLS = f"""
+SELECT row_key, value FROM ({MEMBER_CELLS_CURRENT_SQL}) WHERE family = 'user_details' AND qualifier = 'user_type'
+"""
+
+MEMBER_SCAN_WHERE_SQL = f"""
+SELECT row_key, family, qualifier, value FROM ({MEMBER_CELLS_CURRENT_SQL})
+WHERE row_key IN (SELECT row_key FROM ({_TYPE_CELLS}) WHERE value = 'trial')
+"""
+
+MEMBER_SCAN_WHERE_OR_MISSING_SQL = f"""
+SELECT row_key, family, qualifier, value FROM ({MEMBER_CELLS_CURRENT_SQL})
+WHERE row_key NOT IN (SELECT row_key FROM ({_TYPE_CELLS}) WHERE value <> 'trial')
+"""
+
+MEMBER_FRIEND_EDGES_SQL = f"""
+SELECT row_key AS src, qualifier AS dst, 'friend' AS label FROM ({MEMBER_CELLS_CURRENT_SQL}) WHERE family = 'friend'
+"""
+
+MEMBER_CELLS_PUT_SQL = " UNION ALL ".join(
+    f"SELECT CAST(user_id AS VARCHAR) AS row_key, '{fam}' AS family, '{c}' AS qualifier, "
+    + (f"strftime({c}, '%Y-%m-%d')" if c.endswith("_date") or c == "last_activity" else c)
+    + f" AS value FROM subscribers WHERE {c} IS NOT NULL"
+    for fam, cols in SUBSCRIBER_FAMILIES.items()
+    for c in cols
+)

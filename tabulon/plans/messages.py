@@ -129,3 +129,57 @@ def message_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     pairs = m.select("user_screen_name", "user_id").limit(n).collect()
     log.info("authors: %s", [(r.user_screen_name, r.user_id) for r in pairs])
     return m.limit(n)
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+_ID = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
+
+MESSAGES_SQL = f"""
+SELECT received_at,
+  {_ID.format(v="json_extract_string(line, '$.id')")} AS tweet_id,
+  json_extract_string(line, '$.created_at') AS created_at,
+  json_extract_string(line, '$.text') AS text,
+  {_ID.format(v="json_extract_string(line, '$.user.id')")} AS user_id,
+  json_extract_string(line, '$.user.screen_name') AS user_screen_name,
+  json_extract_string(line, '$.user.lang') AS user_lang
+FROM msg_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+MESSAGE_TABLE_LOAD_SQL = f"""
+SELECT tweet_id, created_at, text, user_id, user_screen_name, user_lang FROM ({MESSAGES_SQL})
+"""
+
+MESSAGE_COUNTS_PER_USER_SQL = f"""
+SELECT user_id, user_screen_name, COUNT(*) AS messages FROM ({MESSAGES_SQL}) GROUP BY ALL
+"""
+
+MESSAGE_LANGUAGES_SQL = f"SELECT DISTINCT user_lang FROM ({MESSAGES_SQL})"
+
+MESSAGE_NON_ENGLISH_USERS_SQL = f"""
+SELECT DISTINCT user_id, user_screen_name FROM ({MESSAGES_SQL}) WHERE user_lang IS NOT NULL AND user_lang <> 'en'
+"""
+
+_TOKENS = "unnest(regexp_split_to_array({t}, '[ \\n]'))"
+
+MESSAGE_WORD_COUNT_SQL = f"""
+WITH w AS (SELECT {_TOKENS.format(t="text")} AS word FROM ({MESSAGES_SQL}) WHERE text IS NOT NULL)
+SELECT word, COUNT(*) AS count FROM w GROUP BY word
+"""
+
+MESSAGE_WORDS_BY_LENGTH_SQL = f"""
+WITH w AS (SELECT {_TOKENS.format(t="text")} AS word FROM ({MESSAGES_SQL}) WHERE text IS NOT NULL)
+SELECT CAST(length(word) AS INTEGER) AS length, word, COUNT(*) AS count FROM w WHERE word <> '' GROUP BY word
+"""
+
+MESSAGE_CHAR_COUNT_SQL = f"""
+WITH c AS (SELECT unnest(regexp_extract_all(text, '[^ \\n]')) AS character FROM ({MESSAGES_SQL}))
+SELECT character, COUNT(*) AS count FROM c GROUP BY character
+"""
+
+MESSAGE_TOKEN_STATS_SQL = f"""
+SELECT tweet_id,
+  CAST(CASE WHEN text IS NOT NULL THEN len(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) END AS INTEGER) AS tokens,
+  CAST(length(text) AS INTEGER) AS chars
+FROM ({MESSAGES_SQL})
+"""

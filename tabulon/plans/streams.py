@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.plans.messages import malformed_lines, parse_messages
+from tabulon.plans.messages import MESSAGES_SQL, malformed_lines, parse_messages
 from tabulon.session import fresh_dir
 from tabulon.streaming import (
     batch_word_counts,
@@ -136,3 +136,47 @@ def stream_batch_top_words(spark: SparkSession, folder: str, k: int = 10, work:
     w = Window.partitionBy("batch_start").orderBy(F.col("count").desc(), F.col("word").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("batch_start", "rank", "word", "count")
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+STREAM_MESSAGE_LANDING_SQL = MESSAGES_SQL
+
+_BATCH_TOKENS = """
+SELECT time_bucket(INTERVAL {s} second, received_at) AS batch_start,
+       unnest(regexp_split_to_array(text, '[ \\n]')) AS word
+FROM ({src}) WHERE text IS NOT NULL
+"""
+
+STREAM_WORD_COUNT_PER_BATCH_SQL = f"""
+SELECT batch_start, word, COUNT(*) AS count FROM ({_BATCH_TOKENS.format(s=5, src=MESSAGES_SQL)}) GROUP BY ALL
+"""
+
+STREAM_TRACKED_MESSAGES_SQL = f"""
+SELECT received_at, tweet_id, text FROM ({MESSAGES_SQL})
+WHERE text IS NOT NULL
+  AND list_has_any(list_transform(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+'), lambda w: lower(upper(w))), ['goal'])
+"""
+
+STREAM_TRACKED_WORD_COUNT_SQL = f"""
+SELECT batch_start, word, COUNT(*) AS count
+FROM ({_BATCH_TOKENS.format(s=5, src=STREAM_TRACKED_MESSAGES_SQL)}) GROUP BY ALL
+"""
+
+STREAM_WORDS_BY_LENGTH_SQL = f"""
+WITH t AS ({_BATCH_TOKENS.format(s=10, src=MESSAGES_SQL)})
+SELECT batch_start, CAST(length(word) AS INTEGER) AS length, list_sort(list(word)) AS words
+FROM t WHERE word <> '' GROUP BY ALL
+"""
+
+STREAM_WINDOWED_WORD_COUNT_SQL = f"""
+WITH t AS ({_BATCH_TOKENS.format(s=5, src=MESSAGES_SQL)}),
+w AS (SELECT batch_start - to_seconds(unnest([0, 5, 10, 15])) AS window_start, word FROM t)
+SELECT window_start, window_start + INTERVAL 20 second AS window_end, word, COUNT(*) AS count FROM w GROUP BY ALL
+"""
+
+STREAM_BATCH_TOP_WORDS_SQL = f"""
+WITH c AS ({STREAM_WORD_COUNT_PER_BATCH_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY count DESC, word ASC) AS rn FROM c)
+SELECT batch_start, CAST(rn AS INTEGER) AS rank, word, count FROM r WHERE rn <= 10
+"""

@@ -83,3 +83,54 @@ def subscriber_paid_activity(spark: SparkSession, folder: str) -> DataFrame:
     return filter_equals(subscribers(spark, folder), {"user_type": "paid"}).select(
         "user_id", "last_activity", "genre"
     )
+
+
+# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+
+SUBSCRIBER_BULK_LOAD_SQL = f"""
+SELECT user_id, nullif(user_type, '') AS user_type, nullif(user_name, '') AS user_name, joined_date, last_activity,
+       nullif(last_watched, '') AS last_watched, nullif(country, '') AS country, nullif(genre, '') AS genre
+FROM subscribers WHERE user_id IS NOT NULL
+"""
+
+SUBSCRIBERS_OF_TYPE_SQL = f"SELECT {', '.join(SUBSCRIBER_COLUMNS)} FROM subscribers WHERE user_type = 'inactive'"
+
+SUBSCRIBER_PAID_ACTIVITY_SQL = "SELECT user_id, last_activity, genre FROM subscribers WHERE user_type = 'paid'"
+
+
+def _apply_changes_sql() -> str:
+    feed = (
+        "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY changed_at) AS k "
+        "FROM subscriber_updates WHERE user_id IS NOT NULL) WHERE k = 1"
+    )
+    lasts = []
+    for c in SETTABLE:
+        lasts.append(
+            f"l_{c} AS (SELECT user_id, {c} AS v FROM (SELECT user_id, {c}, row_number() OVER "
+            f"(PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) AS r FROM f "
+            f"WHERE op = 'insert' OR (op = 'update' AND coalesce(list_contains(set_columns, '{c}'), false))) "
+            f"WHERE r = 1)"
+        )
+    keys = "keys AS (SELECT user_id FROM subscribers UNION SELECT user_id FROM f)"
+    cols = []
+    joins = []
+    for c in SUBSCRIBER_COLUMNS[1:] + ["trial_end_date"]:
+        if c in SETTABLE:
+            base = "NULL" if c == "trial_end_date" else f"s.{c}"
+            cols.append(f"CASE WHEN l_{c}.user_id IS NOT NULL THEN l_{c}.v ELSE {base} END AS {c}")
+            joins.append(f"LEFT JOIN l_{c} ON l_{c}.user_id = keys.user_id")
+        else:
+            cols.append(f"s.{c}")
+    return (
+        f"WITH f AS ({feed}), {keys}, {', '.join(lasts)} "
+        f"SELECT keys.user_id, {', '.join(cols)} FROM keys LEFT JOIN subscribers s ON s.user_id = keys.user_id "
+        + " ".join(joins)
+    )
+
+
+SUBSCRIBER_APPLY_CHANGES_SQL = _apply_changes_sql()
+
+SUBSCRIBER_LOOKUP_SQL = f"""
+SELECT user_id, trial_end_date, genre, joined_date FROM ({SUBSCRIBER_APPLY_CHANGES_SQL})
+WHERE user_id IN (SELECT user_id FROM subscriber_updates WHERE op = 'update')
+"""
