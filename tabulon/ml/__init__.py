@@ -206,12 +206,15 @@ def naive_bayes(train: DataFrame, features: str, label: str, smoothing: float =
 
 def classify(train: DataFrame, features: Sequence[str] | str, label: str, model: str,
              max_categories: int = 4, seed: int = 1234, num_trees: int = 10,
-             persist: bool = True) -> PipelineModel:
+             persist: bool = True, all_rows: DataFrame | None = None) -> PipelineModel:
     """Index the label, re-code narrow features, fit a tree model, restore labels.
 
     ``features`` is either an array column of doubles or a list of numeric
-    columns. The training set is persisted while fitting, since trees scan
-    it once per level.
+    columns. The indexers learn only value sets, never the label's relation
+    to the features, so they are fitted on ``all_rows`` when given (every
+    split), and a test row never meets an unseen category. The classifier
+    itself is fitted on ``train`` only. The training set is persisted while
+    fitting, since trees scan it once per level.
     """
     stages = []
     if isinstance(features, str):
@@ -220,8 +223,10 @@ def classify(train: DataFrame, features: Sequence[str] | str, label: str, model:
         check_features(features, label)
         stages.append(VectorAssembler(inputCols=list(features), outputCol="_fvec_raw"))
         src = "_fvec_raw"
-    stages.append(StringIndexer(inputCol=label, outputCol="_label_idx", stringOrderType="frequencyDesc"))
-    stages.append(VectorIndexer(inputCol=src, outputCol="_fvec", maxCategories=max_categories))
+    stages.append(StringIndexer(inputCol=label, outputCol="_label_idx", stringOrderType="frequencyDesc",
+                                handleInvalid="keep"))
+    stages.append(VectorIndexer(inputCol=src, outputCol="_fvec", maxCategories=max_categories,
+                                handleInvalid="keep"))
     if model == "decision_tree":
         est = DecisionTreeClassifier(featuresCol="_fvec", labelCol="_label_idx", predictionCol="_pred_idx",
                                      rawPredictionCol="_raw", probabilityCol="_prob", impurity="gini",
@@ -232,19 +237,19 @@ def classify(train: DataFrame, features: Sequence[str] | str, label: str, model:
                                      seed=seed)
     else:
         raise ValueError(f"unknown model {model!r}")
-    stages.append(est)
+    prep = Pipeline(stages=stages).fit(all_rows if all_rows is not None else train)
+    prepared = prep.transform(train)
     if persist:
-        train = train.persist()
+        prepared = prepared.persist()
     try:
-        fitted = Pipeline(stages=stages).fit(train)
+        fitted_model = est.fit(prepared)
     finally:
         if persist:
-            train.unpersist()
-    labels = next(s for s in fitted.stages if hasattr(s, "labels")).labels
+            prepared.unpersist()
+    labels = next(s for s in prep.stages if hasattr(s, "labels")).labels
     restore = IndexToString(inputCol="_pred_idx", outputCol="_pred_label", labels=labels)
-    summary = fitted.stages[-1]
-    log.info("model summary: %s", summary.toDebugString if hasattr(summary, "toDebugString") else summary)
-    return PipelineModel(stages=[*fitted.stages, restore])
+    log.info("model summary: %s", fitted_model.toDebugString)
+    return PipelineModel(stages=[*prep.stages, fitted_model, restore])
 
 
 def decision_tree(train: DataFrame, features, label: str, **kw) -> PipelineModel:

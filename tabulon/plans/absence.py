@@ -102,7 +102,7 @@ def _fit_and_score(spark: SparkSession, folder: str, label: str, features, model
     data = split.withColumn("fvec", array_to_vector(F.col("features")))
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
-    fitted = classify(train, "fvec", label, model)
+    fitted = classify(train, "fvec", label, model, all_rows=data)
     scored = fitted.transform(test).select("id", label, F.col("_pred_label").cast("double").alias(out))
     summary = accuracy(scored, label, out).first()
     log.info("%s on %s: test accuracy %s, error %s; %s", model, label,

@@ -42,13 +42,31 @@ def sf_dir() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per Parquet table of a folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(sf_dir, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    con = duck_views(sf_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = duck_views(odd_dir)
     yield con
     con.close()
 

@@ -96,3 +96,10 @@ def test_job_matches_sql(spark, duck, sf_dir, job, sql):
     want = duck_rows(duck, sql)
     assert_same_bag(spark_rows(got), want, job.__name__)
     assert len(got.columns) == len(duck.execute(sql).description)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_duck, odd_dir, job, sql):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    got = job(spark, odd_dir)
+    assert_same_bag(spark_rows(got), duck_rows(odd_duck, sql), job.__name__)
