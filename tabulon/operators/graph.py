@@ -31,24 +31,23 @@ def mutual_friends(adjacency: DataFrame) -> DataFrame:
     """``user_a < user_b`` for every linked pair, with ``mutual`` sorted ascending.
 
     ``adjacency`` has ``id bigint, friends array<bigint>``; several lines of
-    one user are merged.
+    one user are merged. ``mutual`` is empty when only one side lists the
+    other.
     """
     links = friend_links(adjacency)
     degree = links.groupBy("user").agg(F.count(F.lit(1)).alias("deg"))
 
-    pairs = links.select(
+    # Links are distinct, so a pair listed from both sides appears twice.
+    pairs = links.groupBy(
         F.least("user", "friend").alias("user_a"), F.greatest("user", "friend").alias("user_b")
-    ).distinct()
+    ).agg((F.count(F.lit(1)) == 2).alias("both"))
 
-    # Pick the endpoint with fewer listed friends to expand (ties: smaller id).
-    # An endpoint that lists nobody has degree 0 and yields no candidates.
+    # Only pairs that list each other can share friends; a one-sided pair
+    # stays empty. Each two-sided pair expands the endpoint with fewer
+    # listed friends (ties: the smaller id).
     da = degree.select(F.col("user").alias("user_a"), F.col("deg").alias("deg_a"))
     db = degree.select(F.col("user").alias("user_b"), F.col("deg").alias("deg_b"))
-    ranked = (
-        pairs.join(da, "user_a", "left")
-        .join(db, "user_b", "left")
-        .fillna(0, subset=["deg_a", "deg_b"])
-    )
+    ranked = pairs.filter("both").join(da, "user_a").join(db, "user_b")
     a_small = F.col("deg_a") <= F.col("deg_b")
     oriented = ranked.select(
         "user_a",

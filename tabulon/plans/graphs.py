@@ -49,13 +49,15 @@ ok AS (SELECT TRY_CAST(f[1] AS BIGINT) AS u, f[2] AS fs FROM p
 links AS (SELECT DISTINCT u, TRY_CAST(x AS BIGINT) AS v
           FROM (SELECT u, unnest(string_split(fs, ',')) AS x FROM ok)
           WHERE regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) <> u),
-pairs AS (SELECT DISTINCT least(u, v) AS a, greatest(u, v) AS b FROM links)
+pairs AS (SELECT least(u, v) AS a, greatest(u, v) AS b, COUNT(*) = 2 AS both_sides FROM links GROUP BY 1, 2)
 """
 
 MUTUAL_FRIENDS_SQL = _ADJ + """
 SELECT pairs.a AS user_a, pairs.b AS user_b,
-       coalesce((SELECT list_sort(list(l1.v)) FROM links l1 JOIN links l2 ON l1.v = l2.v
-                 WHERE l1.u = pairs.a AND l2.u = pairs.b), []) AS mutual
+       CASE WHEN both_sides THEN
+         coalesce((SELECT list_sort(list(l1.v)) FROM links l1 JOIN links l2 ON l1.v = l2.v
+                   WHERE l1.u = pairs.a AND l2.u = pairs.b), [])
+       ELSE [] END AS mutual
 FROM pairs
 """
 
