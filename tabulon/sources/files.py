@@ -43,8 +43,8 @@ def read_typed(
 ) -> DataFrame:
     """Bulk load of a delimited file into declared, typed columns.
 
-    Quoting is off: fields are taken as written between separators. An empty
-    field reads as NULL; dates use ``yyyy-MM-dd``.
+    Quoting is off and blanks are kept: fields are taken as written between
+    separators. An empty field reads as NULL; dates use ``yyyy-MM-dd``.
     """
     return (
         spark.read.schema(schema)
@@ -52,6 +52,8 @@ def read_typed(
         .option("header", header)
         .option("quote", "\u0000")
         .option("escape", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
@@ -76,6 +78,8 @@ def read_lenient(
         .option("header", header)
         .option("quote", "\u0000")
         .option("escape", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
