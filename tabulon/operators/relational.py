@@ -204,8 +204,17 @@ def global_sum(df: DataFrame, col: ColLike, name: str = "sum") -> DataFrame:
 
 
 def collect_by(df: DataFrame, keys: Sequence[str], col: ColLike, name: str = "values") -> DataFrame:
-    """All non-NULL values per key, duplicates kept, sorted ascending."""
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(_c(col))).alias(name))
+    """All non-NULL values per key, duplicates kept, sorted ascending.
+
+    Values are counted per key first, so the shuffle carries each distinct
+    value of a key once per task however often it repeats; the list is then
+    rebuilt from the counts. A key whose values are all NULL gets an empty
+    list.
+    """
+    v = _c(col).alias("_v")
+    counted = df.groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_n"))
+    runs = F.when(F.col("_v").isNotNull(), F.array_repeat(F.col("_v"), F.col("_n").cast("int")))
+    return counted.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list(runs))).alias(name))
 
 
 def distinct_values(df: DataFrame, expr: ColLike, name: str = "value") -> DataFrame:

@@ -39,12 +39,24 @@ def tokens(df: DataFrame, col: str | Column, lower: bool = False, keep_empty: bo
 
 def word_count(df: DataFrame, col: str | Column, lower: bool = False, keep_empty: bool = True,
                keys: tuple[str, ...] = ()) -> DataFrame:
-    """Count every token; NULL text contributes nothing."""
-    return (
-        tokens(df, col, lower, keep_empty, keys)
+    """Count every token; NULL text contributes nothing.
+
+    With ``lower`` the tokens are counted as written first and only the
+    distinct tokens are lower-cased and merged. Case mapping never creates
+    or removes a space or newline, so this equals lower-casing the texts
+    before splitting, while the costly Unicode mapping runs once per
+    distinct word instead of once per character of input.
+    """
+    counted = (
+        tokens(df, col, False, keep_empty, keys)
         .groupBy(*keys, "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    if not lower:
+        return counted
+    return counted.groupBy(*keys, F.lower("word").alias("word")).agg(
+        F.sum("count").cast("bigint").alias("count")
+    )
 
 
 def word_lengths(df: DataFrame, col: str | Column, keys: tuple[str, ...] = ()) -> DataFrame:

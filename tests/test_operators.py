@@ -269,3 +269,18 @@ def test_parse_lines_drops_every_header_copy(spark):
     lines = spark.createDataFrame([("a,b",), ("1,2,3",), ("a,b",), ("4",)], "value string")
     got = [tuple(r) for r in files.parse_lines(lines, ["a", "b"], ",", header="a,b", types={"b": "int"}).collect()]
     assert sorted(got, key=str) == [("1", 2), ("4", None)]
+
+
+def test_lower_word_count_equals_lowering_texts_first(spark, sf_dir):
+    from tabulon.plans import messages
+
+    m = messages.messages(spark, sf_dir).select("text")
+    # Made-up Greek text: a capital sigma is final only at the end of a word.
+    extra = spark.createDataFrame([("ΟΔΟΣ ΚΑΙ ΣΟΦΙΑ\nΑΣ\tΑ",), ("Straße STRASSE İ",)], "text string")
+    src = m.unionByName(extra)
+    got = text.word_count(src, "text", lower=True)
+    want = (
+        src.select(F.explode(F.split(F.lower("text"), "[ \n]", -1)).alias("word"))
+        .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    )
+    assert_same_bag(spark_rows(got), spark_rows(want))
