@@ -176,6 +176,46 @@ def sliding_windows(pane_counts: DataFrame, size: int, slide: int) -> DataFrame:
     )
 
 
+def stream_windowed_count(stream: DataFrame, time_col: str, key: str, size: str, slide: str,
+                          delay: str) -> DataFrame:
+    """Live counts per key over sliding event-time windows, with a watermark.
+
+    For dashboards that want running window totals: state is kept per open
+    window and dropped once the watermark (the largest event time seen minus
+    ``delay``) passes the window's end; rows later than that are ignored.
+    Use ``outputMode('update')`` to see totals as they change, or
+    ``append`` to get each window once it closes. ``timestamp_ntz`` columns
+    are cast to ``timestamp`` first, since watermarks need the zoned type.
+    """
+    t = F.col(time_col)
+    events = stream.withColumn(time_col, t.cast("timestamp"))
+    return (
+        events.withWatermark(time_col, delay)
+        .groupBy(F.window(time_col, size, slide), F.col(key))
+        .count()
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, "count")
+    )
+
+
+def preview_each_batch(stream: DataFrame, n: int = 10, order: list | None = None,
+                       emit: Callable[[int, list], None] | None = None,
+                       checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Hand the first ``n`` rows of every micro-batch to ``emit`` (printing by default).
+
+    Only ``n`` rows per batch reach the driver: a top-n when ``order`` is
+    given, otherwise any ``n``.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.orderBy(*order) if order else batch).limit(n).collect()
+        (emit or (lambda i, rs: print(f"batch {i}:", *rs, sep="\n  ")))(batch_id, rows)
+
+    w = stream.writeStream.foreachBatch(show)
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def words_by_length_lists(length_counts: DataFrame) -> DataFrame:
     """Per interval and length, the sorted list of words with repeats."""
     summed = sum_partials(length_counts, ["batch_start", "length", "word"])
@@ -188,7 +228,9 @@ __all__ = [
     "batch_word_counts",
     "batch_word_lengths",
     "interval_start",
+    "preview_each_batch",
     "read_batches",
+    "stream_windowed_count",
     "sliding_windows",
     "stream_files",
     "stream_socket",

@@ -110,6 +110,30 @@ def test_stream_counts_equal_the_batch_counts(spark, tmp_path):
     assert_same_bag(spark_rows(got), spark_rows(want))
 
 
+def test_live_window_counts_and_batch_preview(spark, tmp_path):
+    from tabulon.streaming import preview_each_batch, stream_files, stream_windowed_count
+
+    lines, parts = _parts(spark, 2)
+    folder = str(tmp_path / "landing")
+    for p in parts:
+        _land(p, folder)
+    src = stream_files(spark, folder, max_files_per_trigger=1)
+    parsed = messages.parse_messages(src, keep=("received_at",)).withColumn(
+        "lang", F.coalesce("user_lang", F.lit("?")))
+    counts = stream_windowed_count(parsed, "received_at", "lang", "20 seconds", "5 seconds", "1 hour")
+    seen = []
+    q = (counts.writeStream.outputMode("update").foreachBatch(lambda b, i: seen.append(b.count()))
+         .option("checkpointLocation", str(tmp_path / "ck1")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    # Two data batches; a trailing batch may only advance the watermark.
+    assert len(seen) >= 2 and seen[0] > 0 and seen[1] > 0
+    shown = []
+    q = preview_each_batch(src, 3, emit=lambda i, rows: shown.append(len(rows)),
+                           checkpoint=str(tmp_path / "ck2"))
+    q.awaitTermination()
+    assert shown == [3, 3]
+
+
 def test_tracked_messages_match_whole_words_ignoring_case(spark):
     # Made-up messages for the test.
     rows = [
