@@ -3,23 +3,16 @@
 from __future__ import annotations
 
 import glob
-import math
 import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime
-from decimal import Decimal
 
 import duckdb
 import pytest
 
+from support import data_dir
 from tabulon.session import build_session
 
 
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tabulon-test-ckpt-")
@@ -69,41 +62,3 @@ def odd_duck(odd_dir):
     con = duck_views(odd_dir)
     yield con
     con.close()
-
-
-def norm(v):
-    """Comparable form of a value: floats rounded, lists and maps as tuples."""
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}") if v != 0 else 0.0
-    if isinstance(v, Decimal):
-        return norm(float(v))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if isinstance(v, (datetime, date)):
-        return v
-    return v
-
-
-def bag(rows) -> Counter:
-    return Counter(tuple(norm(x) for x in r) for r in rows)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def duck_rows(con, sql):
-    return con.execute(sql).fetchall()
-
-
-def assert_same_bag(got, want, label=""):
-    g, w = bag(got), bag(want)
-    if g != w:
-        missing = list((w - g).items())[:5]
-        extra = list((g - w).items())[:5]
-        raise AssertionError(f"{label}: {sum(g.values())} rows vs {sum(w.values())}; "
-                             f"missing {missing}; unexpected {extra}")

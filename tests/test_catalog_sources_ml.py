@@ -14,7 +14,7 @@ from tabulon.functions import iso_date, json_field, pair_key, remove_text, split
 from tabulon.operators import keyed, relational
 from tabulon.sources import catalog, files
 
-from conftest import assert_same_bag, data_dir, spark_rows
+from support import assert_same_bag, data_dir, spark_rows
 
 
 @pytest.fixture()

@@ -13,7 +13,7 @@ from tabulon.operators import custom
 from tabulon.plans import messages, streams
 from tabulon.streaming import batch_word_counts
 
-from conftest import assert_same_bag, data_dir, spark_rows
+from support import assert_same_bag, data_dir, spark_rows
 
 
 def _read_lines(spark, path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabulon.operators import cells, graph, keyed, matrix, relational, text
 from tabulon.sources import files
 
-from conftest import assert_same_bag, spark_rows
+from support import assert_same_bag, spark_rows
 
 
 def test_sparse_matmul_adds_only_matching_cells(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from tabulon.plans import absence, complaints, cup, fuel, graphs, medals, members, messages, streams, subscribers
 
-from conftest import assert_same_bag, duck_rows, spark_rows
+from support import assert_same_bag, duck_rows, spark_rows
 
 CASES = [
     (fuel.fuel_load_table, fuel.FUEL_LOAD_TABLE_SQL),
