@@ -138,7 +138,7 @@ def absence_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return confusion_matrix(scored, "seasons", "predicted_seasons")
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 def _num(c: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "

@@ -118,7 +118,7 @@ def complaint_table_save(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _FIRST_TEN = """
 WITH o AS (SELECT complaint_id, company, zip_code, product,

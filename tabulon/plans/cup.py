@@ -158,7 +158,7 @@ def tournament_lines_field_counts(lines: DataFrame, col: str = "value") -> DataF
     return field_counts(body, ",", col).select(F.col("fields").cast("int"), F.col("lines").cast("bigint"))
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _GOALS = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+(\\.[0-9]*)?') THEN TRY_CAST({c} AS DOUBLE) END"
 

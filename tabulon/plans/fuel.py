@@ -113,7 +113,7 @@ def fuel_line_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
     return count_by(fuel_lines(spark, folder).select("line"), ["line"], "occurrences")
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 def _typed_fields_sql(fields: list[str], types: dict[str, str], sep_sql: str, table: str) -> str:
     cols = []

@@ -40,7 +40,7 @@ def mutual_friend_lines(result: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _ADJ = """
 WITH p AS (SELECT string_split(line, chr(9)) AS f FROM adjacency_lines),

@@ -106,7 +106,7 @@ def sort_integer_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return with_position(values, [F.col("value")]).select("position", "value")
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 def _medal_rows_sql() -> str:
     cols = []

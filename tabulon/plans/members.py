@@ -98,7 +98,7 @@ def member_row_maps(spark: SparkSession, folder: str) -> DataFrame:
     return row_maps(cells(spark, folder), MEMBER_FAMILIES)
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _VERSIONS_SQL = """
 SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, seq DESC) AS version

@@ -131,7 +131,7 @@ def message_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return m.limit(n)
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _ID = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
 

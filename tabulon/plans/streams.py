@@ -138,7 +138,7 @@ def stream_batch_top_words(spark: SparkSession, folder: str, k: int = 10, work:
     return ranked.select("batch_start", "rank", "word", "count")
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 STREAM_MESSAGE_LANDING_SQL = MESSAGES_SQL
 

@@ -85,7 +85,7 @@ def subscriber_paid_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB dialect) over the raw tables, for testing --------
+# --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 SUBSCRIBER_BULK_LOAD_SQL = f"""
 SELECT user_id, nullif(user_type, '') AS user_type, nullif(user_name, '') AS user_name, joined_date, last_activity,

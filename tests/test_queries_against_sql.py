@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same bag of rows as DuckDB does."""
+"""Every job that has an equivalent SQL statement returns the same bag of rows as DuckDB does."""
 
 from __future__ import annotations
 
