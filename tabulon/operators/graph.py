@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.session import ensure_checkpoint_dir
+from tabulon.session import materialize
 from tabulon.sources.files import parse_adjacency
 
 
@@ -38,8 +38,7 @@ def mutual_friends(adjacency: DataFrame) -> DataFrame:
     # The link list feeds four branches below. It is written once to the
     # shared checkpoint folder, so the text is parsed once and a lost
     # executor re-reads the links instead of re-parsing every line.
-    ensure_checkpoint_dir(adjacency.sparkSession)
-    links = friend_links(adjacency).checkpoint(eager=True)
+    links = materialize(friend_links(adjacency), "friend-links")
     degree = links.groupBy("user").agg(F.count(F.lit(1)).alias("deg"))
 
     # Links are distinct, so a pair listed from both sides appears twice.

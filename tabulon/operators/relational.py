@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions import decimal_or_null, whitespace_tokens
-from tabulon.session import ensure_checkpoint_dir
+from tabulon.session import materialize
 
 ColLike = str | Column
 
@@ -236,18 +236,22 @@ def count_by(df: DataFrame, cols: Sequence[str] | None = None, name: str = "occu
 def crosstab(df: DataFrame, row: str, col: str, name: str = "count") -> DataFrame:
     """Contingency counts in long form over the full grid, zeros included.
 
-    NULL labels become the text ``'null'``. The distinct column labels are
-    gathered by one aggregate into an array that Spark evaluates once as a
-    scalar subquery; each row label then expands over that array. The grid is
-    the output itself, so the work grows with the output, never beyond it.
+    NULL labels become the text ``'null'``. The labels of the side with fewer
+    distinct values are gathered by one aggregate into an array that Spark
+    evaluates once as a scalar subquery; each label of the other side then
+    expands over that array. The grid is the output itself, so the work
+    grows with the output, never beyond it, and the shipped array is the
+    smaller label set.
     """
     labelled = df.select(
         F.coalesce(F.col(row).cast("string"), F.lit("null")).alias(row),
         F.coalesce(F.col(col).cast("string"), F.lit("null")).alias(col),
     )
     counts = labelled.groupBy(row, col).agg(F.count(F.lit(1)).alias(name))
-    col_labels = counts.select(F.collect_set(col)).scalar()
-    grid = counts.select(row).distinct().select(row, F.explode(col_labels).alias(col))
+    sizes = counts.agg(F.count_distinct(row).alias("r"), F.count_distinct(col).alias("c")).first()
+    small, large = (row, col) if sizes["r"] <= sizes["c"] else (col, row)
+    small_labels = counts.select(F.collect_set(small)).scalar()
+    grid = counts.select(large).distinct().select(large, F.explode(small_labels).alias(small))
     return grid.join(counts, [row, col], "left").select(
         row, col, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
     )
@@ -346,15 +350,13 @@ def with_position(
 
     A global ``row_number()`` window would move every row into one task. This
     sorts with range partitioning, tags each row with its partition and its
-    index inside the partition, and cuts lineage with a checkpoint so the
-    numbering survives lost executors. Per-partition row counts (one row per
-    partition) give each partition its offset.
+    index inside the partition, and writes the tagged rows as Parquet to the
+    shared checkpoint folder, so the numbering survives lost executors.
+    Per-partition row counts (one row per partition, read from the tag
+    column alone) give each partition its offset.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    tagged = materialize(
+        df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "positions"
     )
     pid = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

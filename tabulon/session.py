@@ -70,6 +70,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df, purpose: str):
+    """Write a DataFrame as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but stores compressed
+    columns, so later reads of a few columns scan only those, and a lost
+    executor's work is re-read rather than recomputed.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_name(prefix: str) -> str:
     """A database or table name nobody else uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
