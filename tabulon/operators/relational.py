@@ -354,9 +354,17 @@ def with_position(
     shared checkpoint folder, so the numbering survives lost executors.
     Per-partition row counts (one row per partition, read from the tag
     column alone) give each partition its offset.
+
+    Rows equal on ``order`` are interchangeable, so a per-row tiebreak is
+    added to the sort key: a value repeated in a third of all rows is then
+    split across range partitions instead of landing in one task.
     """
+    tie = F.monotonically_increasing_id().alias("_tie")
     tagged = materialize(
-        df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "positions"
+        df.select("*", tie).orderBy(*order, F.col("_tie"))
+        .drop("_tie")
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "positions",
     )
     pid = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
