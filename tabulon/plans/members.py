@@ -23,6 +23,7 @@ from tabulon.operators.cells import (
     scan_where,
 )
 from tabulon.operators.relational import with_position
+from tabulon.session import fresh_dir
 from tabulon.sources.files import read_table
 
 MEMBER_FAMILIES = ["user_details", "user_activity", "friend", "course"]
@@ -37,18 +38,22 @@ def cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "member_cells")
 
 
-def member_cells_put(spark: SparkSession, folder: str) -> DataFrame:
-    """Write subscriber rows as cells and append them to the cell table.
+def member_cells_put(spark: SparkSession, folder: str, cell_table: str | None = None) -> DataFrame:
+    """Write subscriber rows as cells and append them to a cell table.
 
     New cells take sequence numbers above every existing one, so they win
-    over older puts with the same timestamp.
+    over older puts with the same timestamp. The puts are appended as new
+    Parquet files to ``cell_table`` (a folder; a fresh one under the shared
+    checkpoint folder by default), and the appended cells are returned.
     """
     existing = cells(spark, folder)
     start = existing.select(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
     subs = read_table(spark, folder, "subscribers")
-    new = put_cells(subs, "user_id", SUBSCRIBER_FAMILIES)
-    new = new.withColumn("seq", F.col("seq") + start)
-    return new.select("row_key", "family", "qualifier", "value")
+    new = put_cells(subs, "user_id", SUBSCRIBER_FAMILIES, seq_start=start)
+    target = cell_table or fresh_dir(spark, "member-cells")
+    new.write.mode("append").parquet(target)
+    written = spark.read.parquet(target).filter(F.col("seq") >= start)
+    return written.select("row_key", "family", "qualifier", "value")
 
 
 def member_cells_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.keyed import add_column, apply_change_feed, lookup, reject_null_keys
 from tabulon.operators.relational import filter_equals
-from tabulon.session import fresh_dir
+from tabulon.session import fresh_dir, fresh_name
+from tabulon.sources.catalog import create_database, create_keyed_table, load_into
 from tabulon.sources.files import read_table, read_typed
 
 SUBSCRIBER_SCHEMA = (
@@ -35,15 +36,29 @@ def updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "subscriber_updates")
 
 
-def bulk_load(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Load a delimited subscriber file with a header into the keyed table.
+def read_subscriber_file(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Typed rows of a delimited subscriber file with a header; rows without a key rejected.
 
-    Types come from the declared schema; empty fields read as NULL. Rows
-    without a key are rejected.
+    Types come from the declared schema; empty fields read as NULL.
     """
     return reject_null_keys(read_typed(spark, path, SUBSCRIBER_SCHEMA, sep=sep, header=True), "user_id")
 
 
+def bulk_load(spark: SparkSession, path: str, sep: str = "|", table: str | None = None) -> DataFrame:
+    """Declare a keyed subscriber table, bulk-load a delimited file into it, read it back.
+
+    The table is created in a database of its own unless ``table`` names an
+    existing one.
+    """
+    if table is None:
+        db = fresh_name("subscribers")
+        create_database(spark, db, fresh_dir(spark, "subscribers-db"))
+        table = f"`{db}`.`subscribers`"
+        create_keyed_table(spark, table, SUBSCRIBER_SCHEMA, "user_id")
+    load_into(spark, table, read_subscriber_file(spark, path, sep))
+    return spark.table(table)
+
+
 def apply_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
     """The subscriber snapshot after the change feed (see ``apply_change_feed``)."""
     widened = add_column(base.select(*SUBSCRIBER_COLUMNS), "trial_end_date", "date")
