@@ -28,6 +28,7 @@ from tabulon.ml import (
     numeric_features,
     precision_recall,
 )
+from tabulon.session import materialize
 from tabulon.sources.files import read_table
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,16 @@ def absence_split(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_split(absence_features(spark, folder), [0.7, 0.3], ["train", "test"])
 
 
+def _model_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The split feature table, written once for the many passes a fit makes.
+
+    Indexer fits, tree levels, scoring and the accuracy report each read
+    the data again; they read these few numeric columns instead of parsing
+    twenty text fields every time.
+    """
+    return materialize(absence_split(spark, folder), "absence-features")
+
+
 def absence_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes for the season, fitted on train, predicting every row.
 
@@ -77,7 +88,7 @@ def absence_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0
     the training rows only; predictions map back to season values.
     """
     data = array_to_vector(F.col("features"))
-    split = absence_split(spark, folder).withColumn("fvec", data)
+    split = _model_input(spark, folder).withColumn("fvec", data)
     indexer = StringIndexer(inputCol="seasons", outputCol="_label", stringOrderType="frequencyDesc").fit(split)
     indexed = indexer.transform(split)
     train = indexed.filter(F.col("split") == "train")
@@ -93,7 +104,7 @@ def absence_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0
 
 
 def _fit_and_score(spark: SparkSession, folder: str, label: str, features, model: str, out: str) -> DataFrame:
-    split = absence_split(spark, folder)
+    split = _model_input(spark, folder)
     if isinstance(features, list):
         pos = {n: i for i, n in enumerate(ABSENCE_FEATURES)}
         split = split.withColumn(
