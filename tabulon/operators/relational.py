@@ -8,7 +8,6 @@ to push filters into scans, prune columns and choose join strategies.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,8 +55,7 @@ def filter_equals(df: DataFrame, conditions: dict[str, object]) -> DataFrame:
     """Equality with literals; several conditions are ANDed."""
     cond = F.lit(True)
     for name, value in conditions.items():
-        v = F.lit(value) if not isinstance(value, date) else F.lit(value)
-        cond = cond & (F.col(name) == v)
+        cond = cond & (F.col(name) == F.lit(value))
     return df.filter(cond)
 
 
@@ -264,7 +262,8 @@ def describe(df: DataFrame, col: ColLike) -> DataFrame:
     read as numbers; minimum and maximum follow the column's own type.
     """
     c = _c(col)
-    num = decimal_or_null(c) if isinstance(c, Column) else c
+    is_text = df.select(c).schema.fields[0].dataType.typeName() == "string"
+    num = decimal_or_null(c) if is_text else c.cast("double")
     return df.agg(
         F.count(c).alias("count"),
         F.avg(num).alias("mean"),

@@ -15,7 +15,6 @@ from tabulon.operators.relational import (
     facet_counts,
     filter_multiple,
     parity_count as parity_of_tokens,
-    sum_by,
     sum_by_where,
     with_position,
 )
