@@ -60,6 +60,7 @@ def typed_matches(df: DataFrame) -> DataFrame:
 
 
 def cup_matches_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match record with goal counts as numbers."""
     return typed_matches(matches(spark, folder))
 
 

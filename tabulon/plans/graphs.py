@@ -18,16 +18,19 @@ def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matrix_operands(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The left and right matrices of the tagged entry lines."""
     entries = parse_matrix_entries(read_table(spark, folder, "matrix_lines"), "line")
     return split_sides(entries)
 
 
 def sparse_matmul(spark: SparkSession, folder: str) -> DataFrame:
+    """Product cells that have at least one shared inner index."""
     a, b = matrix_operands(spark, folder)
     return sparse_product(a, b)
 
 
 def dimensioned_matmul(spark: SparkSession, folder: str, m: int = 64, n: int = 64, p: int = 64) -> DataFrame:
+    """Product over declared dimensions, explicit zeros included."""
     a, b = matrix_operands(spark, folder)
     return dim_product(a, b, m, n, p)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.operators.cells import (
     CELL_KEY,
+    append_cells,
     family_edges,
     get_cell,
     get_family,
@@ -56,11 +57,27 @@ def member_cells_put(spark: SparkSession, folder: str, cell_table: str | None =
     return written.select("row_key", "family", "qualifier", "value")
 
 
+def member_cells_after_put(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells once the subscriber rows are put on top of the cell table.
+
+    A put followed by a full read: the new cells carry the current time and
+    sequence numbers above every existing put, so they hide older versions of
+    the same cells, while cells the subscribers do not touch keep their value.
+    """
+    existing = cells(spark, folder)
+    start = existing.select(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
+    subs = read_table(spark, folder, "subscribers")
+    new = put_cells(subs, "user_id", SUBSCRIBER_FAMILIES, seq_start=start)
+    return latest_cells(append_cells(existing, new)).select(*CELL_KEY, "value")
+
+
 def member_cells_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current value of every cell: the put with the largest (ts, seq) wins."""
     return latest_cells(cells(spark, folder))
 
 
 def member_cells_versions(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """The newest n versions of every cell, version 1 being current."""
     return retain_versions(cells(spark, folder), n)
 
 
@@ -72,10 +89,12 @@ def member_row_get(spark: SparkSession, folder: str, row_key: str = SHARED_ROW)
 
 def member_family_get(spark: SparkSession, folder: str, row_key: str = SHARED_ROW,
                       family: str = "friend") -> DataFrame:
+    """Current cells of one family of one row; the filters reach the scan."""
     return get_family(cells(spark, folder), row_key, family).select("qualifier", "value")
 
 
 def member_cell_get(spark: SparkSession, folder: str, column: str = "user_details:user_type") -> DataFrame:
+    """Current value of one family:qualifier cell for every row that has it."""
     return get_cell(cells(spark, folder), column)
 
 
@@ -87,19 +106,23 @@ def member_cells_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_scan_where(spark: SparkSession, folder: str, column: str = "user_details:user_type",
                       value: str = "trial") -> DataFrame:
+    """Every current cell of rows whose current value in one column equals a constant."""
     return scan_where(cells(spark, folder), column, value, keep_missing=False)
 
 
 def member_scan_where_or_missing(spark: SparkSession, folder: str, column: str = "user_details:user_type",
                                  value: str = "trial") -> DataFrame:
+    """As ``member_scan_where``, also keeping rows that lack the column."""
     return scan_where(cells(spark, folder), column, value, keep_missing=True)
 
 
 def member_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Current friend cells read as directed links between member rows."""
     return family_edges(cells(spark, folder), "friend")
 
 
 def member_row_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per member with a qualifier-to-value map per family."""
     return row_maps(cells(spark, folder), MEMBER_FAMILIES)
 
 
@@ -162,3 +185,12 @@ MEMBER_CELLS_PUT_SQL = " UNION ALL ".join(
     for fam, cols in SUBSCRIBER_FAMILIES.items()
     for c in cols
 )
+
+MEMBER_CELLS_AFTER_PUT_SQL = f"""
+WITH put AS ({MEMBER_CELLS_PUT_SQL})
+SELECT row_key, family, qualifier, value FROM put
+UNION ALL
+SELECT row_key, family, qualifier, value FROM ({MEMBER_CELLS_CURRENT_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM put p WHERE p.row_key = c.row_key AND p.family = c.family
+                  AND p.qualifier = c.qualifier)
+"""

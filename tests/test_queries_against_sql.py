@@ -60,6 +60,7 @@ CASES = [
     (messages.message_char_count, messages.MESSAGE_CHAR_COUNT_SQL),
     (messages.message_token_stats, messages.MESSAGE_TOKEN_STATS_SQL),
     (members.member_cells_put, members.MEMBER_CELLS_PUT_SQL),
+    (members.member_cells_after_put, members.MEMBER_CELLS_AFTER_PUT_SQL),
     (members.member_cells_current, members.MEMBER_CELLS_CURRENT_SQL),
     (members.member_cells_versions, members.MEMBER_CELLS_VERSIONS_SQL),
     (members.member_row_get, members.MEMBER_ROW_GET_SQL),
