@@ -87,7 +87,9 @@ def categorical_values(df: DataFrame, names: Sequence[str], array_col: str = "fe
 
     One row per categorical feature and value, ``category`` being the value's
     rank in ascending order from 0. Runs as distributed distinct counts over
-    a long form of the features.
+    a long form of the features: each task de-duplicates before the shuffle,
+    so the exchange carries at most the distinct (feature, value) pairs of a
+    task, bounded by the features' value domains rather than the row count.
     """
     long = df.select(F.posexplode(array_col).alias("pos", "value")).select(
         F.element_at(F.array(*[F.lit(n) for n in names]), F.col("pos") + 1).alias("feature"), "value"
