@@ -53,18 +53,28 @@ def message_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:
     return path, None
 
 
+def start_stream(spark: SparkSession, folder: str, outputs: dict, work: str,
+                 trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Start the message stream with the given outputs and return the running query.
+
+    With ``trigger={"processingTime": "5 seconds"}`` it runs one batch per
+    interval until ``stop()`` is called; restarting with the same ``work``
+    folder resumes from its checkpoint. The sink is ``work/sink``.
+    """
+    source, name_glob = message_source(spark, folder)
+    stream = stream_files(spark, source, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
+    return write_batches(stream, outputs, os.path.join(work, "sink"), os.path.join(work, "checkpoint"), trigger)
+
+
 def run_stream(spark: SparkSession, folder: str, outputs: dict, work: str | None = None,
                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> str:
-    """Run the message stream with the given outputs; returns the sink folder.
+    """Run the message stream over the files present, then return the sink folder.
 
     With ``work`` set to an earlier run's folder, the stream resumes from its
     checkpoint instead of starting over.
     """
     work = work or fresh_dir(spark, "stream")
-    source, name_glob = message_source(spark, folder)
-    stream = stream_files(spark, source, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
-    q = write_batches(stream, outputs, os.path.join(work, "sink"), os.path.join(work, "checkpoint"), trigger)
-    q.awaitTermination()
+    start_stream(spark, folder, outputs, work, trigger, max_files_per_trigger).awaitTermination()
     return os.path.join(work, "sink")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,47 @@ def test_stream_landing_survives_restart(spark, tmp_path):
     assert_same_bag(spark_rows(again), spark_rows(want))
 
 
+def test_failed_batch_is_replayed_without_duplicates(spark, tmp_path):
+    from tabulon.streaming import read_batches
+
+    lines, parts = _parts(spark, 2)
+    folder = str(tmp_path / "landing")
+    for p in parts:
+        _land(p, os.path.join(folder, "msg_lines.parquet"))
+    work = str(tmp_path / "work")
+    attempts = []
+
+    def second_output(batch):
+        attempts.append(1)
+        if len(attempts) == 1:
+            raise RuntimeError("simulated failure after the first output was written")
+        return batch.select("received_at")
+
+    outputs = {"first": lambda b: b.select("received_at", "line"), "second": second_output}
+    q = streams.start_stream(spark, folder, outputs, work, max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q = streams.start_stream(spark, folder, outputs, work, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = read_batches(spark, os.path.join(work, "sink"), "first", "received_at timestamp_ntz, line string")
+    assert_same_bag(spark_rows(got.drop("batch_id")), spark_rows(lines.select("received_at", "line")))
+
+
+def test_live_trigger_runs_until_stopped(spark, tmp_path):
+    lines, parts = _parts(spark, 1)
+    folder = str(tmp_path / "landing")
+    _land(parts[0], os.path.join(folder, "msg_lines.parquet"))
+    work = str(tmp_path / "work")
+    q = streams.start_stream(spark, folder, streams.counts_outputs(5), work,
+                             trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert not q.isActive
+
+
 def test_stream_counts_equal_the_batch_counts(spark, tmp_path):
     lines, parts = _parts(spark, 4)
     folder = str(tmp_path / "landing")
