@@ -7,7 +7,6 @@ Catalyst can prune columns and push filters into the scan.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -226,13 +225,3 @@ def write_single_file(df: DataFrame, path: str, fmt: str = "csv", mode: str = "e
         w.option("header", True).csv(path)
     else:
         w.format(fmt).save(path)
-
-
-def delimited_header(names: Sequence[str], sep: str) -> str:
-    """The header line of a delimited file."""
-    return sep.join(names)
-
-
-def escape_regex(s: str) -> str:
-    """Regular-expression literal of a separator."""
-    return re.escape(s)
