@@ -176,6 +176,15 @@ def test_live_window_counts_and_batch_preview(spark, tmp_path):
     assert shown == [3, 3]
 
 
+def test_socket_source_plan_is_built_without_connecting(spark):
+    from tabulon.streaming import stream_socket
+
+    # Nothing is started, so no connection is made and no port is opened.
+    df = stream_socket(spark, "localhost", 9)
+    assert df.isStreaming
+    assert df.schema.simpleString() == "struct<value:string>"
+
+
 def test_tracked_messages_match_whole_words_ignoring_case(spark):
     # Made-up messages for the test.
     rows = [
