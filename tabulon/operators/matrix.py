@@ -3,9 +3,9 @@
 Entries are summed per coordinate before the join, so repeated entries add
 up and the join sees each coordinate once. The product is one equi-join on
 the inner index and one grouped sum; the sum runs partially in every task
-before the shuffle. A widely shared inner index makes one join key hot;
-adaptive execution splits that partition (skew join), and its output is
-genuine product terms, not replication.
+before the shuffle. A widely shared inner index makes one join key hot; its
+left entries are salted over several tasks and only its right entries are
+copied to each, so no task holds the whole hot index.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.operators.relational import salted_join
+
 
 def combine_entries(m: DataFrame) -> DataFrame:
     """Add up repeated entries of one matrix."""
@@ -30,15 +32,18 @@ def split_sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
-def sparse_matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+def sparse_matmul(a: DataFrame, b: DataFrame, salt_buckets: int = 32) -> DataFrame:
     """C(r, c) = sum over k of A(r, k) * B(k, c).
 
     A cell appears only when some inner index matches, even if its sum is 0.
+    An inner index shared by a large share of A's entries is split over
+    ``salt_buckets`` tasks (``salted_join``); the products of one bucket are
+    summed per cell inside the task before the final shuffle.
     """
     left = combine_entries(a).select(F.col("row"), F.col("col").alias("k"), F.col("val").alias("av"))
     right = combine_entries(b).select(F.col("row").alias("k"), F.col("col"), F.col("val").alias("bv"))
     return (
-        left.join(right, "k")
+        salted_join(left, right, "k", buckets=salt_buckets)
         .groupBy("row", "col")
         .agg(F.sum(F.col("av") * F.col("bv")).alias("val"))
     )

@@ -151,6 +151,40 @@ def rows_at_max(df: DataFrame, col: ColLike) -> DataFrame:
     return df.filter(c == df.select(F.max(c)).scalar())
 
 
+def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding more than ``share`` of all rows, with their counts.
+
+    At most ``1 / share`` keys can qualify, so the result is small by
+    construction and safe to broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("_n") > total * F.lit(share)).select(key)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int = 32,
+                share: float = 0.01) -> DataFrame:
+    """Inner equi-join on ``key`` that splits hot keys across tasks.
+
+    A key with more than ``share`` of the left rows would send them all to
+    one task. Its left rows are spread over ``buckets`` salt values by a hash
+    of the row, and its right rows are copied once per salt; every other key
+    joins as usual with salt 0. Only the hot keys' right rows are copied, so
+    the extra shuffle volume is ``buckets`` times that slice alone.
+    """
+    hot = F.broadcast(hot_keys(left, key, share).withColumn("_hot", F.lit(True)))
+    lrow = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
+    l_salted = left.join(hot, key, "left").select(
+        *left.columns, F.when(F.col("_hot"), lrow).otherwise(F.lit(0)).alias("_salt")
+    )
+    every = F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")
+    r_salted = right.join(hot, key, "left").select(
+        *right.columns,
+        F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"),
+    )
+    return l_salted.join(r_salted, [key, "_salt"]).drop("_salt")
+
+
 def broadcast_join(left: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join with the small side replicated to every task.
 

@@ -9,6 +9,7 @@ from tabulon.operators.graph import mutual_friends_from_lines
 from tabulon.operators.matrix import dimensioned_matmul as dim_product
 from tabulon.operators.matrix import sparse_matmul as sparse_product
 from tabulon.operators.matrix import split_sides
+from tabulon.session import materialize
 from tabulon.sources.files import parse_matrix_entries, read_table
 
 
@@ -18,9 +19,14 @@ def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def matrix_operands(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The left and right matrices of the tagged entry lines."""
+    """The left and right matrices of the tagged entry lines.
+
+    The parsed entries are written once as Parquet: the product reads its
+    operands several times (hot-index detection, the join, the cell set),
+    and each read then scans compact numeric columns instead of text.
+    """
     entries = parse_matrix_entries(read_table(spark, folder, "matrix_lines"), "line")
-    return split_sides(entries)
+    return split_sides(materialize(entries, "matrix-entries"))
 
 
 def sparse_matmul(spark: SparkSession, folder: str) -> DataFrame:

@@ -284,3 +284,43 @@ def test_lower_word_count_equals_lowering_texts_first(spark, sf_dir):
         .groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     )
     assert_same_bag(spark_rows(got), spark_rows(want))
+
+
+def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark):
+    left = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id").alias("a"))
+    right = spark.createDataFrame([(7, "x"), (7, "y"), (1, "z"), (4000, "w")], "k long, b string")
+    got = relational.salted_join(left, right, "k", buckets=8, share=0.05)
+    want = left.join(right, "k")
+    assert_same_bag(spark_rows(got.select("k", "a", "b")), spark_rows(want.select("k", "a", "b")))
+    hot = relational.salted_join(left, right, "k", buckets=8, share=0.05).filter("k = 7")
+    per_task = hot.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_task) < 2000
+
+
+def test_sparse_matmul_with_a_shared_inner_index_matches_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    a = np.zeros((30, 20))
+    b = np.zeros((20, 25))
+    entries_a, entries_b = [], []
+    for _ in range(400):
+        i, k = int(rng.integers(30)), int(rng.integers(20))
+        k = 5 if rng.random() < 0.5 else k  # half of all entries share inner index 5
+        v = float(rng.integers(-9, 10))
+        a[i, k] += v
+        entries_a.append((i, k, v))
+    for _ in range(300):
+        k, j = int(rng.integers(20)), int(rng.integers(25))
+        k = 5 if rng.random() < 0.5 else k
+        v = float(rng.integers(-9, 10))
+        b[k, j] += v
+        entries_b.append((k, j, v))
+    da = spark.createDataFrame(entries_a, "row long, col long, val double")
+    db = spark.createDataFrame(entries_b, "row long, col long, val double")
+    got = {(r.row, r.col): r.val for r in matrix.sparse_matmul(da, db, salt_buckets=4).collect()}
+    c = a @ b
+    touched = {(i, j) for (i, k, _) in entries_a for (k2, j, _) in entries_b if k == k2}
+    assert set(got) == touched
+    assert all(abs(got[(i, j)] - c[i, j]) < 1e-9 for (i, j) in touched)
