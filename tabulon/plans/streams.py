@@ -54,12 +54,14 @@ def message_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:
 
 
 def start_stream(spark: SparkSession, folder: str, outputs: dict, work: str,
-                 trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                 trigger: dict | None = None, max_files_per_trigger: int | None = 1000):
     """Start the message stream with the given outputs and return the running query.
 
     With ``trigger={"processingTime": "5 seconds"}`` it runs one batch per
     interval until ``stop()`` is called; restarting with the same ``work``
-    folder resumes from its checkpoint. The sink is ``work/sink``.
+    folder resumes from its checkpoint. The sink is ``work/sink``. At most
+    ``max_files_per_trigger`` new files make one micro-batch, so a large
+    backlog is worked off in bounded batches.
     """
     source, name_glob = message_source(spark, folder)
     stream = stream_files(spark, source, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
@@ -67,7 +69,7 @@ def start_stream(spark: SparkSession, folder: str, outputs: dict, work: str,
 
 
 def run_stream(spark: SparkSession, folder: str, outputs: dict, work: str | None = None,
-               trigger: dict | None = None, max_files_per_trigger: int | None = None) -> str:
+               trigger: dict | None = None, max_files_per_trigger: int | None = 1000) -> str:
     """Run the message stream over the files present, then return the sink folder.
 
     With ``work`` set to an earlier run's folder, the stream resumes from its

@@ -54,7 +54,10 @@ def duck(sf_dir):
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return folder
 
 
 @pytest.fixture(scope="session")
