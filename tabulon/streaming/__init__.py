@@ -158,7 +158,8 @@ def sliding_windows(pane_counts: DataFrame, size: int, slide: int) -> DataFrame:
     """Counts over windows of ``size`` seconds every ``slide`` seconds from pane counts.
 
     Each pane of ``slide`` seconds lies in ``size / slide`` windows; the pane
-    counts are added into each of them.
+    counts are added into each of them. Several partial counts of the same
+    pane and word may be given; they add up in the same aggregation.
     """
     k = size // slide
     offsets = F.array(*[F.lit(i * slide) for i in range(k)])
@@ -217,9 +218,13 @@ def preview_each_batch(stream: DataFrame, n: int = 10, order: list | None = None
 
 
 def words_by_length_lists(length_counts: DataFrame) -> DataFrame:
-    """Per interval and length, the sorted list of words with repeats."""
-    summed = sum_partials(length_counts, ["batch_start", "length", "word"])
-    return summed.groupBy("batch_start", "length").agg(
+    """Per interval and length, the sorted list of words with repeats.
+
+    Partial counts of one word from different micro-batches need not be
+    added first: repeating each partial by its count and sorting yields the
+    same list, so one shuffle suffices.
+    """
+    return length_counts.groupBy("batch_start", "length").agg(
         F.sort_array(F.flatten(F.collect_list(F.array_repeat("word", F.col("count").cast("int"))))).alias("words")
     )
 
