@@ -85,13 +85,15 @@ def char_count(df: DataFrame, col: str | Column) -> DataFrame:
     """Frequency of every character in the words of a text.
 
     Words are the non-empty tokens of ``tokens``, so spaces and newlines
-    never count; every other code point, tabs included, does.
+    never count; every other code point, tabs included, does. Words are
+    counted first, so only distinct words are taken apart into characters,
+    each weighted by its count.
     """
-    chars = F.regexp_extract_all(_c(col), F.lit(r"(?s)([^ \n])"), 1)
+    words = word_count(df, col, keep_empty=False)
     return (
-        df.select(F.explode(chars).alias("character"))
+        words.select(F.explode(code_points("word")).alias("character"), "count")
         .groupBy("character")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("count").cast("bigint").alias("count"))
     )
 
 
