@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions import decimal_or_null, whitespace_tokens
+from tabulon.functions import decimal_or_null, long_or_null, whitespace_tokens
 from tabulon.session import materialize
 
 ColLike = str | Column
@@ -325,8 +325,6 @@ def parity_count(df: DataFrame, col: ColLike) -> DataFrame:
     Tokens are maximal runs of non-whitespace; a token counts when it is an
     optional minus sign and digits that fit 64 bits.
     """
-    from tabulon.functions import long_or_null
-
     tokens = df.select(F.explode(whitespace_tokens(_c(col))).alias("t"))
     nums = tokens.select(long_or_null("t").alias("n")).filter(F.col("n").isNotNull())
     return nums.groupBy(
