@@ -63,6 +63,18 @@ def update_by_key(base: DataFrame, changes: DataFrame, key: str, columns: Sequen
     return joined.select(*out)
 
 
+def write_version(snapshot: DataFrame, table: str, key: str, buckets: int = 64) -> DataFrame:
+    """Store a snapshot as a new table, bucketed and sorted by its key; return it.
+
+    The next change feed joins this table by key: Spark then shuffles only
+    the (small, aggregated) feed into the table's buckets, never the base.
+    Choose ``buckets`` at least as large as ``spark.sql.shuffle.partitions``
+    for the size of the table.
+    """
+    snapshot.write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
+    return snapshot.sparkSession.table(table)
+
+
 def lookup(df: DataFrame, key: str, keys: DataFrame | Sequence[object], cols: Sequence[str]) -> DataFrame:
     """Chosen columns by primary key.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.keyed import add_column, apply_change_feed, lookup, reject_null_keys
+from tabulon.operators.keyed import add_column, apply_change_feed, lookup, reject_null_keys, write_version
 from tabulon.operators.relational import filter_equals
 from tabulon.session import fresh_dir, fresh_name
 from tabulon.sources.catalog import create_database, create_keyed_table, load_into
@@ -72,12 +72,17 @@ def apply_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the change feed and write the snapshot as a new table version."""
+def subscriber_apply_changes(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+    """Apply the change feed and write the snapshot as a new table version.
+
+    The version is a new table in a database of its own, bucketed by
+    ``user_id``, so applying the next feed to it does not shuffle the base.
+    The input tables are never modified.
+    """
     snapshot = apply_changes(subscribers(spark, folder), updates(spark, folder))
-    path = fresh_dir(spark, "subscribers-version")
-    snapshot.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    db = fresh_name("subscriber_versions")
+    create_database(spark, db, fresh_dir(spark, "subscriber-versions"))
+    return write_version(snapshot, f"`{db}`.`subscribers_v1`", "user_id", buckets)
 
 
 def subscriber_lookup(spark: SparkSession, folder: str) -> DataFrame:
