@@ -54,6 +54,23 @@ def put_cells(
     )
 
 
+def store_cells(cells: DataFrame, path: str, files_per_family: int = 16, mode: str = "append") -> None:
+    """Write cells in the layout point reads want.
+
+    Folders per family let a family filter skip the others entirely; within
+    a family, cells are range-partitioned and sorted by row key, so each
+    file and row group covers a narrow key range and Parquet statistics
+    skip the rest for a row-key filter.
+    """
+    (
+        cells.repartitionByRange(files_per_family, "family", "row_key")
+        .sortWithinPartitions("family", "row_key", "qualifier")
+        .write.mode(mode)
+        .partitionBy("family")
+        .parquet(path)
+    )
+
+
 def append_cells(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     """The cell table after a batch of puts."""
     return cells.unionByName(new_cells.select(*cells.columns))

@@ -22,6 +22,7 @@ from tabulon.operators.cells import (
     retain_versions,
     row_maps,
     scan_where,
+    store_cells,
 )
 from tabulon.operators.relational import with_position
 from tabulon.session import fresh_dir
@@ -52,7 +53,7 @@ def member_cells_put(spark: SparkSession, folder: str, cell_table: str | None =
     subs = read_table(spark, folder, "subscribers")
     new = put_cells(subs, "user_id", SUBSCRIBER_FAMILIES, seq_start=start)
     target = cell_table or fresh_dir(spark, "member-cells")
-    new.write.mode("append").parquet(target)
+    store_cells(new, target)
     written = spark.read.parquet(target).filter(F.col("seq") >= start)
     return written.select("row_key", "family", "qualifier", "value")
 

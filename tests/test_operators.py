@@ -246,6 +246,25 @@ def test_put_cells_skips_nulls_and_formats_dates(spark):
                     [("7", "info", "name", 5, "ann"), ("7", "act", "d", 5, "2020-01-02")])
 
 
+def test_stored_cells_prune_by_family_and_row_key(spark, sf_dir, tmp_path):
+    import contextlib
+    import io
+
+    src = spark.read.parquet(f"{sf_dir}/member_cells.parquet")
+    path = str(tmp_path / "cells")
+    cells.store_cells(src, path, files_per_family=4)
+    stored = spark.read.parquet(path)
+    assert_same_bag(spark_rows(stored.select(*src.columns)), spark_rows(src))
+    got = cells.get_family(stored, "5000000000000000001", "friend")
+    want = cells.get_family(src, "5000000000000000001", "friend")
+    assert_same_bag(spark_rows(got), spark_rows(want))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain("formatted")
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(family" in plan and "EqualTo(row_key,5000000000000000001)" in plan
+
+
 def test_crosstab_fills_zeros_and_labels_null(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None)], "s string, t string")
     got = {(r.s, r.t): r["count"] for r in relational.crosstab(df, "s", "t").collect()}
