@@ -48,6 +48,56 @@ def test_token_splits(spark, values):
         assert n == len(v)
 
 
+COLUMNS = ["v", "w"]
+CHANGES = st.lists(
+    st.tuples(
+        st.integers(0, 5),                      # key
+        st.integers(0, 3),                      # time; ties are common
+        st.sampled_from(["insert", "update"]),
+        st.lists(st.sampled_from(COLUMNS), max_size=2, unique=True),
+        st.one_of(st.none(), st.sampled_from(["a", "b"])),
+        st.one_of(st.none(), st.sampled_from(["c", "d"])),
+        st.booleans(),                          # delivered twice
+    ),
+    max_size=25,
+)
+
+
+def _apply_in_order(base: dict, feed: list) -> dict:
+    rows = {k: dict(r) for k, r in base.items()}
+    for _, key, _, op, set_cols, values in sorted(feed, key=lambda c: (c[2], c[0])):
+        if op == "insert":
+            kept = rows.get(key, {}).get("j")
+            rows[key] = {"j": kept, **values}
+        else:
+            row = rows.setdefault(key, {"j": None, "v": None, "w": None})
+            for c in set_cols:
+                row[c] = values[c]
+    return rows
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(st.integers(0, 5), st.tuples(st.sampled_from(["x", "y"]), st.sampled_from(["p", "q"])),
+                       max_size=4), CHANGES)
+def test_change_feed_equals_sequential_application(spark, base_rows, changes):
+    from tabulon.operators import keyed
+
+    base = {k: {"j": f"j{k}", "v": v, "w": w} for k, (v, w) in base_rows.items()}
+    feed, rows = [], []
+    for i, (key, t, op, cols, v, w, twice) in enumerate(changes):
+        entry = (i, key, t, op, cols if op == "update" else None, {"v": v, "w": w})
+        feed.append(entry)
+        for _ in range(2 if twice else 1):
+            rows.append((i, key, t, op, entry[4], v, w))
+    base_df = spark.createDataFrame([(k, r["j"], r["v"], r["w"]) for k, r in base.items()],
+                                    "k int, j string, v string, w string")
+    feed_df = spark.createDataFrame(rows, "change_id int, k int, t int, op string, set_columns array<string>, "
+                                          "v string, w string")
+    got = keyed.apply_change_feed(base_df, feed_df, "k", COLUMNS, ["t", "change_id"], "change_id")
+    want = _apply_in_order(base, feed)
+    assert {r.k: {"j": r.j, "v": r.v, "w": r.w} for r in got.collect()} == want
+
+
 @SETTINGS
 @given(TEXTS)
 def test_character_and_word_counts(spark, values):
