@@ -98,6 +98,39 @@ def test_change_feed_equals_sequential_application(spark, base_rows, changes):
     assert {r.k: {"j": r.j, "v": r.v, "w": r.w} for r in got.collect()} == want
 
 
+PUTS = st.lists(
+    st.tuples(st.sampled_from(["r1", "r2", "r3"]), st.sampled_from(["d", "a"]), st.sampled_from(["type", "x"]),
+              st.integers(0, 3), st.sampled_from(["trial", "paid", "other"])),
+    min_size=1, max_size=30,
+)
+
+
+@SETTINGS
+@given(PUTS)
+def test_cell_versions_and_filtered_scans(spark, puts):
+    from tabulon.operators import cells
+
+    rows = [(r, f, q, ts, seq, v) for seq, (r, f, q, ts, v) in enumerate(puts)]
+    df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, seq long, value string")
+    by_cell: dict = {}
+    for r in rows:
+        by_cell.setdefault(r[:3], []).append(r)
+    ordered = {k: sorted(v, key=lambda x: (x[3], x[4]), reverse=True) for k, v in by_cell.items()}
+    current = {k: v[0][5] for k, v in ordered.items()}
+    assert {tuple(r[:3]): r.value for r in cells.latest_cells(df).collect()} == current
+    kept = {(k, i + 1): v[i][5] for k, v in ordered.items() for i in range(min(3, len(v)))}
+    assert {(tuple(r[:3]), r.version): r.value for r in cells.retain_versions(df, 3).collect()} == kept
+    for keep_missing in (False, True):
+        rows_ok = set()
+        for rk in {k[0] for k in current}:
+            v = current.get((rk, "d", "type"))
+            if v == "trial" or (keep_missing and v is None):
+                rows_ok.add(rk)
+        want = {(k, v) for k, v in current.items() if k[0] in rows_ok}
+        got = {(tuple(r[:3]), r.value) for r in cells.scan_where(df, "d:type", "trial", keep_missing).collect()}
+        assert got == want
+
+
 @SETTINGS
 @given(TEXTS)
 def test_character_and_word_counts(spark, values):
