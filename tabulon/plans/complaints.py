@@ -86,6 +86,22 @@ def complaint_zip_stats(spark: SparkSession, folder: str) -> DataFrame:
     return z.agg(F.max("zip_code").alias("max_zip"), F.avg(decimal_or_null("zip_code")).alias("avg_zip"))
 
 
+def complaint_counts_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct complaints and complaint records per company.
+
+    Repeated records are copies of one complaint, so ``complaints`` counts
+    distinct ids and ``records`` counts rows. Both counts aggregate within
+    every task before the shuffle, so the company holding a tenth of all
+    rows sends one partial row per task for ``records`` and its distinct
+    ids once per task for ``complaints``.
+    """
+    df = complaints(spark, folder).select("company", "complaint_id")
+    return df.groupBy("company").agg(
+        F.count_distinct("complaint_id").alias("complaints"),
+        F.count(F.lit(1)).alias("records"),
+    )
+
+
 def complaint_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Complaints with exact repeated records removed."""
     return drop_duplicates(complaints(spark, folder).select(*COMPLAINT_COLUMNS))
@@ -162,3 +178,7 @@ ORDER BY TRY_CAST(complaint_id AS BIGINT) NULLS LAST, complaint_id LIMIT 1 OFFSE
 """
 
 COMPLAINT_TABLE_SAVE_SQL = f"SELECT {', '.join(COMPLAINT_COLUMNS)} FROM complaint_rows"
+
+COMPLAINT_COUNTS_BY_COMPANY_SQL = """
+SELECT company, COUNT(DISTINCT complaint_id) AS complaints, COUNT(*) AS records FROM complaint_rows GROUP BY company
+"""

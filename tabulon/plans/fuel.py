@@ -77,6 +77,19 @@ def distributor_top_volume(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return top.select(F.col("rank").cast("int"), "distributer_id", "total_vol_out")
 
 
+def fuel_volume_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Total incoming and outgoing volume per year of the typed fuel table.
+
+    Header rows and bad years form the NULL-year group; each sum is NULL when
+    all of its values are.
+    """
+    rows = fuel_rows(fuel_lines(spark, folder))
+    return rows.groupBy("year").agg(
+        F.sum(F.col("vol_in").cast("bigint")).alias("total_vol_in"),
+        F.sum(F.col("vol_out").cast("bigint")).alias("total_vol_out"),
+    )
+
+
 def fuel_total_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Grand total of outgoing volume."""
     rows = fuel_rows(fuel_lines(spark, folder))
@@ -161,6 +174,12 @@ r AS (SELECT row_number() OVER (ORDER BY total_vol_out DESC NULLS LAST, distribu
 SELECT CAST(rn AS INTEGER) AS rank, distributer_id, total_vol_out FROM r WHERE rn <= 10
 """
 
+FUEL_VOLUME_BY_YEAR_SQL = f"""
+WITH fuel AS ({FUEL_ROWS_SQL})
+SELECT year, CAST(SUM(vol_in) AS BIGINT) AS total_vol_in, CAST(SUM(vol_out) AS BIGINT) AS total_vol_out
+FROM fuel GROUP BY year
+"""
+
 FUEL_TOTAL_VOLUME_SQL = f"""
 WITH fuel AS ({FUEL_ROWS_SQL})
 SELECT CAST(SUM(vol_out) AS BIGINT) AS total_vol_out FROM fuel

@@ -16,6 +16,8 @@ CASES = [
     (fuel.fuel_low_margin, fuel.FUEL_LOW_MARGIN_SQL),
     (fuel.distributor_top_volume, fuel.DISTRIBUTOR_TOP_VOLUME_SQL),
     (fuel.fuel_total_volume, fuel.FUEL_TOTAL_VOLUME_SQL),
+    (fuel.fuel_volume_by_year, fuel.FUEL_VOLUME_BY_YEAR_SQL),
+    (complaints.complaint_counts_by_company, complaints.COMPLAINT_COUNTS_BY_COMPANY_SQL),
     (fuel.fuel_stable_sort, fuel.FUEL_STABLE_SORT_SQL),
     (fuel.fuel_field_counts, fuel.FUEL_FIELD_COUNTS_SQL),
     (fuel.fuel_line_multiplicity, fuel.FUEL_LINE_MULTIPLICITY_SQL),
