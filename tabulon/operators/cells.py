@@ -143,7 +143,13 @@ def scan_where(cells: DataFrame, column: str, value: str, keep_missing: bool) ->
     """
     current = latest_cells(cells)
     fam, qual = split_column(column)
-    in_column = current.filter((F.col("family") == fam) & (F.col("qualifier") == qual))
+    # Within one column a cell is identified by its row key alone; grouping
+    # by it leaves this side partitioned by row key, ready for the join.
+    in_column = (
+        cells.filter((F.col("family") == fam) & (F.col("qualifier") == qual))
+        .groupBy("row_key")
+        .agg(F.max_by("value", F.struct("ts", "seq")).alias("value"))
+    )
     if keep_missing:
         mismatched = in_column.filter(F.col("value") != F.lit(value)).select("row_key")
         chosen = current.join(mismatched, "row_key", "left_anti")
