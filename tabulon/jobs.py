@@ -74,6 +74,7 @@ def run_dimensioned_matmul(lines: DataFrame, output: str, m: int, n: int, p: int
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse the command line and run one job; ``spark`` reuses an existing session."""
     ap = argparse.ArgumentParser(prog="python -m tabulon.jobs", description=__doc__.splitlines()[0])
     ap.add_argument("job", choices=["word_count", "parity_count", "mutual_friends", "sparse_matmul",
                                     "dimensioned_matmul"])
