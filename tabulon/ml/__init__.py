@@ -9,6 +9,7 @@ except model parameters and single-row summaries.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -190,6 +191,62 @@ def to_vector(df: DataFrame, col: str = "features", out: str = "fvec") -> DataFr
     return df.withColumn(out, array_to_vector(F.col(col)))
 
 
+class NaiveBayesModel:
+    """Multinomial naive Bayes parameters: one log prior and one log weight per feature, per class."""
+
+    def __init__(self, labels: list[str], log_prior: list[float], log_weight: list[list[float]]):
+        self.labels = labels
+        self.log_prior = log_prior
+        self.log_weight = log_weight
+
+    def predict(self, df: DataFrame, features: str, out: str = "prediction") -> DataFrame:
+        """Add the label (as text) maximising log prior plus features times log weights.
+
+        Ties go to the class with the smaller index. Scoring is a plain
+        expression per row, so it runs in generated code with no shuffle.
+        """
+        x = F.col(features)
+        scored = []
+        for c, (lp, lw) in enumerate(zip(self.log_prior, self.log_weight)):
+            s = F.lit(lp)
+            for i, w in enumerate(lw):
+                s = s + x[i] * F.lit(w)
+            scored.append(F.struct(s.alias("score"), F.lit(-c).alias("neg_index")))
+        best = F.array_max(F.array(*scored))
+        names = F.array(*[F.lit(lab) for lab in self.labels])
+        return df.withColumn(out, F.element_at(names, 1 - best["neg_index"]))
+
+
+def fit_naive_bayes(train: DataFrame, features: str, label: str, labels: Sequence[str], num_features: int,
+                    smoothing: float = 1.0) -> NaiveBayesModel:
+    """Fit multinomial naive Bayes over every class in ``labels``, present in ``train`` or not.
+
+    Class priors are (n_c + s) / (N + K s) and feature weights
+    (sum_f,c + s) / (sum_c + F s). One grouped aggregation collects, per
+    class, its row count and feature sums: K rows of F numbers, the model
+    itself. A class absent from the training rows keeps the smoothed prior
+    and uniform weights rather than being dropped, so predictions map to the
+    right labels.
+    """
+    lab = F.col(label).cast("string")
+    sums = train.groupBy(lab.alias("_label")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(F.col(features)[i]).alias(f"_s{i}") for i in range(num_features)],
+    ).collect()
+    by_label = {r["_label"]: r for r in sums}
+    k, f = len(labels), num_features
+    total = sum(r["_n"] for r in sums)
+    log_prior, log_weight = [], []
+    for name in labels:
+        r = by_label.get(name)
+        n = r["_n"] if r else 0
+        s = [float(r[f"_s{i}"] or 0.0) if r else 0.0 for i in range(f)]
+        log_prior.append(math.log(n + smoothing) - math.log(total + k * smoothing))
+        denom = math.log(sum(s) + f * smoothing)
+        log_weight.append([math.log(v + smoothing) - denom for v in s])
+    return NaiveBayesModel(list(labels), log_prior, log_weight)
+
+
 def naive_bayes(train: DataFrame, features: str, label: str, smoothing: float = 1.0) -> PipelineModel:
     """Multinomial naive Bayes on indexed labels, restoring the original label.
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from tabulon.ml import (
     check_features,
     classify,
     confusion_matrix,
+    fit_naive_bayes,
     keyed_split,
     label_index,
     numeric_features,
@@ -84,19 +83,16 @@ def _model_input(spark: SparkSession, folder: str) -> DataFrame:
 def absence_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes for the season, fitted on train, predicting every row.
 
-    The label indexer is fitted on all rows (falling frequency), the model on
-    the training rows only; predictions map back to season values.
+    The classes and their order come from the label index over all rows
+    (falling frequency), so a season missing from the training rows is still
+    a class; the model is fitted on the training rows only, and predictions
+    are season values.
     """
-    data = array_to_vector(F.col("features"))
-    split = _model_input(spark, folder).withColumn("fvec", data)
-    indexer = StringIndexer(inputCol="seasons", outputCol="_label", stringOrderType="frequencyDesc").fit(split)
-    indexed = indexer.transform(split)
-    train = indexed.filter(F.col("split") == "train")
-    model = NaiveBayes(featuresCol="fvec", labelCol="_label", smoothing=smoothing, modelType="multinomial",
-                       predictionCol="_pred", rawPredictionCol="_raw", probabilityCol="_prob").fit(train)
-    scored = IndexToString(inputCol="_pred", outputCol="_pred_label", labels=indexer.labels).transform(
-        model.transform(indexed)
-    )
+    split = _model_input(spark, folder)
+    labels = [r.label for r in label_index(split, "seasons").orderBy("index").collect()]
+    model = fit_naive_bayes(split.filter(F.col("split") == "train"), "features", "seasons", labels,
+                            len(ABSENCE_FEATURES), smoothing)
+    scored = model.predict(split, "features", "_pred_label")
     out = scored.select("id", "split", "seasons", F.col("_pred_label").cast("double").alias("predicted"))
     test_acc = accuracy(out.filter(F.col("split") == "test"), "seasons", "predicted").first()
     log.info("naive Bayes test accuracy: %s", test_acc.accuracy if test_acc else None)

@@ -132,6 +132,20 @@ def test_naive_bayes_returns_original_labels(spark):
     assert set(got) == {(1.0, 1.0), (4.0, 4.0)}
 
 
+def test_naive_bayes_keeps_classes_missing_from_training(spark):
+    import math
+
+    rows = [("a", [9.0, 0.0, 0.0])] * 5 + [("b", [0.0, 9.0, 0.0])] * 4 + [("c", [0.0, 0.0, 9.0])] * 3
+    df = spark.createDataFrame(rows, "lab string, f array<double>")
+    model = ml.fit_naive_bayes(df.filter("lab != 'b'"), "f", "lab", ["a", "b", "c"], 3)
+    # 8 training rows, 3 classes: the absent class keeps prior 1 / (8 + 3) and uniform weights.
+    assert model.log_prior[1] == pytest.approx(math.log(1 / 11))
+    assert model.log_weight[1] == pytest.approx([math.log(1 / 3)] * 3)
+    got = {(r.lab, r.p) for r in model.predict(df, "f", "p").collect()}
+    # For a 'b' row, b's uniform weight log(1/3) beats the others' smoothed log(1/48) for its feature.
+    assert got == {("a", "a"), ("b", "b"), ("c", "c")}
+
+
 def test_feature_list_must_not_contain_the_label():
     with pytest.raises(ValueError):
         ml.check_features(["a", "label"], "label")
