@@ -251,7 +251,10 @@ def naive_bayes(train: DataFrame, features: str, label: str, smoothing: float =
     """Multinomial naive Bayes on indexed labels, restoring the original label.
 
     Spark's model predicts class positions; the indexer and the inverse
-    mapping around it return the original label values.
+    mapping around it return the original label values. The indexer is
+    fitted on the training rows, so every class is present there; when the
+    classes must come from a wider set (a label index over all rows), use
+    ``fit_naive_bayes``, which keeps classes missing from the training rows.
     """
     indexer = StringIndexer(inputCol=label, outputCol="_label_idx", stringOrderType="frequencyDesc")
     nb = NaiveBayes(featuresCol=features, labelCol="_label_idx", smoothing=smoothing,
