@@ -42,16 +42,26 @@ def upsert(base: DataFrame, rows: DataFrame, key: str, seq: str | Column | None
     return kept.unionByName(latest.select(*cols))
 
 
-def update_by_key(base: DataFrame, changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def update_by_key(base: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
+                  seq: str | Column | None = None) -> DataFrame:
     """Set the named columns for the given keys and leave the others.
 
     A change may set a value to NULL, so matches are detected with a flag
     rather than by ``coalesce``. Keys absent from the base are created with
-    their other columns NULL.
+    their other columns NULL. When a key has several change rows, the one
+    with the largest ``seq`` applies (any one without ``seq``), so the
+    result keeps one row per key.
     """
     changes = reject_null_keys(changes, key)
+    if seq is not None:
+        order = F.col(seq) if isinstance(seq, str) else seq
+        changes = changes.groupBy(key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_r")
+        ).select(key, "_r.*")
+    else:
+        changes = changes.dropDuplicates([key])
     ch = changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_hit", F.lit(True))
-    joined = base.withColumn("_base", F.lit(True)).join(ch, key, "full_outer")
+    joined = base.join(ch, key, "full_outer")
     out = []
     for c in base.columns:
         if c == key:

@@ -184,6 +184,13 @@ def test_upsert_and_update_by_key(spark):
     assert_same_bag(spark_rows(again), spark_rows(out))
 
 
+def test_update_by_key_keeps_one_row_per_key(spark):
+    base = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k int, v string, w string")
+    ch = spark.createDataFrame([(1, "p", 1), (1, "q", 2), (3, None, 1)], "k int, v string, s int")
+    got = keyed.update_by_key(base, ch, "k", ["v"], seq="s")
+    assert_same_bag(spark_rows(got), [(1, "q", "x"), (2, "b", "y"), (3, None, None)])
+
+
 def test_change_feed_applies_in_order_and_twice_is_once(spark):
     base = spark.createDataFrame([(1, "a", "x")], "k int, v string, w string")
     feed = spark.createDataFrame(
