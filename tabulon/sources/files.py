@@ -193,9 +193,14 @@ def parse_adjacency(lines: DataFrame, col: str = "line") -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One line per row, one file per partition; fails if the path exists."""
+    """One line per row, one file per partition; fails if the path exists.
+
+    Several columns are joined with tabs, a NULL written as an empty field so
+    every field keeps its position.
+    """
     if len(df.columns) != 1:
-        df = df.select(F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns]))
+        fields = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in df.columns]
+        df = df.select(F.concat_ws("\t", *fields).alias("value"))
     df.write.mode(mode).text(path)
 
 
