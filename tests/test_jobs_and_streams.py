@@ -176,6 +176,24 @@ def test_live_window_counts_and_batch_preview(spark, tmp_path):
     assert shown == [3, 3]
 
 
+def test_each_interval_is_counted_alone(spark, tmp_path):
+    import datetime
+
+    # Made-up messages for the test: 'a b a' and, ten seconds later, 'a c'.
+    t0 = datetime.datetime(2026, 3, 1, 0, 0, 1)
+    t1 = t0 + datetime.timedelta(seconds=10)
+    lines = spark.createDataFrame(
+        [(t0, '{"id": 1, "text": "a b a"}'), (t1, '{"id": 2, "text": "a c"}')],
+        "received_at timestamp_ntz, line string",
+    )
+    folder = str(tmp_path / "landing")
+    _land(lines.filter(F.col("received_at") == t0), os.path.join(folder, "msg_lines.parquet"))
+    _land(lines.filter(F.col("received_at") == t1), os.path.join(folder, "msg_lines.parquet"))
+    got = streams.stream_word_count_per_batch(spark, folder)
+    s0, s1 = datetime.datetime(2026, 3, 1, 0, 0, 0), datetime.datetime(2026, 3, 1, 0, 0, 10)
+    assert_same_bag(spark_rows(got), [(s0, "a", 2), (s0, "b", 1), (s1, "a", 1), (s1, "c", 1)])
+
+
 def test_socket_source_plan_is_built_without_connecting(spark):
     from tabulon.streaming import stream_socket
 
