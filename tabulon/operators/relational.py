@@ -166,23 +166,32 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int = 32,
                 share: float = 0.01) -> DataFrame:
     """Inner equi-join on ``key`` that splits hot keys across tasks.
 
-    A key with more than ``share`` of the left rows would send them all to
-    one task. Its left rows are spread over ``buckets`` salt values by a hash
-    of the row, and its right rows are copied once per salt; every other key
-    joins as usual with salt 0. Only the hot keys' right rows are copied, so
-    the extra shuffle volume is ``buckets`` times that slice alone.
+    A key with more than ``share`` of one side's rows would send them all to
+    one task. On the side where it is hot, its rows are spread over
+    ``buckets`` salt values by a hash of the row; on the other side its rows
+    are copied once per salt. Keys hot on the left are salted there; keys hot
+    only on the right are salted on the right. Every other key joins as usual
+    with salt 0, so the extra shuffle volume is ``buckets`` times the copied
+    slices alone. The hot-key list is bounded by ``2 / share`` and broadcast.
     """
-    hot = F.broadcast(hot_keys(left, key, share).withColumn("_hot", F.lit(True)))
-    lrow = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
-    l_salted = left.join(hot, key, "left").select(
-        *left.columns, F.when(F.col("_hot"), lrow).otherwise(F.lit(0)).alias("_salt")
+    hot_left = hot_keys(left, key, share)
+    hot_right = hot_keys(right, key, share).join(hot_left, key, "left_anti")
+    hot = F.broadcast(
+        hot_left.withColumn("_side", F.lit("L")).unionByName(hot_right.withColumn("_side", F.lit("R")))
     )
     every = F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")
-    r_salted = right.join(hot, key, "left").select(
-        *right.columns,
-        F.explode(F.when(F.col("_hot"), every).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"),
-    )
-    return l_salted.join(r_salted, [key, "_salt"]).drop("_salt")
+    zero = F.array(F.lit(0).cast("bigint"))
+
+    def salted(df: DataFrame, mine: str) -> DataFrame:
+        spread = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+        salts = (
+            F.when(F.col("_side") == mine, spread)
+            .when(F.col("_side").isNotNull(), every)
+            .otherwise(zero)
+        )
+        return df.join(hot, key, "left").select(*df.columns, F.explode(salts).alias("_salt"))
+
+    return salted(left, "L").join(salted(right, "R"), [key, "_salt"]).drop("_salt")
 
 
 def broadcast_join(left: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

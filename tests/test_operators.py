@@ -319,9 +319,20 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_pair(spark):
     got = relational.salted_join(left, right, "k", buckets=8, share=0.05)
     want = left.join(right, "k")
     assert_same_bag(spark_rows(got.select("k", "a", "b")), spark_rows(want.select("k", "a", "b")))
-    hot = relational.salted_join(left, right, "k", buckets=8, share=0.05).filter("k = 7")
-    per_task = hot.groupBy(F.spark_partition_id()).count().collect()
-    assert max(r["count"] for r in per_task) < 2000
+    # Small inputs would be merged into one partition by adaptive execution;
+    # keep the join's partitions apart to see how the hot key spreads.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        hot = relational.salted_join(left, right, "k", buckets=8, share=0.05).filter("k = 7")
+        per_task = hot.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert max(r["count"] for r in per_task) < 1000
+    # The same key hot on the right side only.
+    swapped = relational.salted_join(right, left, "k", buckets=8, share=0.05)
+    assert_same_bag(spark_rows(swapped.select("k", "a", "b")), spark_rows(want.select("k", "a", "b")))
 
 
 def test_sparse_matmul_with_a_shared_inner_index_matches_numpy(spark):
