@@ -131,6 +131,18 @@ def test_cell_versions_and_filtered_scans(spark, puts):
         assert got == want
 
 
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 3)), min_size=1, max_size=200), st.integers(1, 7))
+def test_positions_number_a_total_order(spark, values, parts):
+    from tabulon.operators import relational
+
+    df = spark.createDataFrame([(v,) for v in values], "v int").repartition(parts)
+    got = relational.with_position(df, [F.col("v").asc_nulls_first()]).collect()
+    assert sorted(r.position for r in got) == list(range(1, len(values) + 1))
+    by_position = [r.v for r in sorted(got, key=lambda r: r.position)]
+    assert by_position == sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+
+
 @SETTINGS
 @given(TEXTS)
 def test_character_and_word_counts(spark, values):
