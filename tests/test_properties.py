@@ -143,6 +143,42 @@ def test_positions_number_a_total_order(spark, values, parts):
     assert by_position == sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
 
 
+PAIRS = st.lists(st.tuples(st.one_of(st.none(), st.sampled_from("xyz")), st.one_of(st.none(), st.sampled_from("pq"))),
+                 min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(PAIRS)
+def test_crosstab_and_lists_by_key(spark, pairs):
+    from tabulon.operators import relational
+
+    df = spark.createDataFrame(pairs, "r string, c string")
+    got = {(x.r, x.c): x["count"] for x in relational.crosstab(df, "r", "c").collect()}
+    label = [(a if a is not None else "null", b if b is not None else "null") for a, b in pairs]
+    counts = Counter(label)
+    rows, cols = {a for a, _ in label}, {b for _, b in label}
+    assert got == {(a, b): counts.get((a, b), 0) for a in rows for b in cols}
+    lists = {x.r: list(x["values"]) for x in relational.collect_by(df, ["r"], "c").collect()}
+    want = {}
+    for a, b in pairs:
+        want.setdefault(a, [])
+        if b is not None:
+            want[a].append(b)
+    assert lists == {a: sorted(v) for a, v in want.items()}
+
+
+@SETTINGS
+@given(TEXTS)
+def test_words_by_length_lists(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = {r.length: list(r.words) for r in text.words_by_length(df, "t").collect()}
+    toks = [t for v in values for line in v.split("\n") for t in line.split(" ") if t]
+    want: dict = {}
+    for t in toks:
+        want.setdefault(len(t), []).append(t)
+    assert got == {k: sorted(v) for k, v in want.items()}
+
+
 @SETTINGS
 @given(TEXTS)
 def test_character_and_word_counts(spark, values):
