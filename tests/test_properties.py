@@ -167,6 +167,46 @@ def test_crosstab_and_lists_by_key(spark, pairs):
     assert lists == {a: sorted(v) for a, v in want.items()}
 
 
+ID = st.sampled_from(["1", "2", "3", "4", "5", "x", "", " 2", "-1"])
+LINES = st.lists(
+    st.one_of(
+        st.builds(lambda u, fs: f"{u}\t{','.join(fs)}", ID, st.lists(ID, max_size=5)),
+        st.builds(lambda u, fs: f"{u}\t{','.join(fs)}\textra", ID, st.lists(ID, max_size=3)),
+        ID,
+    ),
+    min_size=1, max_size=25,
+)
+
+
+@SETTINGS
+@given(LINES)
+def test_mutual_friends_from_messy_lines(spark, lines):
+    from tabulon.operators import graph
+
+    def as_int(s):
+        return int(s) if re.fullmatch(r"-?[0-9]+", s) else None
+
+    adj: dict = {}
+    for line in lines:
+        parts = line.split("\t")
+        if len(parts) != 2 or as_int(parts[0]) is None:
+            continue
+        u = as_int(parts[0])
+        for f in parts[1].split(","):
+            v = as_int(f)
+            if v is not None and v != u:
+                adj.setdefault(u, set()).add(v)
+    want = {}
+    for u, fs in adj.items():
+        for v in fs:
+            a, b = min(u, v), max(u, v)
+            both = b in adj.get(a, set()) and a in adj.get(b, set())
+            want[(a, b)] = sorted(adj[a] & adj[b]) if both else []
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {(r.user_a, r.user_b): list(r.mutual) for r in graph.mutual_friends_from_lines(df).collect()}
+    assert got == want
+
+
 @SETTINGS
 @given(TEXTS)
 def test_words_by_length_lists(spark, values):
