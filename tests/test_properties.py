@@ -207,6 +207,26 @@ def test_mutual_friends_from_messy_lines(spark, lines):
     assert got == want
 
 
+ENTRIES = st.lists(st.tuples(st.integers(-1, 5), st.integers(-1, 5), st.integers(-5, 5)), max_size=20)
+
+
+@SETTINGS
+@given(ENTRIES, ENTRIES, st.integers(1, 4), st.integers(1, 4), st.integers(1, 4))
+def test_dimensioned_product_matches_brute_force(spark, ea, eb, m, n, p):
+    from tabulon.operators import matrix
+
+    schema = "row long, col long, val double"
+    a = spark.createDataFrame([(i, j, float(v)) for i, j, v in ea], schema)
+    b = spark.createDataFrame([(i, j, float(v)) for i, j, v in eb], schema)
+    got = {(r.row, r.col): r.val for r in matrix.dimensioned_matmul(a, b, m, n, p).collect()}
+    cells = {(r, c) for r, _, _ in ea for c in range(p)} | {(r, c) for r in range(m) for _, c, _ in eb}
+    want = {}
+    for r, c in cells:
+        want[(r, c)] = float(sum(va * vb for ra, ka, va in ea for kb, cb, vb in eb
+                                 if ra == r and cb == c and ka == kb and 0 <= ka < n))
+    assert got == want
+
+
 @SETTINGS
 @given(TEXTS)
 def test_words_by_length_lists(spark, values):
