@@ -207,6 +207,24 @@ def test_mutual_friends_from_messy_lines(spark, lines):
     assert got == want
 
 
+RECORDS = st.lists(st.tuples(st.sampled_from(["d1", "d2", "d3", "D1"]), st.one_of(st.none(), st.integers(-2, 5))),
+                   min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(RECORDS, st.integers(1, 12))
+def test_top_and_bottom_k(spark, records, k):
+    from tabulon.operators import relational
+
+    df = spark.createDataFrame(records, "id string, vol int").repartition(3)
+    top = [(r["rank"], r.id, r.vol) for r in relational.largest_k(df, "vol", k, ["id"]).collect()]
+    bottom = [(r["rank"], r.id, r.vol) for r in relational.bottom_k(df, "vol", k, ["id"]).collect()]
+    desc_nulls_last = sorted(records, key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))
+    asc_nulls_first = sorted(records, key=lambda x: (x[1] is not None, x[1] or 0, x[0]))
+    assert sorted(top) == [(i + 1, *x) for i, x in enumerate(desc_nulls_last[:k])]
+    assert sorted(bottom) == [(i + 1, *x) for i, x in enumerate(asc_nulls_first[:k])]
+
+
 ENTRIES = st.lists(st.tuples(st.integers(-1, 5), st.integers(-1, 5), st.integers(-5, 5)), max_size=20)
 
 
