@@ -207,6 +207,22 @@ def test_mutual_friends_from_messy_lines(spark, lines):
     assert got == want
 
 
+FUEL_TEXT = st.lists(st.text(alphabet=st.sampled_from(list("0123456789,,,- .xD\t")), max_size=40), min_size=1,
+                     max_size=30)
+
+
+@SETTINGS
+@given(FUEL_TEXT)
+def test_typed_view_and_dataframe_parser_agree(spark, lines):
+    from tabulon.plans.fuel import FUEL_FIELDS, FUEL_TYPES, fuel_rows
+    from tabulon.plans.warehouse import typed_view_sql
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    df.createOrReplaceTempView("fuel_text_lines")
+    via_sql = spark.sql(typed_view_sql("fuel_text_lines", "line", ",", FUEL_FIELDS, FUEL_TYPES))
+    assert Counter(tuple(r) for r in via_sql.collect()) == Counter(tuple(r) for r in fuel_rows(df).collect())
+
+
 RECORDS = st.lists(st.tuples(st.sampled_from(["d1", "d2", "d3", "D1"]), st.one_of(st.none(), st.integers(-2, 5))),
                    min_size=1, max_size=30)
 
