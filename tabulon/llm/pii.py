@@ -28,7 +28,7 @@ def _digits(value: Column) -> Column:
 
 def _valid_card(value: Column) -> Column:
     digits = _digits(value)
-    return F.length(digits).between(14, 19) & F.luhn_check(digits)
+    return F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
 
 
 def _valid_phone(value: Column) -> Column:

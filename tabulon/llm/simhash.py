@@ -6,11 +6,18 @@ proportional budgets: the first l of m segments differ in at most
 ``l * distance / m`` bits, for every l. The leading segments of such a chain
 agree in full, which gives an index key; the rest of the chain is checked
 before the whole distance.
+
+Fingerprints that share a key are compared in one task, so crowded keys are
+split first: of the bits that a key leaves open, cut into one part more than
+bits may differ, two linked fingerprints agree in at least one part. Each part
+extends the key, until no key holds more than ``RUN`` different fingerprints.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,8 +32,9 @@ BITS = 64
 SEGMENTS = 8
 WIDTH = BITS // SEGMENTS
 SEED = 42
-BLOCK = 4096
 HASHES_AT_ONCE = 1 << 16
+RUN = 1024
+MOST_BITS = 8
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -38,19 +46,15 @@ def simhash(text: str | None, shingle: int) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts = ends - [len(w) + 1 for w in words]
-    last = ends[min(shingle, len(words)) - 1:] - 1
-    spans = list(zip(starts[: len(last)].tolist(), last.tolist(), strict=True))
-    ones = np.zeros(BITS, dtype=np.int64)
-    for i in range(0, len(spans), HASHES_AT_ONCE):
-        hashes = np.array(
-            [xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans[i:i + HASHES_AT_ONCE]], dtype="<u8"
-        )
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones += bits.sum(axis=0, dtype=np.int64)
-    return int(sum(1 << i for i in np.flatnonzero(2 * ones > len(spans)).tolist()))
+    size = min(shingle, len(words))
+    shingles = map(b" ".join, zip(*[islice(words, k, None) for k in range(size)], strict=False))
+    ones, count = np.zeros(BITS, dtype=np.int64), 0
+    while hashes := b"".join(map(xxhash.xxh64_digest, islice(shingles, HASHES_AT_ONCE), repeat(SEED))):
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, BITS)
+        count += len(bits)
+        for i in range(0, len(bits), 255):  # so many ones fit in a byte
+            ones += np.add.reduce(bits[i:i + 255], axis=0, dtype=np.uint8)
+    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
 def with_fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
@@ -65,67 +69,164 @@ def with_fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str)
     return texts.mapInPandas(prints, f"id {texts.schema['id'].dataType.simpleString()}, print bigint")
 
 
-def chain_keys(values: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Index keys (64-bit) and chain starts of every fingerprint.
+def segments(start: int, count: int) -> int:
+    """Bit mask of ``count`` segments on the ring, from segment ``start``."""
+    return sum(((1 << WIDTH) - 1) << ((start + i) % SEGMENTS * WIDTH) for i in range(count))
+
+
+def chain_masks(distance: int) -> list[tuple[int, int]]:
+    """(start, bits that a key holds) for every kind of index key.
 
-    For each start, the leading segments with a budget below one bit agree; of
-    the next segments, those with a budget below two bits hold one difference
-    at most, so one of their two halves agrees as well.
+    The leading segments whose budget is below one bit agree. Of the next ones,
+    as long as the budget is below two bits, one half at least agrees as well.
     """
-    whole = next(n for n in range(SEGMENTS + 1) if (n + 1) * distance // SEGMENTS > 0 or n == SEGMENTS)
-    single = next(n for n in range(whole, SEGMENTS + 1) if (n + 1) * distance // SEGMENTS > 1 or n == SEGMENTS)
-    fixed, half = whole * WIDTH, (single - whole) * WIDTH // 2
+    free = next(n for n in range(SEGMENTS + 1) if n == SEGMENTS or (n + 1) * distance // SEGMENTS > 0)
+    one = next(n for n in range(free, SEGMENTS + 1) if n == SEGMENTS or (n + 1) * distance // SEGMENTS > 1)
     out = []
     for start in range(SEGMENTS):
-        turned = rotate(values, start * WIDTH)
-        lead = turned & np.uint64((1 << fixed) - 1)
-        for part in range(2 if half else 1):
-            rest = (turned >> np.uint64(min(fixed + part * half, 63))) & np.uint64((1 << half) - 1)
-            key = ((lead << np.uint64(half)) | rest) if fixed + half < BITS else turned
-            tag = np.uint64(start * 2 + part)
-            out.append((mix(key * np.uint64(2 * SEGMENTS) + tag), np.full(len(values), start, dtype=np.int32)))
+        exact = segments(start, free)
+        for part in part_masks(segments(start + free, one - free), 2 if one > free else 1):
+            out.append((start, exact | part))
     return out
 
 
-def rotate(values: np.ndarray, by: int) -> np.ndarray:
-    """Turn fingerprints right by some bits, so that a chain starts at bit 0."""
-    return values if by == 0 else (values >> np.uint64(by)) | (values << np.uint64(BITS - by))
+def part_masks(mask: int, parts: int) -> list[int]:
+    """The bits of a mask, dealt out to several masks."""
+    bits = [i for i in range(BITS) if mask >> i & 1]
+    return [sum(1 << i for i in bits[k::parts]) for k in range(parts)]
 
 
-def mix(keys: np.ndarray) -> np.ndarray:
+def mixed(keys: np.ndarray) -> np.ndarray:
     """Spread keys over 64 bits; one to one, so different keys stay different."""
-    with np.errstate(over="ignore"):
-        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return keys ^ (keys >> np.uint64(29))
 
 
-def linked(a: np.ndarray, b: np.ndarray, start: np.ndarray, distance: int) -> np.ndarray:
-    """Pairs within ``distance`` bits, after the budgets of the chain from ``start``."""
-    differing = a ^ b
-    shift = (start * WIDTH).astype(np.uint64)
-    ring = np.where(shift == 0, differing, (differing >> shift) | (differing << ((BITS - shift) % BITS)))
-    keep = np.ones(len(ring), dtype=bool)
-    for n in range(1, SEGMENTS + 1):
-        chain = ring if n == SEGMENTS else ring & np.uint64((1 << (n * WIDTH)) - 1)
-        keep &= np.bitwise_count(chain) <= n * distance // SEGMENTS
-    return keep
-
-
-def links_in_run(ids: np.ndarray, values: np.ndarray, start: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the links among fingerprints that share a key."""
-    order = np.argsort(ids)
-    ids, values = ids[order], values[order]
-    labels = np.arange(len(ids))
-    for i in range(0, len(ids), BLOCK):
-        for j in range(i, len(ids), BLOCK):
-            a, b = values[i:i + BLOCK], values[j:j + BLOCK]
-            for row in range(len(a)):
-                first = row + 1 if i == j else 0
-                hit = np.flatnonzero(linked(
-                    np.broadcast_to(a[row], len(b) - first), b[first:],
-                    np.full(len(b) - first, start), distance,
-                ))
-                if len(hit):
-                    labels = merge_labels(labels, np.full(len(hit), i + row), hit + j + first)
-    child = np.flatnonzero(labels != np.arange(len(ids)))
-    return ids[child], ids[labels[child]]
+ENTRY = "key bigint, start int, held bigint, print bigint"
+
+
+def _entries(values: np.ndarray, keys: np.ndarray, start: np.ndarray | int, held: int) -> pd.DataFrame:
+    return pd.DataFrame({
+        "key": keys.view(np.int64), "start": np.int32(start),
+        "held": np.array(held, dtype=np.uint64).view(np.int64), "print": values.view(np.int64),
+    })
+
+
+def index_entries(distance: int):
+    """For mapInPandas: every index key of each fingerprint."""
+    masks = chain_masks(distance)
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = batch["print"].to_numpy(np.int64).view(np.uint64)
+            for tag, (start, held) in enumerate(masks):
+                yield _entries(values, mixed(mixed(values & np.uint64(held)) + np.uint64(tag)), start, held)
+
+    return entries
+
+
+def longer_keys(distance: int):
+    """For mapInPandas: replace each entry by entries whose keys hold more bits."""
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (start, held), rows in batch.groupby(["start", "held"], sort=False):
+                values = rows["print"].to_numpy(np.int64).view(np.uint64)
+                keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+                held = int(held) % (1 << BITS)
+                for tag, part in enumerate(part_masks(~held % (1 << BITS), distance + 1)):
+                    longer = mixed(keys + mixed(values & np.uint64(part)) + np.uint64(tag))
+                    yield _entries(values, longer, start, held | part)
+
+    return entries
+
+
+def linked_pairs(values: np.ndarray, start: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs within ``distance`` bits, the chain from ``start`` checked first."""
+    budgets = [(np.uint64(segments(start, n)), n * distance // SEGMENTS) for n in range(1, SEGMENTS + 1)]
+    half = next(x for x in budgets if x[1] >= distance // 2)
+    left, right = [], []
+    step = max(1, (1 << 20) // len(values))
+    for i in range(0, len(values), step):
+        differing = values[i:i + step, None] ^ values[None, i:]
+        u, v = np.nonzero(np.bitwise_count(differing & half[0]) <= half[1])
+        u, v = u[u < v], v[u < v]
+        for mask, most in budgets:
+            keep = np.bitwise_count(differing[u, v] & mask) <= most
+            u, v = u[keep], v[keep]
+        left.append(u + i)
+        right.append(v + i)
+    return np.concatenate(left), np.concatenate(right)
+
+
+def run_links(distance: int):
+    """For mapInPandas: links that join all fingerprints of a run that are linked in it."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = [np.empty((2, 0), dtype=np.int64)]
+            for start, run in zip(batch["start"], batch["run"], strict=True):
+                values = np.sort(np.asarray(run, dtype=np.int64))
+                u, v = linked_pairs(values.view(np.uint64), start, distance)
+                labels = merge_labels(np.arange(len(values)), u, v)
+                child = np.flatnonzero(labels != np.arange(len(values)))
+                out.append(np.stack([values[labels[child]], values[child]]))
+            a, b = np.concatenate(out, axis=1)
+            yield pd.DataFrame({"a": a, "b": b})
+
+    return links
+
+
+def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect all different fingerprints within ``distance`` bits.
+
+    Of a group in which everything is linked, a spanning tree is returned, not
+    all pairs. ``prints`` has one column, ``print``, without repeats.
+    """
+    if not 0 <= distance <= MOST_BITS:
+        raise ValueError(f"distance must be from 0 to {MOST_BITS} bits")
+    entries = materialize(prints.mapInPandas(index_entries(distance), ENTRY), "simhash-keys")
+    runs = []
+    while True:
+        sizes = entries.groupBy("key", "start").count()
+        crowded = materialize(sizes.filter(F.col("count") > RUN).drop("count"), "simhash-crowded")
+        if crowded.isEmpty():
+            runs.append(entries)
+            break
+        runs.append(entries.join(crowded, ["key", "start"], "left_anti"))
+        split = entries.join(crowded, ["key", "start"], "left_semi").select(entries.columns)
+        entries = materialize(split.mapInPandas(longer_keys(distance), ENTRY), "simhash-keys")
+    links = [
+        r.groupBy("key", "start").agg(F.collect_list("print").alias("run")).filter(F.size("run") > 1)
+        .select("start", "run").mapInPandas(run_links(distance), "a bigint, b bigint")
+        for r in runs
+    ]
+    return reduce(DataFrame.union, links).distinct()
+
+
+def near_duplicates(
+    docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Fingerprint and group of every document.
+
+    Returns one row per input row: the id, ``fingerprint`` (16 hex digits) and
+    ``component_id``, the smallest id reachable by links between fingerprints
+    that differ in at most ``distance`` bits. NULL, empty and blank texts have
+    fingerprint zero, which links like any other. Repeated rows give repeated
+    results; a group in which every id is NULL has a NULL component.
+    """
+    prints = materialize(with_fingerprints(docs, shingle, id_col, text_col), "simhash-prints")
+    firsts = materialize(prints.groupBy("print").agg(F.min("id").alias("first")), "simhash-firsts")
+    groups = connected_components(fingerprint_links(firsts.select("print"), distance), "a", "b")
+    grouped = materialize(
+        firsts.join(groups.withColumnRenamed("node", "print"), "print", "left")
+        .select("print", "first", F.coalesce("component", "print").alias("component")),
+        "simhash-groups",
+    )
+    lowest = materialize(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "simhash-lowest")
+    named = materialize(grouped.join(lowest, "component").select("print", "component_id"), "simhash-named")
+    return prints.join(named, "print").select(
+        F.col("id").alias(id_col),
+        F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
