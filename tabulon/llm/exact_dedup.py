@@ -79,7 +79,7 @@ def _prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _repeated_slots(groups: DataFrame) -> np.ndarray:
     """Bit set of the fingerprint slots that hold repeated texts: 1 MB at most, at any scale."""
-    slot = F.pmod("print", F.lit(1 << SLOT_BITS))
+    slot = F.pmod("print", F.lit(1 << SLOT_BITS)) + 1  # bit maps count from 1
     parts = (
         groups.groupBy(F.bitmap_bucket_number(slot).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))

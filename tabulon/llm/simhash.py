@@ -7,16 +7,14 @@ proportional budgets: the first l of m segments differ in at most
 agree in full, which gives an index key; the rest of the chain is checked
 before the whole distance.
 
-Fingerprints that share a key are compared in one task, so crowded keys are
-split first: of the bits that a key leaves open, cut into one part more than
-bits may differ, two linked fingerprints agree in at least one part. Each part
-extends the key, until no key holds more than ``RUN`` different fingerprints.
+Fingerprints that share a key are compared in blocks of about ``RUN``, and each
+pair of blocks is a group of its own, so a crowded key spreads over many tasks.
+Only links that join a group's fingerprints leave a task, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -102,14 +100,7 @@ def mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
-ENTRY = "key bigint, start int, held bigint, print bigint"
-
-
-def _entries(values: np.ndarray, keys: np.ndarray, start: np.ndarray | int, held: int) -> pd.DataFrame:
-    return pd.DataFrame({
-        "key": keys.view(np.int64), "start": np.int32(start),
-        "held": np.array(held, dtype=np.uint64).view(np.int64), "print": values.view(np.int64),
-    })
+ENTRY = "key bigint, start int, print bigint"
 
 
 def index_entries(distance: int):
@@ -120,23 +111,8 @@ def index_entries(distance: int):
         for batch in batches:
             values = batch["print"].to_numpy(np.int64).view(np.uint64)
             for tag, (start, held) in enumerate(masks):
-                yield _entries(values, mixed(mixed(values & np.uint64(held)) + np.uint64(tag)), start, held)
-
-    return entries
-
-
-def longer_keys(distance: int):
-    """For mapInPandas: replace each entry by entries whose keys hold more bits."""
-
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (start, held), rows in batch.groupby(["start", "held"], sort=False):
-                values = rows["print"].to_numpy(np.int64).view(np.uint64)
-                keys = rows["key"].to_numpy(np.int64).view(np.uint64)
-                held = int(held) % (1 << BITS)
-                for tag, part in enumerate(part_masks(~held % (1 << BITS), distance + 1)):
-                    longer = mixed(keys + mixed(values & np.uint64(part)) + np.uint64(tag))
-                    yield _entries(values, longer, start, held | part)
+                keys = mixed(mixed(values & np.uint64(held)) + np.uint64(tag))
+                yield pd.DataFrame({"key": keys.view(np.int64), "start": np.int32(start), "print": batch["print"]})
 
     return entries
 
@@ -186,22 +162,24 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     if not 0 <= distance <= MOST_BITS:
         raise ValueError(f"distance must be from 0 to {MOST_BITS} bits")
     entries = materialize(prints.mapInPandas(index_entries(distance), ENTRY), "simhash-keys")
-    runs = []
-    while True:
-        sizes = entries.groupBy("key", "start").count()
-        crowded = materialize(sizes.filter(F.col("count") > RUN).drop("count"), "simhash-crowded")
-        if crowded.isEmpty():
-            runs.append(entries)
-            break
-        runs.append(entries.join(crowded, ["key", "start"], "left_anti"))
-        split = entries.join(crowded, ["key", "start"], "left_semi").select(entries.columns)
-        entries = materialize(split.mapInPandas(longer_keys(distance), ENTRY), "simhash-keys")
-    links = [
-        r.groupBy("key", "start").agg(F.collect_list("print").alias("run")).filter(F.size("run") > 1)
-        .select("start", "run").mapInPandas(run_links(distance), "a bigint, b bigint")
-        for r in runs
-    ]
-    return reduce(DataFrame.union, links).distinct()
+    sizes = entries.groupBy("key", "start").count().filter(F.col("count") > RUN)
+    crowded = materialize(sizes.select("key", "start", F.ceil(F.col("count") / RUN).alias("blocks")), "simhash-crowded")
+    none = F.lit(0).cast("bigint")
+    if crowded.isEmpty():
+        blocks = entries.select("key", "start", none.alias("i"), none.alias("j"), "print")
+    else:
+        own = F.pmod(F.xxhash64("print"), "blocks")
+        blocks = (
+            entries.join(crowded, ["key", "start"], "left")
+            .withColumn("blocks", F.coalesce("blocks", none + 1)).withColumn("own", own)
+            .select("key", "start", "own", "print", F.explode(F.sequence(none, F.col("blocks") - 1)).alias("other"))
+            .select("key", "start", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print")
+        )
+    runs = blocks.groupBy("key", "start", "i", "j").agg(F.collect_list("print").alias("run"))
+    return (
+        runs.filter(F.size("run") > 1).select("start", "run")
+        .mapInPandas(run_links(distance), "a bigint, b bigint").distinct()
+    )
 
 
 def near_duplicates(
