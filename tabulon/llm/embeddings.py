@@ -96,17 +96,17 @@ def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataF
     ordered = materialize(
         cells.orderBy("length", "cell", F.xxhash64("node"), "node").drop("cell").withColumn("row", row), "grid-order"
     )
-    # Blocks are numbered in grid order, without gaps: the join walks over the numbers.
+    # Blocks run over the borders of range partitions, so their number follows from the rows alone.
     parts = ordered.groupBy(F.shiftright("row", 33).alias("part")).agg(F.count(F.lit(1)).alias("rows")).collect()
     first, offsets = 0, []
     for part in sorted(parts):
         offsets.append((part["part"], first))
-        first += math.ceil(part["rows"] / BLOCK)
+        first += part["rows"]
     starts = vectors.sparkSession.createDataFrame(offsets, "part bigint, first bigint")
-    inside = F.floor(F.col("row").bitwiseAND((1 << 33) - 1) / BLOCK)
+    place = F.col("first") + F.col("row").bitwiseAND((1 << 33) - 1)
     return (
         ordered.withColumn("part", F.shiftright("row", 33)).join(F.broadcast(starts), "part")
-        .withColumn("block", F.col("first") + inside).drop("part", "first", "row")
+        .withColumn("block", F.floor(place / BLOCK)).drop("part", "first", "row")
     )
 
 
