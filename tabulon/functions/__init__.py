@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tabulon.functions.parsing import (
     decimal_or_null,
     int_or_null,
-    json_object_or_null,
     long_or_null,
     trimmed_decimal_or_null,
     trimmed_int_or_null,
@@ -43,7 +42,6 @@ __all__ = [
     "iso_date",
     "join_values",
     "json_field",
-    "json_object_or_null",
     "long_or_null",
     "pair_key",
     "remove_text",

@@ -50,16 +50,3 @@ def trimmed_decimal_or_null(c: str | Column) -> Column:
 def trimmed_int_or_null(c: str | Column) -> Column:
     """Integer after trimming spaces."""
     return long_or_null(F.trim(_c(c)))
-
-
-def json_object_or_null(c: str | Column) -> Column:
-    """The text itself when it is one JSON object, else NULL.
-
-    ``json_object_keys`` is NULL for invalid JSON and for JSON that is not an
-    object; the closing-brace test rejects trailing text after the object,
-    which the JSON reader would otherwise ignore.
-    """
-    c = _c(c)
-    return F.when(
-        F.json_object_keys(c).isNotNull() & c.rlike(r"\}[ \t\r\n]*\z"), c
-    )

@@ -51,9 +51,10 @@ def casefold(c: str | Column) -> Column:
     """Caseless form for matching: upper then lower case.
 
     This follows Unicode full case folding for the cases that matter in
-    practice: the long s and sharp s fold to ``s`` and ``ss``.
+    practice: the long s and sharp s fold to ``s`` and ``ss``. The optimiser
+    would cut ``lower(upper(x))`` to ``lower(x)``, hence the step between them.
     """
-    return F.lower(F.upper(_c(c)))
+    return F.lower(F.concat(F.upper(_c(c)), F.lit("")))
 
 
 def code_points(c: str | Column) -> Column:

@@ -59,8 +59,8 @@ def numeric_features(
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """Numeric columns to one ML vector."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip").transform(df)
+    """Numeric columns to one ML vector; a NULL or NaN fails, so that no row is lost unseen."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
 
 def label_index(df: DataFrame, col: str) -> DataFrame:

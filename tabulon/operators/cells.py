@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.session import materialize
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 
@@ -54,16 +56,17 @@ def put_cells(
     )
 
 
-def store_cells(cells: DataFrame, path: str, files_per_family: int = 16, mode: str = "append") -> None:
+def store_cells(cells: DataFrame, path: str, mode: str = "append") -> None:
     """Write cells in the layout point reads want.
 
     Folders per family let a family filter skip the others entirely; within
     a family, cells are range-partitioned and sorted by row key, so each
     file and row group covers a narrow key range and Parquet statistics
-    skip the rest for a row-key filter.
+    skip the rest for a row-key filter. The number of files follows from the
+    amount of data; a row with very many cells is split by qualifier.
     """
     (
-        cells.repartitionByRange(files_per_family, "family", "row_key")
+        cells.repartitionByRange(*(F.col(c) for c in ("family", "row_key", "qualifier")))
         .sortWithinPartitions("family", "row_key", "qualifier")
         .write.mode(mode)
         .partitionBy("family")
@@ -143,8 +146,8 @@ def scan_where(cells: DataFrame, column: str, value: str, keep_missing: bool) ->
     """
     current = latest_cells(cells)
     fam, qual = split_column(column)
-    # Within one column a cell is identified by its row key alone; grouping
-    # by it leaves this side partitioned by row key, ready for the join.
+    # Within one column a cell is identified by its row key alone. The keys are
+    # stored before the join, so that a row with very many cells can be split.
     in_column = (
         cells.filter((F.col("family") == fam) & (F.col("qualifier") == qual))
         .groupBy("row_key")
@@ -152,10 +155,10 @@ def scan_where(cells: DataFrame, column: str, value: str, keep_missing: bool) ->
     )
     if keep_missing:
         mismatched = in_column.filter(F.col("value") != F.lit(value)).select("row_key")
-        chosen = current.join(mismatched, "row_key", "left_anti")
+        chosen = current.join(materialize(mismatched, "other-rows"), "row_key", "left_anti")
     else:
         matched = in_column.filter(F.col("value") == F.lit(value)).select("row_key")
-        chosen = current.join(matched, "row_key", "left_semi")
+        chosen = current.join(materialize(matched, "chosen-rows"), "row_key", "left_semi")
     return chosen.select("row_key", "family", "qualifier", "value")
 
 

@@ -31,7 +31,7 @@ def friend_links(adjacency: DataFrame) -> DataFrame:
 def mutual_friends(adjacency: DataFrame) -> DataFrame:
     """``user_a < user_b`` for every linked pair, with ``mutual`` sorted ascending.
 
-    ``adjacency`` has ``id bigint, friends array<bigint>``; several lines of
+    ``adjacency`` has ``id`` and ``friends``, an array of ids; several lines of
     one user are merged. ``mutual`` is empty when only one side lists the
     other.
     """
@@ -39,7 +39,8 @@ def mutual_friends(adjacency: DataFrame) -> DataFrame:
     # shared checkpoint folder, so the text is parsed once and a lost
     # executor re-reads the links instead of re-parsing every line.
     links = materialize(friend_links(adjacency), "friend-links")
-    degree = links.groupBy("user").agg(F.count(F.lit(1)).alias("deg"))
+    # Stored as well: rows of a user with very many links can then be split in the joins.
+    degree = materialize(links.groupBy("user").agg(F.count(F.lit(1)).alias("deg")), "friend-counts")
 
     # Links are distinct, so a pair listed from both sides appears twice.
     pairs = links.groupBy(
@@ -72,7 +73,7 @@ def mutual_friends(adjacency: DataFrame) -> DataFrame:
     return pairs.join(mutual, ["user_a", "user_b"], "left").select(
         "user_a",
         "user_b",
-        F.coalesce("mutual", F.array().cast("array<bigint>")).alias("mutual"),
+        F.coalesce("mutual", F.array().cast(mutual.schema["mutual"].dataType)).alias("mutual"),
     )
 
 
@@ -84,19 +85,14 @@ def mutual_friends_from_lines(lines: DataFrame, col: str = "line") -> DataFrame:
 def mutual_friends_compact(lines: DataFrame, col: str = "value") -> DataFrame:
     """The same over ``A BCD`` lines where every character is one user.
 
-    Characters are mapped to their code points so the integer plan applies,
-    then mapped back; keys are ``'AB'`` strings and results strings.
+    Lines are split at spaces; those without one user and at least one friend
+    are skipped. ``pair`` holds both users and ``mutual`` the common friends,
+    each as one text in code point order.
     """
-    parts = F.split(F.col(col), " ", 2)
+    parts = F.split(F.col(col), " ")
     chars = lines.select(
-        F.get(parts, 0).alias("u"), F.regexp_extract_all(F.get(parts, 1), F.lit(r"(?s)(.)"), 1).alias("fs")
-    ).filter(F.length("u") == 1)
-    adjacency = chars.select(
-        F.ascii("u").cast("bigint").alias("id"),
-        F.transform("fs", lambda c: F.ascii(c).cast("bigint")).alias("friends"),
-    )
-    res = mutual_friends(adjacency)
-    return res.select(
-        F.concat(F.char("user_a"), F.char("user_b")).alias("pair"),
-        F.array_join(F.transform("mutual", lambda x: F.char(x)), "").alias("mutual"),
+        F.get(parts, 0).alias("id"), F.regexp_extract_all(F.get(parts, 1), F.lit(r"(?s)(.)"), 1).alias("friends")
+    ).filter((F.length("id") == 1) & (F.size("friends") > 0))
+    return mutual_friends(chars).select(
+        F.concat("user_a", "user_b").alias("pair"), F.array_join("mutual", "").alias("mutual")
     )

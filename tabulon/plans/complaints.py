@@ -21,7 +21,7 @@ from tabulon.operators.relational import (
     union_all,
     with_position,
 )
-from tabulon.session import fresh_dir, fresh_name
+from tabulon.session import fresh_dir, fresh_name, materialize
 from tabulon.sources.catalog import create_database, create_table_as, describe_schema, list_tables
 from tabulon.sources.files import read_table
 
@@ -182,3 +182,49 @@ COMPLAINT_TABLE_SAVE_SQL = f"SELECT {', '.join(COMPLAINT_COLUMNS)} FROM complain
 COMPLAINT_COUNTS_BY_COMPANY_SQL = """
 SELECT company, COUNT(DISTINCT complaint_id) AS complaints, COUNT(*) AS records FROM complaint_rows GROUP BY company
 """
+
+
+def complaint_monthly_trend(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Complaints per product and month, without gaps, with the change from the month before.
+
+    Repeated records count once. Records whose date is no valid MM/DD/YYYY are
+    written to ``quarantine``, a new folder beside the job's other data by default.
+    """
+    received = F.when(
+        F.col("date_received").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+        F.try_to_timestamp("date_received", F.lit("MM/dd/yyyy")),
+    )
+    records = complaints(spark, folder).dropDuplicates(["complaint_id"]).withColumn("month", F.trunc(received, "month"))
+    records.filter("month IS NULL").drop("month").write.parquet(quarantine or fresh_dir(spark, "undated-complaints"))
+    counts = materialize(
+        records.filter("month IS NOT NULL").groupBy("product", "month").agg(
+            F.count(F.lit(1)).alias("complaints"), F.count_if(F.col("consumer_disputed") == "Yes").alias("disputed")
+        ),
+        "monthly-complaints",
+    )
+    first, last = counts.agg(F.min("month"), F.max("month")).first()
+    months = F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")
+    grid = counts.select("product", F.lit(first).alias("first"), F.lit(last).alias("last")).distinct()
+    filled = grid.select("product", months).join(counts, ["product", "month"], "left").fillna(0)
+    before = F.lag("complaints").over(Window.partitionBy("product").orderBy("month"))
+    return filled.withColumn("change", F.col("complaints") - before)
+
+
+COMPLAINT_MONTHLY_TREND_SQL = """
+WITH dated AS (
+    SELECT product, consumer_disputed, date_trunc('month', try_strptime(date_received, '%m/%d/%Y'))::DATE AS month
+    FROM (SELECT DISTINCT ON (complaint_id) * FROM complaint_rows)
+    WHERE regexp_full_match(date_received, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+),
+months AS (
+    SELECT unnest(range(min(month), max(month) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS month FROM dated
+),
+filled AS (
+    SELECT p.product, m.month, count(d.month) AS complaints,
+           count(*) FILTER (d.consumer_disputed = 'Yes') AS disputed
+    FROM (SELECT DISTINCT product FROM dated WHERE month IS NOT NULL) AS p CROSS JOIN months AS m
+    LEFT JOIN dated AS d ON d.product = p.product AND d.month = m.month
+    GROUP BY ALL
+)
+SELECT *, complaints - lag(complaints) OVER (PARTITION BY product ORDER BY month) AS change FROM filled
+"""

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.operators.graph import mutual_friends_compact as mutual_friends_of_characters
 from tabulon.operators.graph import mutual_friends_from_lines
 from tabulon.operators.matrix import dimensioned_matmul as dim_product
 from tabulon.operators.matrix import sparse_matmul as sparse_product
 from tabulon.operators.matrix import split_sides
-from tabulon.session import materialize
-from tabulon.sources.files import parse_matrix_entries, read_table
+from tabulon.session import fresh_dir, materialize
+from tabulon.sources.files import parse_matrix_entries, read_table, write_single_file
 
 
 def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +105,33 @@ def product_lines(result: DataFrame) -> DataFrame:
             F.lit("\t"), F.col("val").cast("string"),
         ).alias("value")
     )
+
+
+def compact_mutual_friends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Mutual friends from lines in which every character is one user, also written as one text file.
+
+    ``output`` is the folder for the file, a new one beside the job's other data by default.
+    """
+    found = materialize(mutual_friends_of_characters(read_table(spark, folder, "compact_friend_lines"), "line"), "pairs")
+    lines = found.select(F.concat_ws("\t", "pair", "mutual").alias("value"))
+    write_single_file(lines, output or fresh_dir(spark, "mutual-friends"), "text")
+    return found
+
+
+COMPACT_MUTUAL_FRIENDS_SQL = """
+WITH fields AS (SELECT string_split(line, ' ') AS f FROM compact_friend_lines),
+links AS (
+    SELECT DISTINCT a, b FROM (
+        SELECT f[1] AS a, unnest(regexp_extract_all(f[2], '(?s).')) AS b
+        FROM fields WHERE length(f[1]) = 1 AND len(f) > 1 AND f[2] <> ''
+    ) WHERE a <> b
+),
+pairs AS (SELECT DISTINCT least(a, b) AS a, greatest(a, b) AS b FROM links),
+common AS (
+    SELECT p.a, p.b, string_agg(x.b, '' ORDER BY x.b) AS mutual
+    FROM pairs AS p JOIN links AS x ON x.a = p.a JOIN links AS y ON y.a = p.b AND y.b = x.b
+    WHERE (p.a, p.b) IN (SELECT (a, b) FROM links) AND (p.b, p.a) IN (SELECT (a, b) FROM links)
+    GROUP BY ALL
+)
+SELECT p.a || p.b AS pair, coalesce(mutual, '') AS mutual FROM pairs AS p LEFT JOIN common USING (a, b)
+"""

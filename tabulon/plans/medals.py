@@ -79,6 +79,12 @@ def medal_athletes_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return collect_by(rows, ["country"], "athlete", "athletes")
 
 
+def medal_athletes_by_country_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Athletes of each country with the number of their medal records, one row per country and athlete."""
+    rows = medal_rows(medal_lines(spark, folder)).filter("athlete IS NOT NULL")
+    return rows.groupBy("country", "athlete").count()
+
+
 def medal_facets(spark: SparkSession, folder: str, fields: tuple[str, ...] = ("sport", "country", "year"),
                  min_gold: int = 1) -> DataFrame:
     """Value counts of several fields over records with at least one gold."""
@@ -175,3 +181,9 @@ FROM n WHERE value IS NOT NULL GROUP BY 1
 SORT_INTEGER_TOKENS_SQL = _INT_TOKENS_SQL + """
 SELECT row_number() OVER (ORDER BY value) AS position, value FROM n WHERE value IS NOT NULL
 """
+
+MEDAL_ATHLETES_BY_COUNTRY_LONG_SQL = f"""
+WITH lists AS ({MEDAL_ATHLETES_BY_COUNTRY_SQL}),
+long AS (SELECT country, unnest(athletes) AS athlete FROM lists)
+SELECT country, athlete, count(*) AS count FROM long GROUP BY ALL
+"""

@@ -7,12 +7,13 @@ qualifier per linked member) and ``course`` (a qualifier per course).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.cells import (
     CELL_KEY,
-    append_cells,
     family_edges,
     get_cell,
     get_family,
@@ -40,36 +41,47 @@ def cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "member_cells")
 
 
-def member_cells_put(spark: SparkSession, folder: str, cell_table: str | None = None) -> DataFrame:
-    """Write subscriber rows as cells and append them to a cell table.
+def put_subscribers(spark: SparkSession, folder: str, cell_table: str | None = None) -> tuple[str, int]:
+    """Append the subscriber rows to a stored cell table; returns its folder and the first new ``seq``.
 
-    New cells take sequence numbers above every existing one, so they win
-    over older puts with the same timestamp. The puts are appended as new
-    Parquet files to ``cell_table`` (a folder; a fresh one under the shared
-    checkpoint folder by default), and the appended cells are returned.
+    ``cell_table`` is a folder written by ``store_cells``. By default a new one
+    is filled with the existing cells first. The new cells take the current
+    time, or the largest stored one if that is later, and sequence numbers
+    above all existing ones, so they hide older versions.
     """
-    existing = cells(spark, folder)
-    start = existing.select(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
-    subs = read_table(spark, folder, "subscribers")
-    new = put_cells(subs, "user_id", SUBSCRIBER_FAMILIES, seq_start=start)
-    target = cell_table or fresh_dir(spark, "member-cells")
-    store_cells(new, target)
-    written = spark.read.parquet(target).filter(F.col("seq") >= start)
-    return written.select("row_key", "family", "qualifier", "value")
-
-
-def member_cells_after_put(spark: SparkSession, folder: str) -> DataFrame:
-    """Current cells once the subscriber rows are put on top of the cell table.
-
-    A put followed by a full read: the new cells carry the current time and
-    sequence numbers above every existing put, so they hide older versions of
-    the same cells, while cells the subscribers do not touch keep their value.
-    """
-    existing = cells(spark, folder)
-    start = existing.select(F.coalesce(F.max("seq") + 1, F.lit(0))).scalar()
-    subs = read_table(spark, folder, "subscribers")
-    new = put_cells(subs, "user_id", SUBSCRIBER_FAMILIES, seq_start=start)
-    return latest_cells(append_cells(existing, new)).select(*CELL_KEY, "value")
+    if cell_table is None:
+        cell_table = fresh_dir(spark, "member-cells")
+        store_cells(cells(spark, folder), cell_table)
+    last = spark.read.parquet(cell_table).agg(F.max("seq").alias("seq"), F.max("ts").alias("ts")).first()
+    start = (last["seq"] if last["seq"] is not None else -1) + 1
+    put_time = max(int(time.time() * 1000), last["ts"] or 0)
+    rows = read_table(spark, folder, "subscribers")
+    store_cells(put_cells(rows, "user_id", SUBSCRIBER_FAMILIES, ts=put_time, seq_start=start), cell_table)
+    return cell_table, start
+
+
+def member_cells_put(spark: SparkSession, folder: str, cell_table: str | None = None) -> DataFrame:
+    """Write subscriber rows as cells, append them to the cell table and return them."""
+    table, start = put_subscribers(spark, folder, cell_table)
+    return spark.read.parquet(table).filter(F.col("seq") >= start).select(*CELL_KEY, "value")
+
+
+def member_cells_after_put(spark: SparkSession, folder: str, cell_table: str | None = None) -> DataFrame:
+    """Current cells, read back from the stored table after the subscriber rows were put on top."""
+    table, _ = put_subscribers(spark, folder, cell_table)
+    return latest_cells(spark.read.parquet(table)).select(*CELL_KEY, "value")
+
+
+def member_row_cells_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current cell with its row key, family, qualifier and value: the row view in long form."""
+    return latest_cells(cells(spark, folder)).select(*CELL_KEY, "value")
+
+
+MEMBER_ROW_CELLS_LONG_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, (ts, seq)) AS value
+FROM member_cells
+GROUP BY ALL
+"""
 
 
 def member_cells_current(spark: SparkSession, folder: str) -> DataFrame:

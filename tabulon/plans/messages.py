@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions import json_object_or_null, long_or_null
+from tabulon.functions import long_or_null
 from tabulon.operators.text import char_count, token_stats, word_count, word_lengths
 from tabulon.session import fresh_dir, fresh_name
 from tabulon.sources.catalog import create_database, create_external_table
@@ -34,11 +34,27 @@ def msg_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "msg_lines")
 
 
+def message_or_null(line: Column) -> Column:
+    """The message of a line that is exactly one JSON object, else NULL.
+
+    The line is read as the first of two elements of an array. Text after the
+    object, a second object or a bracket that closes the array too early all
+    leave something else than one object followed by the marker.
+    """
+    marker = "end of line"
+    array = F.from_json(
+        F.concat(F.lit("["), line, F.lit(f',{{"id":"{marker}"}}]')),
+        f"array<struct<{MESSAGE_JSON_SCHEMA}>>",
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
+    )
+    whole = (F.size(array) == 2) & (F.get(array, F.lit(1))["id"] == marker)
+    return F.when(whole, F.get(array, F.lit(0)))
+
+
 def parse_messages(lines: DataFrame, col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid JSON-object lines to message columns; other lines are dropped."""
-    valid = lines.filter(json_object_or_null(F.col(col)).isNotNull())
-    m = F.from_json(F.col(col), MESSAGE_JSON_SCHEMA, {"mode": "PERMISSIVE"})
-    return valid.select(*keep, m.alias("_m")).select(
+    parsed = lines.select(*keep, message_or_null(F.col(col)).alias("_m"))
+    return parsed.filter("_m IS NOT NULL").select(
         *keep,
         long_or_null("_m.id").alias("tweet_id"),
         F.col("_m.created_at").alias("created_at"),
@@ -51,7 +67,7 @@ def parse_messages(lines: DataFrame, col: str = "line", keep: tuple[str, ...] =
 
 def malformed_lines(lines: DataFrame, col: str = "line", time_col: str = "received_at") -> DataFrame:
     """Lines that are not one JSON object, with their arrival time."""
-    return lines.filter(json_object_or_null(F.col(col)).isNull()).select(time_col, col)
+    return lines.filter(message_or_null(F.col(col)).isNull()).select(time_col, col)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,3 +199,44 @@ SELECT tweet_id,
   CAST(length(text) AS INTEGER) AS chars
 FROM ({MESSAGES_SQL})
 """
+
+
+def message_author_sessions(spark: SparkSession, folder: str, pause_minutes: int = 30) -> DataFrame:
+    """Each author's sessions: runs of messages without a pause of more than thirty minutes.
+
+    Redelivered messages count once; messages without an author or a readable
+    time are left out. Times are in UTC.
+    """
+    sent = F.try_to_timestamp(F.substring("created_at", 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    timed = messages(spark, folder).distinct().withColumn("sent", sent).filter("user_id IS NOT NULL AND sent IS NOT NULL")
+    # Times have whole seconds, so a millisecond more includes a pause of exactly that length.
+    session = F.session_window("sent", f"{pause_minutes} minutes 1 millisecond")
+    found = timed.groupBy("user_id", session).agg(
+        F.min("sent").alias("first"), F.max("sent").alias("last"), F.count(F.lit(1)).alias("messages")
+    )
+
+    def utc(c: str) -> Column:
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(c).cast("timestamp_ntz"))
+
+    return found.select("user_id", utc("first").alias("session_start"), utc("last").alias("session_end"), "messages")
+
+
+MESSAGE_AUTHOR_SESSIONS_SQL = f"""
+WITH loaded AS (SELECT DISTINCT * FROM ({MESSAGE_TABLE_LOAD_SQL})),
+timed AS (
+    SELECT user_id, try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS sent
+    FROM loaded
+),
+marked AS (
+    SELECT user_id, sent,
+           coalesce(sent > lag(sent) OVER (PARTITION BY user_id ORDER BY sent) + INTERVAL 30 MINUTE, true) AS starts
+    FROM timed WHERE user_id IS NOT NULL AND sent IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY sent, starts DESC
+                                     ROWS UNBOUNDED PRECEDING) AS session
+    FROM marked
+)
+SELECT user_id, min(sent) AS session_start, max(sent) AS session_end, count(*) AS messages
+FROM numbered GROUP BY user_id, session
+"""

@@ -16,7 +16,6 @@ sliding windows are assembled from the five-second panes they cover.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,27 +122,15 @@ def batch_word_lengths(parsed: DataFrame, seconds: int = 10) -> DataFrame:
     return counted.select("batch_start", F.length("word").cast("int").alias("length"), "word", "count")
 
 
-def _simple_fold(word: str) -> bool:
-    """True when every character of the word changes case to exactly one character."""
-    return all(len(ch.upper()) == 1 and len(ch.lower()) == 1 for ch in word)
-
-
 def tracked(parsed: DataFrame, keywords: list[str]) -> DataFrame:
     """Messages with text having a word equal to a keyword, ignoring case.
 
-    The exact test folds the case of every word of the text. Before it, a
-    case-insensitive whole-word regular expression discards most messages in
-    one pass; it can only keep too many, never too few, for keywords whose
-    characters each fold to a single character, so it is used only then.
+    Case is folded in full, so "Straße" has the word "STRASSE".
     """
     wanted = F.array(*[F.lit(k) for k in keywords])
     folded = F.transform(unicode_words(F.col("text")), lambda w: casefold(w))
     exact = F.arrays_overlap(folded, F.transform(wanted, lambda w: casefold(w)))
-    src = parsed.filter(F.col("text").isNotNull())
-    if keywords and all(_simple_fold(k) for k in keywords):
-        alternatives = "|".join(re.escape(k) for k in keywords)
-        src = src.filter(F.col("text").rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{alternatives})(?![\p{{L}}\p{{N}}])"))
-    return src.filter(exact)
+    return parsed.filter(F.col("text").isNotNull()).filter(exact)
 
 
 # --- readers of committed outputs --------------------------------------------

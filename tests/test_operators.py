@@ -86,6 +86,11 @@ def test_compact_mutual_friends(spark):
     lines = spark.createDataFrame([("P QR",), ("Q PR",), ("R PQS",), ("S R",)], "value string")
     got = {r.pair: r.mutual for r in graph.mutual_friends_compact(lines).collect()}
     assert got == {"PQ": "R", "PR": "Q", "QR": "P", "RS": ""}
+    # Characters beyond one byte, one of them beyond the basic plane.
+    lines = spark.createDataFrame(
+        [("Ω ΨΣ😀",), ("Ψ ΩΣ ignored",), ("Σ ΩΨ",), ("Σ 😀",), ("😀 ΣΩ",), ("A ",), ("AB C",)], "value string")
+    got = {r.pair: r.mutual for r in graph.mutual_friends_compact(lines).collect()}
+    assert got == {"ΣΨ": "Ω", "ΣΩ": "Ψ😀", "ΨΩ": "Σ", "Σ😀": "Ω", "Ω😀": "Σ"}
 
 
 def test_parity_count(spark):
@@ -259,7 +264,7 @@ def test_stored_cells_prune_by_family_and_row_key(spark, sf_dir, tmp_path):
 
     src = spark.read.parquet(f"{sf_dir}/member_cells.parquet")
     path = str(tmp_path / "cells")
-    cells.store_cells(src, path, files_per_family=4)
+    cells.store_cells(src, path)
     stored = spark.read.parquet(path)
     assert_same_bag(spark_rows(stored.select(*src.columns)), spark_rows(src))
     got = cells.get_family(stored, "5000000000000000001", "friend")

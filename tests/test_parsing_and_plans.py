@@ -7,8 +7,9 @@ import io
 
 import pytest
 
-from tabulon.functions import decimal_or_null, int_or_null, json_object_or_null, long_or_null, trimmed_decimal_or_null
+from tabulon.functions import decimal_or_null, int_or_null, long_or_null, trimmed_decimal_or_null
 from tabulon.plans import complaints, cup, fuel, graphs, medals, members, messages, subscribers
+from tabulon.streaming import tracked
 
 
 @pytest.mark.parametrize(
@@ -36,12 +37,35 @@ def test_long_and_decimal_conversions(spark):
     ]
 
 
-def test_json_object_check(spark):
+def test_only_lines_with_one_json_object_are_messages(spark):
     # Made-up message lines for the test.
-    lines = ['{"a": 1}', '{"a": 1', "", "[1]", '"x"', '{"a": 1} junk', "{} ", "null"]
-    df = spark.createDataFrame([(x,) for x in lines], "l string")
-    got = [r[0] is not None for r in df.select(json_object_or_null("l")).collect()]
-    assert got == [True, False, False, False, False, False, True, False]
+    good = ['{"id": 1}', "{} ", ' {"id": "2", "user": 5, "other": [1]}', '{"text": "a } ] {"}', '{"user": {"id": 3}}']
+    bad = ['{"id": 1', "", " ", "[1]", '"x"', "null", "5", '{"id": 1} junk', '{"id": 1} junk}', '{"id": 1}{"id": 2}',
+           "{'id': 3}", '{"id": 1}, {"id": 2}', '{"id": 1}]', '{"id": 1}],[{"id": 2}', '[{"id": 1}]']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(good + bad)], "received_at long, line string")
+    loaded = {r[0] for r in messages.parse_messages(df, keep=("received_at",)).select("received_at").collect()}
+    assert {(good + bad)[i] for i in loaded} == set(good)
+    assert sorted(r["line"] for r in messages.malformed_lines(df).collect()) == sorted(bad)
+
+
+def test_tracked_words_fold_case_in_full(spark):
+    texts = ["Straße zu", "the \ufb01nal", "finals", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"] for r in tracked(df, ["strasse", "final"]).collect()} == set(texts[:2])
+
+
+def test_a_put_hides_values_with_a_later_time(spark, tmp_path):
+    subs = spark.createDataFrame(
+        [(7, "paid", "Ann", None, None, None, "fr", None)],
+        "user_id long, user_type string, user_name string, joined_date date, last_activity date, last_watched string,"
+        "country string, genre string")
+    subs.write.parquet(str(tmp_path / "subscribers.parquet"))
+    future = 9_000_000_000_000
+    old = [("7", "user_details", "user_name", future, 5, "Old"), ("7", "friend", "8", future, 6, "1")]
+    spark.createDataFrame(old, "row_key string, family string, qualifier string, ts long, seq long, value string"
+                          ).write.parquet(str(tmp_path / "member_cells.parquet"))
+    found = {(r["qualifier"], r["value"]) for r in members.member_cells_after_put(spark, str(tmp_path)).collect()}
+    assert found == {("user_name", "Ann"), ("user_type", "paid"), ("country", "fr"), ("8", "1")}
 
 
 def _plan(df) -> str:

@@ -27,6 +27,11 @@ CASES = [
     (medals.medal_totals_by_country, medals.MEDAL_TOTALS_BY_COUNTRY_SQL),
     (medals.medal_sport_years, medals.MEDAL_SPORT_YEARS_SQL),
     (medals.medal_athletes_by_country, medals.MEDAL_ATHLETES_BY_COUNTRY_SQL),
+    (medals.medal_athletes_by_country_long, medals.MEDAL_ATHLETES_BY_COUNTRY_LONG_SQL),
+    (members.member_row_cells_long, members.MEMBER_ROW_CELLS_LONG_SQL),
+    (messages.message_author_sessions, messages.MESSAGE_AUTHOR_SESSIONS_SQL),
+    (complaints.complaint_monthly_trend, complaints.COMPLAINT_MONTHLY_TREND_SQL),
+    (graphs.compact_mutual_friends, graphs.COMPACT_MUTUAL_FRIENDS_SQL),
     (medals.medal_facets, medals.MEDAL_FACETS_SQL),
     (medals.medal_total_squares, medals.MEDAL_TOTAL_SQUARES_SQL),
     (medals.parity_count, medals.PARITY_COUNT_SQL),
