@@ -12,9 +12,10 @@ Pairs that share nobody come back through a left join with an empty list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.operators.relational import salted_join
 from tabulon.session import materialize
 from tabulon.sources.files import parse_adjacency
 
@@ -96,3 +97,19 @@ def mutual_friends_compact(lines: DataFrame, col: str = "value") -> DataFrame:
     return mutual_friends(chars).select(
         F.concat("user_a", "user_b").alias("pair"), F.array_join("mutual", "").alias("mutual")
     )
+
+
+def friend_suggestions(adjacency: DataFrame, most: int = 10) -> DataFrame:
+    """For each user, the users not yet listed who are friends of the most friends.
+
+    Returns user, position (from 1), suggested and shared_friends; ties go to
+    the smaller id. A friend whom very many users list is a hot key of the join
+    and is split over tasks; paths are counted inside each task first.
+    """
+    links = materialize(friend_links(adjacency), "friend-links")
+    listed = links.select("user", F.col("friend").alias("via"))
+    paths = salted_join(listed, links.select(F.col("user").alias("via"), F.col("friend").alias("suggested")), "via")
+    shared = paths.filter("suggested <> user").groupBy("user", "suggested").agg(F.count(F.lit(1)).alias("shared_friends"))
+    new = shared.join(links.withColumnRenamed("friend", "suggested"), ["user", "suggested"], "left_anti")
+    order = Window.partitionBy("user").orderBy(F.desc("shared_friends"), "suggested")
+    return new.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= most)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -73,18 +73,53 @@ def update_by_key(base: DataFrame, changes: DataFrame, key: str, columns: Sequen
     return joined.select(*out)
 
 
-def write_version(snapshot: DataFrame, table: str, key: str, buckets: int = 64) -> DataFrame:
+def write_version(snapshot: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
     """Store a snapshot as a new table, bucketed and sorted by its key; return it.
 
     The next change feed joins this table by key: Spark then shuffles only
     the (small, aggregated) feed into the table's buckets, never the base.
-    Choose ``buckets`` at least as large as ``spark.sql.shuffle.partitions``
-    for the size of the table.
+    Rows go to their bucket's task first, so every bucket is one file.
     """
-    snapshot.write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
+    placed = snapshot.repartition(buckets, key)
+    placed.write.bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
     return snapshot.sparkSession.table(table)
 
 
+def touches(column: str, by_insert: bool = True) -> Column:
+    """Whether a change sets a column: an update sets those that it lists, an insert all."""
+    listed = F.coalesce(F.array_contains("set_columns", F.lit(column)), F.lit(False))
+    updated = (F.col("op") == "update") & listed
+    return updated | (F.col("op") == "insert") if by_insert else updated
+
+
+def change_history(
+    base: DataFrame, feed: DataFrame, key: str, columns: Sequence[str], time: str, change_id: str
+) -> DataFrame:
+    """Every version of every row, with ``valid_from`` and ``valid_to``.
+
+    A base row is its key's first version (``valid_from`` NULL). Every distinct
+    time among a key's changes starts another one: the row after all changes up
+    to then, by the rules of ``apply_change_feed``. Changes of one time are
+    merged before the versions of a key are put in order. Repeated deliveries
+    change nothing, as the last change that touches a column decides.
+    """
+    def last_set(c: str) -> Column:
+        return F.max_by(F.struct(F.col(c).alias("v")), F.when(touches(c), F.col(change_id))).alias(c)
+
+    changed = reject_null_keys(feed, key).groupBy(key, F.col(time).alias("valid_from")).agg(*[last_set(c) for c in columns])
+    first = base.select(
+        key, F.lit(None).cast(feed.schema[time].dataType).alias("valid_from"),
+        *[F.struct(F.col(c).alias("v")).alias(c) for c in base.columns if c != key],
+    )
+    versions = first.unionByName(changed, allowMissingColumns=True)
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return versions.select(
+        key, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"),
+        *[F.last(c, ignorenulls=True).over(so_far)["v"].alias(c) for c in base.columns if c != key],
+    )
+
+
 def lookup(df: DataFrame, key: str, keys: DataFrame | Sequence[object], cols: Sequence[str]) -> DataFrame:
     """Chosen columns by primary key.
 
@@ -102,39 +137,35 @@ def apply_change_feed(
     key: str,
     columns: Sequence[str],
     order: Sequence[str],
-    change_id: str,
     keep_on_insert: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a feed of inserts and partial updates; return the new snapshot.
 
     The feed has ``op`` (``'insert'`` or ``'update'``), ``set_columns`` (for
-    updates) and one column per settable column. Repeated deliveries of a
-    change (same ``change_id``) count once; NULL keys are rejected. Changes
-    apply in ``order``.
+    updates) and one column per settable column. NULL keys are rejected.
+    Changes apply in ``order``; a change delivered again, with the same values
+    and place in the order, makes no difference.
 
     Each column's final value comes from the last change that touches it: an
     insert touches every settable column, an update only those it lists. So
     the whole feed reduces in one grouped pass with ``max_by`` per column,
     which Spark runs partially before the shuffle. Columns in
-    ``keep_on_insert`` are never set by the feed. Replaying the feed yields
-    the same snapshot.
+    ``keep_on_insert`` are set by updates only. Replaying the feed yields the
+    same snapshot.
     """
-    feed = reject_null_keys(feed, key).dropDuplicates([change_id])
+    feed = reject_null_keys(feed, key)
     ordering = F.struct(*[F.col(o) for o in order])
-    is_insert = F.col("op") == F.lit("insert")
-    aggs = []
-    for c in columns:
-        touches = is_insert | (
-            (F.col("op") == F.lit("update")) & F.coalesce(F.array_contains("set_columns", F.lit(c)), F.lit(False))
-        )
-        aggs.append(F.max_by(F.struct(F.col(c).alias("v")), F.when(touches, ordering)).alias(f"_set_{c}"))
+    aggs = [
+        F.max_by(F.struct(F.col(c).alias("v")), F.when(touches(c, c not in keep_on_insert), ordering)).alias(f"_set_{c}")
+        for c in columns
+    ]
     changed = feed.groupBy(key).agg(*aggs)
     joined = base.join(changed, key, "full_outer")
     out = []
     for c in base.columns:
         if c == key:
             out.append(F.col(key))
-        elif c in columns and c not in keep_on_insert:
+        elif c in columns:
             out.append(
                 F.when(F.col(f"_set_{c}").isNotNull(), F.col(f"_set_{c}.v")).otherwise(F.col(c)).alias(c)
             )

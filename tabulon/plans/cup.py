@@ -20,11 +20,13 @@ from tabulon.operators.relational import (
     filter_equals,
     filter_in,
     max_by_group,
+    rename,
     rows_at_max,
     sum_by,
     top_k,
 )
-from tabulon.sources.files import field_counts, read_table
+from tabulon.sources.catalog import run_sql
+from tabulon.sources.files import field_counts, read_csv, read_table
 
 MATCH_COLUMNS = [
     "match_id", "year", "datetime", "stage", "stadium", "city",
@@ -247,3 +249,87 @@ WITH lines AS (
 SELECT CAST(len(string_split(v, ',')) AS INTEGER) AS fields, COUNT(*) AS lines
 FROM lines WHERE v <> '{TOURNAMENT_HEADER}' GROUP BY 1
 """
+
+
+# Names of a match file's header, in file order, and the columns they hold.
+MATCH_HEADER = {
+    "Year": "year", "Datetime": "datetime", "Stage": "stage", "Stadium": "stadium", "City": "city",
+    "Home Team Name": "home_team", "Home Team Goals": "home_goals", "Away Team Goals": "away_goals",
+    "Away Team Name": "away_team", "Attendance": "attendance", "MatchID": "match_id",
+}
+
+
+def import_match_files(spark: SparkSession, path: str) -> DataFrame:
+    """Match records of comma-delimited files with a header whose names hold spaces.
+
+    Fields are text, empty ones NULL; the four team columns are renamed and goals become numbers.
+    """
+    loaded = read_csv(spark, path, line_breaks=True)
+    loaded = loaded.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in loaded.columns])
+    named = rename(loaded, {
+        "Home Team Name": "Home_Team", "Home Team Goals": "Home_Team_Goals",
+        "Away Team Goals": "Away_Team_Goals", "Away Team Name": "Away_Team",
+    })
+    return named.withColumns({c: goals(c) for c in ("Home_Team_Goals", "Away_Team_Goals")})
+
+
+TEAM_RECORDS_REPORT = """
+WITH cleaned AS (
+    SELECT match_id, year, stage, home_goals, away_goals,
+           replace(home_team, 'rn">', '') AS home_team, replace(away_team, 'rn">', '') AS away_team
+    FROM typed_match_records
+    WHERE year IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL
+      AND home_team IS NOT NULL AND away_team IS NOT NULL
+),
+games AS (
+    SELECT DISTINCT * FROM cleaned WHERE match_id IS NOT NULL
+    UNION ALL
+    SELECT * FROM cleaned WHERE match_id IS NULL
+),
+sides AS (
+    SELECT year, stage, inline(array(
+        struct(home_team AS team, home_goals AS scored, away_goals AS conceded),
+        struct(away_team AS team, away_goals AS scored, home_goals AS conceded)
+    ))
+    FROM games
+)
+SELECT year, team, count(*) AS played,
+       count_if(scored > conceded) AS won, count_if(scored = conceded) AS drawn, count_if(scored < conceded) AS lost,
+       sum(scored) AS goals_for, sum(conceded) AS goals_against,
+       get(array('Round of 16', 'Quarter-finals', 'Semi-finals', 'Match for third place', 'Final'),
+           CAST(max(array_position(
+               array('Round of 16', 'Quarter-finals', 'Semi-finals', 'Match for third place', 'Final'), stage
+           )) AS INT) - 1) AS furthest_stage
+FROM sides GROUP BY year, team
+"""
+
+
+def cup_team_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Record of every team in every tournament: wins, draws, losses, goals and furthest stage."""
+    return run_sql(spark, TEAM_RECORDS_REPORT, typed_match_records=typed_matches(matches(spark, folder)))
+
+
+CUP_TEAM_RECORDS_SQL = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY match_id) AS copy,
+           CASE WHEN regexp_full_match(home_goals, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN home_goals::DOUBLE END AS h,
+           CASE WHEN regexp_full_match(away_goals, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN away_goals::DOUBLE END AS a
+    FROM cup_matches
+),
+games AS (
+    SELECT * FROM numbered WHERE (match_id IS NULL OR copy = 1) AND year IS NOT NULL
+      AND home_team IS NOT NULL AND away_team IS NOT NULL AND h IS NOT NULL AND a IS NOT NULL
+),
+sides AS (
+    SELECT year, replace(home_team, 'rn">', '') AS team, h AS f, a AS c, stage FROM games
+    UNION ALL SELECT year, replace(away_team, 'rn">', ''), a, h, stage FROM games
+),
+stages AS (
+    SELECT * FROM (VALUES ('Round of 16', 1), ('Quarter-finals', 2), ('Semi-finals', 3),
+                          ('Match for third place', 4), ('Final', 5)) AS s(stage, place)
+)
+SELECT year, team, COUNT(*) AS played, COUNT(*) FILTER (f > c) AS won, COUNT(*) FILTER (f = c) AS drawn,
+       COUNT(*) FILTER (f < c) AS lost, SUM(f) AS goals_for, SUM(c) AS goals_against,
+       arg_max(stages.stage, place) AS furthest_stage
+FROM sides LEFT JOIN stages USING (stage) GROUP BY year, team
+"""

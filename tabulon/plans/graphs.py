@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.operators.graph import friend_suggestions as suggestions
 from tabulon.operators.graph import mutual_friends_compact as mutual_friends_of_characters
 from tabulon.operators.graph import mutual_friends_from_lines
 from tabulon.operators.matrix import dimensioned_matmul as dim_product
 from tabulon.operators.matrix import sparse_matmul as sparse_product
 from tabulon.operators.matrix import split_sides
 from tabulon.session import fresh_dir, materialize
-from tabulon.sources.files import parse_matrix_entries, read_table, write_single_file
+from tabulon.sources.files import parse_adjacency, parse_matrix_entries, read_table, write_single_file
 
 
 def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +136,21 @@ common AS (
 )
 SELECT p.a || p.b AS pair, coalesce(mutual, '') AS mutual FROM pairs AS p LEFT JOIN common USING (a, b)
 """
+
+
+def friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """People you may know: the ten users not yet listed who are friends of the most friends."""
+    return suggestions(parse_adjacency(read_table(spark, folder, "adjacency_lines"))).select(
+        F.col("user").alias("user_id"), "position", F.col("suggested").alias("suggested_id"), "shared_friends"
+    )
+
+
+FRIEND_SUGGESTIONS_SQL = _ADJ + """,
+shared AS (
+    SELECT x.u, y.v AS w, COUNT(*) AS n FROM links x JOIN links y ON y.u = x.v
+    WHERE y.v <> x.u AND (x.u, y.v) NOT IN (SELECT (u, v) FROM links) GROUP BY ALL
+)
+SELECT u AS user_id, CAST(row_number() OVER (PARTITION BY u ORDER BY n DESC, w) AS INTEGER) AS position,
+       w AS suggested_id, n AS shared_friends
+FROM shared QUALIFY position <= 10
+"""

@@ -26,7 +26,8 @@ from tabulon.operators.cells import (
     store_cells,
 )
 from tabulon.operators.relational import with_position
-from tabulon.session import fresh_dir
+from tabulon.session import fresh_dir, fresh_name
+from tabulon.sources.catalog import create_database, create_keyed_table, create_table_as, drop_table, load_into
 from tabulon.sources.files import read_table
 
 MEMBER_FAMILIES = ["user_details", "user_activity", "friend", "course"]
@@ -207,3 +208,70 @@ SELECT row_key, family, qualifier, value FROM ({MEMBER_CELLS_CURRENT_SQL}) c
 WHERE NOT EXISTS (SELECT 1 FROM put p WHERE p.row_key = c.row_key AND p.family = c.family
                   AND p.qualifier = c.qualifier)
 """
+
+
+MIGRATED = {
+    "user_type": "user_details", "user_name": "user_details", "joined_date": "user_activity",
+    "last_activity": "user_activity", "last_watched": "user_activity", "country": "user_details",
+    "genre": "user_details", "trial_end_date": "user_activity",
+}
+MIGRATED_DATES = ("joined_date", "last_activity", "trial_end_date")
+
+
+def typed_members(stored: DataFrame) -> DataFrame:
+    """One typed row per member from stored cells; ``user_id`` is NULL where the row key is no plain number.
+
+    Every column takes the value of its newest put, in the same grouped pass
+    that turns cells into columns. A value that is no date gives NULL.
+    """
+    def current(name: str, family: str):
+        mine = (F.col("family") == family) & (F.col("qualifier") == name)
+        value = F.max_by("value", F.when(mine, F.struct("ts", "seq")))
+        if name in MIGRATED_DATES:
+            value = F.when(value.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), value.try_cast("date"))
+        return value.alias(name)
+
+    moved = F.concat_ws(":", "family", "qualifier").isin([f"{f}:{c}" for c, f in MIGRATED.items()])
+    number = F.when(F.col("row_key").rlike(r"\A(0|-?[1-9][0-9]*)\z"), F.col("row_key").try_cast("bigint"))
+    rows = stored.filter(moved).groupBy("row_key").agg(*[current(c, f) for c, f in MIGRATED.items()])
+    return rows.select(number.alias("user_id"), *rows.columns)
+
+
+def member_table_migration(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Move the members from a wide-column table into a typed keyed table, then drop the old table.
+
+    The cells are first stored as a table of the job's own. Cells of rows whose
+    key is no number go to the folder ``quarantine``, by default a new one. The
+    old table is dropped last: a job that fails before leaves it whole.
+    """
+    db = fresh_name("members")
+    create_database(spark, db, fresh_dir(spark, "members-db"))
+    old, new = f"`{db}`.`member_cells`", f"`{db}`.`members`"
+    stored = create_table_as(cells(spark, folder), old)
+    rows = typed_members(stored)
+    create_keyed_table(
+        spark, new, "user_id bigint, " + ", ".join(f"{c} {'date' if c in MIGRATED_DATES else 'string'}" for c in MIGRATED),
+        "user_id",
+    )
+    load_into(spark, new, rows.filter("user_id IS NOT NULL").select("user_id", *MIGRATED))
+    unusable = rows.filter("user_id IS NULL").select("row_key")
+    stored.join(unusable, "row_key", "left_semi").write.parquet(quarantine or fresh_dir(spark, "members-quarantine"))
+    drop_table(spark, old)
+    return spark.table(new)
+
+
+def _member_table_migration_sql() -> str:
+    columns = []
+    for name, family in MIGRATED.items():
+        value = f"max(value) FILTER (family = '{family}' AND qualifier = '{name}')"
+        if name in MIGRATED_DATES:
+            value = f"CASE WHEN regexp_full_match({value}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({value} AS DATE) END"
+        columns.append(f"{value} AS {name}")
+    wanted = ", ".join(f"('{f}', '{c}')" for c, f in MIGRATED.items())
+    return (
+        f"SELECT TRY_CAST(row_key AS BIGINT) AS user_id, {', '.join(columns)} FROM ({MEMBER_CELLS_CURRENT_SQL}) "
+        f"WHERE (family, qualifier) IN ({wanted}) AND TRY_CAST(row_key AS BIGINT)::VARCHAR = row_key GROUP BY row_key"
+    )
+
+
+MEMBER_TABLE_MIGRATION_SQL = _member_table_migration_sql()

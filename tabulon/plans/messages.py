@@ -9,13 +9,17 @@ rows: counting jobs count them again, as the landing does.
 from __future__ import annotations
 
 import logging
+import unicodedata
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions import long_or_null
+from tabulon.functions import casefold, long_or_null, unicode_words
+from tabulon.operators.custom import flat_map, map_column, merge_by_key
 from tabulon.operators.text import char_count, token_stats, word_count, word_lengths
-from tabulon.session import fresh_dir, fresh_name
+from tabulon.session import fresh_dir, fresh_name, materialize
 from tabulon.sources.catalog import create_database, create_external_table
 from tabulon.sources.files import read_table
 
@@ -240,3 +244,79 @@ numbered AS (
 SELECT user_id, min(sent) AS session_start, max(sent) AS session_end, count(*) AS messages
 FROM numbered GROUP BY user_id, session
 """
+
+
+def split_at_spaces(text: str) -> list[str]:
+    """Tokens between single spaces and newlines."""
+    return text.replace("\n", " ").split(" ")
+
+
+def fold_token(token: str) -> str:
+    """A token in compatible form and folded case, with its letters, marks and numbers only."""
+    folded = unicodedata.normalize("NFKC", token).casefold()
+    return "".join(c for c in folded if unicodedata.category(c)[0] in "LMN")
+
+
+def merge_spellings(a: tuple, b: tuple) -> tuple:
+    """Two partial results of a term (occurrences, spellings, main spelling and its count) as one."""
+    main = min(a[2:], b[2:], key=lambda m: (-m[1], m[0]))
+    return a[0] + b[0], a[1] + b[1], *main
+
+
+def term_spellings(
+    texts: DataFrame,
+    col: str,
+    split: Callable[[str], list[str]] = split_at_spaces,
+    fold: Callable[[str], str] = fold_token,
+    merge: Callable[[tuple, tuple], tuple] = merge_spellings,
+) -> DataFrame:
+    """Terms of all texts with the number and the most frequent of their spellings.
+
+    The functions are the caller's: ``split`` gives a text's tokens, ``fold``
+    the term of a token (empty for none) and ``merge`` joins two partial
+    results. Equal tokens are counted first, so each is folded once.
+    """
+    found = flat_map(
+        texts.select(F.col(col).alias("text")).filter("text IS NOT NULL"),
+        lambda rows: pd.DataFrame({"token": rows["text"].map(split).explode().astype(object)}),
+        "token string",
+    )
+    counted = found.filter("token <> ''").groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
+    folded = map_column(counted, "token", lambda tokens: tokens.map(fold), "string", "term").filter("term <> ''")
+    partial = folded.select(
+        "term", F.col("uses").alias("occurrences"), F.lit(1).cast("bigint").alias("spellings"),
+        F.col("token").alias("main_spelling"), "uses",
+    )
+    return merge_by_key(partial, ["term"], merge).drop("uses")
+
+
+def message_term_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of every word in the messages: 'Goal', 'GOAL!!' and '#goal' are three of 'goal'."""
+    return term_spellings(messages(spark, folder), "text")
+
+
+def message_key_terms(spark: SparkSession, folder: str, terms: int = 10) -> DataFrame:
+    """The most important terms of each author: used often by the author and by few others.
+
+    A term's score is its uses times the logarithm of how many authors there
+    are for each one who uses it. Scores that agree in ten digits are ties and
+    go to the term that comes first.
+    """
+    words = messages(spark, folder).filter("user_id IS NOT NULL").select(
+        "user_id", F.explode(unicode_words(F.col("text"))).alias("word")
+    )
+    counted = words.groupBy("user_id", "word").agg(F.count(F.lit(1)).alias("uses"))
+    # Stored, as three branches read it. Case is folded once per author and word.
+    uses = materialize(
+        counted.groupBy("user_id", casefold(F.col("word")).alias("term")).agg(F.sum("uses").alias("uses")), "term-uses"
+    )
+    authors = uses.select(F.count_distinct("user_id")).scalar()
+    spread = materialize(uses.groupBy("term").agg(F.count(F.lit(1)).alias("authors")), "term-authors")
+    scored = uses.join(spread, "term").withColumn("score", F.col("uses") * F.log(authors / F.col("authors")))
+    unit = F.pow(F.lit(10.0), F.floor(F.log10("score")) - 9)
+    rank = F.when(F.col("score") > 0, F.round(F.col("score") / unit) * unit).otherwise(0.0)
+    order = Window.partitionBy("user_id").orderBy(F.desc("rank"), "term")
+    return (
+        scored.withColumn("rank", rank).withColumn("position", F.row_number().over(order))
+        .filter(F.col("position") <= terms).select("user_id", "position", "term", "uses", "score")
+    )

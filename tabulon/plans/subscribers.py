@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators.keyed import add_column, apply_change_feed, lookup, reject_null_keys, write_version
+from tabulon.operators.keyed import (
+    add_column,
+    apply_change_feed,
+    change_history,
+    lookup,
+    reject_null_keys,
+    write_version,
+)
 from tabulon.operators.relational import filter_equals
 from tabulon.session import fresh_dir, fresh_name
 from tabulon.sources.catalog import create_database, create_keyed_table, load_into
@@ -68,29 +75,41 @@ def apply_changes(base: DataFrame, feed: DataFrame) -> DataFrame:
         key="user_id",
         columns=SETTABLE,
         order=["changed_at", "change_id"],
-        change_id="change_id",
     )
 
 
-def subscriber_apply_changes(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
+def subscriber_apply_changes(spark: SparkSession, folder: str, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """Apply the change feed and write the snapshot as a new table version.
 
     The version is a new table in a database of its own, bucketed by
     ``user_id``, so applying the next feed to it does not shuffle the base.
-    The input tables are never modified.
+    The number of buckets follows the size of the base, which Parquet files
+    state in their footers. The input tables are never modified.
     """
-    snapshot = apply_changes(subscribers(spark, folder), updates(spark, folder))
+    base = subscribers(spark, folder)
+    buckets = base.count() // rows_per_bucket + 1
+    snapshot = apply_changes(base, updates(spark, folder))
     db = fresh_name("subscriber_versions")
     create_database(spark, db, fresh_dir(spark, "subscriber-versions"))
     return write_version(snapshot, f"`{db}`.`subscribers_v1`", "user_id", buckets)
 
 
 def subscriber_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """Chosen columns of the updated snapshot for every key the feed updates."""
+    """Chosen columns of the updated snapshot for every key the feed updates.
+
+    Base and feed are cut down to these keys before the feed is applied.
+    """
     feed = updates(spark, folder)
-    snapshot = apply_changes(subscribers(spark, folder), feed)
-    keys = feed.filter(F.col("op") == "update").select("user_id")
-    return lookup(snapshot, "user_id", keys, ["trial_end_date", "genre", "joined_date"])
+    keys = feed.filter(F.col("op") == "update").select("user_id").distinct()
+    base = lookup(subscribers(spark, folder), "user_id", keys, SUBSCRIBER_COLUMNS[1:])
+    snapshot = apply_changes(base, feed.join(keys, "user_id", "left_semi"))
+    return snapshot.select("user_id", "trial_end_date", "genre", "joined_date")
+
+
+def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every subscriber with the time span in which it held."""
+    base = add_column(subscribers(spark, folder).select(*SUBSCRIBER_COLUMNS), "trial_end_date", "date")
+    return change_history(base, updates(spark, folder), "user_id", SETTABLE, "changed_at", "change_id")
 
 
 def subscribers_of_type(spark: SparkSession, folder: str, user_type: str = "inactive") -> DataFrame:
@@ -154,3 +173,26 @@ SUBSCRIBER_LOOKUP_SQL = f"""
 SELECT user_id, trial_end_date, genre, joined_date FROM ({SUBSCRIBER_APPLY_CHANGES_SQL})
 WHERE user_id IN (SELECT user_id FROM subscriber_updates WHERE op = 'update')
 """
+
+
+def _history_sql() -> str:
+    later = "(f.changed_at, f.change_id)"
+    columns = []
+    for c in [*SUBSCRIBER_COLUMNS[1:], "trial_end_date"]:
+        if c not in SETTABLE:
+            columns.append(f"any_value(s.{c}) AS {c}")
+            continue
+        sets = f"FILTER (f.op = 'insert' OR (f.op = 'update' AND list_contains(f.set_columns, '{c}')))"
+        old = "NULL" if c == "trial_end_date" else f"any_value(s.{c})"
+        columns.append(f"CASE WHEN COUNT(f.change_id) {sets} > 0 THEN arg_max([f.{c}], {later}) {sets}[1] ELSE {old} END AS {c}")
+    return (
+        "WITH v AS (SELECT user_id, NULL::TIMESTAMP AS t FROM subscribers "
+        "UNION SELECT user_id, changed_at FROM subscriber_updates WHERE user_id IS NOT NULL), "
+        "spans AS (SELECT *, lead(t) OVER (PARTITION BY user_id ORDER BY t NULLS FIRST) AS until FROM v) "
+        f"SELECT spans.user_id, t AS valid_from, until AS valid_to, {', '.join(columns)} FROM spans "
+        "LEFT JOIN subscribers s ON s.user_id = spans.user_id "
+        "LEFT JOIN subscriber_updates f ON f.user_id = spans.user_id AND f.changed_at <= t GROUP BY ALL"
+    )
+
+
+SUBSCRIBER_HISTORY_SQL = _history_sql()

@@ -26,11 +26,16 @@ def read_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.text(path if isinstance(path, str) else list(path))
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header CSV; names come from the header and every column is a string."""
-    return spark.read.option("header", True).option("sep", sep).option(
-        "inferSchema", False
-    ).csv(path)
+def read_csv(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = False) -> DataFrame:
+    """Header CSV; names come from the header and every column is a string.
+
+    ``line_breaks``: quoted fields may hold line breaks, and a doubled quote
+    stands for one. A file is then read by one task.
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+    if line_breaks:
+        reader = reader.option("multiLine", True).option("escape", '"')
+    return reader.csv(path)
 
 
 def read_typed(

@@ -209,10 +209,10 @@ def test_change_feed_applies_in_order_and_twice_is_once(spark):
         ],
         "change_id int, k int, ts int, op string, set_columns array<string>, v string, w string",
     )
-    out = keyed.apply_change_feed(base, feed, "k", ["v", "w"], ["ts", "change_id"], "change_id")
+    out = keyed.apply_change_feed(base, feed, "k", ["v", "w"], ["ts", "change_id"])
     want = [(1, "b", None), (2, "n", None), (3, "i", None)]
     assert_same_bag(spark_rows(out), want)
-    twice = keyed.apply_change_feed(out, feed, "k", ["v", "w"], ["ts", "change_id"], "change_id")
+    twice = keyed.apply_change_feed(out, feed, "k", ["v", "w"], ["ts", "change_id"])
     assert_same_bag(spark_rows(twice), want)
 
 

@@ -93,7 +93,7 @@ def test_change_feed_equals_sequential_application(spark, base_rows, changes):
                                     "k int, j string, v string, w string")
     feed_df = spark.createDataFrame(rows, "change_id int, k int, t int, op string, set_columns array<string>, "
                                           "v string, w string")
-    got = keyed.apply_change_feed(base_df, feed_df, "k", COLUMNS, ["t", "change_id"], "change_id")
+    got = keyed.apply_change_feed(base_df, feed_df, "k", COLUMNS, ["t", "change_id"])
     want = _apply_in_order(base, feed)
     assert {r.k: {"j": r.j, "v": r.v, "w": r.w} for r in got.collect()} == want
 

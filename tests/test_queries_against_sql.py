@@ -32,6 +32,10 @@ CASES = [
     (messages.message_author_sessions, messages.MESSAGE_AUTHOR_SESSIONS_SQL),
     (complaints.complaint_monthly_trend, complaints.COMPLAINT_MONTHLY_TREND_SQL),
     (graphs.compact_mutual_friends, graphs.COMPACT_MUTUAL_FRIENDS_SQL),
+    (cup.cup_team_records, cup.CUP_TEAM_RECORDS_SQL),
+    (members.member_table_migration, members.MEMBER_TABLE_MIGRATION_SQL),
+    (subscribers.subscriber_history, subscribers.SUBSCRIBER_HISTORY_SQL),
+    (graphs.friend_suggestions, graphs.FRIEND_SUGGESTIONS_SQL),
     (medals.medal_facets, medals.MEDAL_FACETS_SQL),
     (medals.medal_total_squares, medals.MEDAL_TOTAL_SQUARES_SQL),
     (medals.parity_count, medals.PARITY_COUNT_SQL),
