@@ -17,13 +17,16 @@ from tabulon.session import fresh_dir
 from tabulon.streaming import (
     batch_word_counts,
     batch_word_lengths,
+    latest_updates,
     read_batches,
     sliding_windows,
     stream_files,
+    stream_windowed_count,
     sum_partials,
     tracked,
     words_by_length_lists,
     write_batches,
+    write_updates,
 )
 
 LANDING_SCHEMA = (
@@ -193,3 +196,67 @@ WITH c AS ({STREAM_WORD_COUNT_PER_BATCH_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY count DESC, word ASC) AS rn FROM c)
 SELECT batch_start, CAST(rn AS INTEGER) AS rank, word, count FROM r WHERE rn <= 10
 """
+
+
+LIVE_SCHEMA = "window_start timestamp, window_end timestamp, user_lang string, messages bigint"
+MOST_DELAY = "10 minutes"
+
+
+def message_times(lines: DataFrame) -> DataFrame:
+    """Language and event time of the messages that arrive in time.
+
+    The event time is when a message was written, or when it was received if
+    that is earlier. Messages without a readable time, or received more than
+    ten minutes after it, are left out.
+    """
+    # The weekday is skipped. The session's time zone is UTC, so both times agree.
+    written = F.try_to_timestamp(F.substring("created_at", 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    received = F.col("received_at").cast("timestamp")
+    parsed = parse_messages(lines, "line", keep=("received_at",))
+    timed = parsed.select("user_lang", received.alias("received"), written.alias("written"))
+    return timed.filter(F.col("written") >= F.col("received") - F.expr(f"INTERVAL {MOST_DELAY}")).select(
+        "user_lang", F.least("written", "received").alias("event_time")
+    )
+
+
+def live_language_counts(lines: DataFrame) -> DataFrame:
+    """Messages per author language over twenty-second windows that slide every five seconds.
+
+    Messages arrive in the order of ``received_at``, so none that is in time
+    falls behind the watermark, and a window's state goes once it can't change.
+    """
+    counts = stream_windowed_count(message_times(lines), "event_time", "user_lang", "20 seconds", "5 seconds", MOST_DELAY)
+    return counts.withColumnRenamed("count", "messages")
+
+
+def message_live_language_windows(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Live counts per author language, read back with the newest count of every window.
+
+    With ``work`` set to an earlier run's folder, the stream goes on where that one stopped.
+    """
+    work = work or fresh_dir(spark, "live-windows")
+    source, name_glob = message_source(spark, folder)
+    # Files are taken together: their order in a folder need not be the order of arrival.
+    lines = stream_files(spark, source, name_glob=name_glob)
+    sink = os.path.join(work, "sink")
+    write_updates(live_language_counts(lines), sink, os.path.join(work, "checkpoint"), trigger).awaitTermination()
+    updates = spark.read.schema(LIVE_SCHEMA + ", batch_id bigint").parquet(sink)
+    found = latest_updates(updates, ["window_start", "window_end", "user_lang"], "messages")
+    return found.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("window_start", "window_end")})
+
+
+MESSAGE_LIVE_LANGUAGE_WINDOWS_SQL = f"""
+WITH timed AS (
+    SELECT user_lang, received_at, try_strptime(substr(created_at, 5), '%b %d %H:%M:%S +0000 %Y') AS written
+    FROM ({MESSAGES_SQL})
+),
+events AS (
+    SELECT user_lang, epoch_us(least(written, received_at)) // 5000000 AS pane
+    FROM timed WHERE written >= received_at - INTERVAL 10 MINUTE
+),
+windows AS (SELECT user_lang, make_timestamp((pane - unnest(range(4))) * 5000000) AS window_start FROM events)
+SELECT window_start, window_start + INTERVAL 20 SECOND AS window_end, user_lang, COUNT(*) AS messages
+FROM windows GROUP BY ALL
+"""

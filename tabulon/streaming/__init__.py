@@ -185,6 +185,24 @@ def stream_windowed_count(stream: DataFrame, time_col: str, key: str, size: str,
     )
 
 
+def write_updates(counts: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run live counts, writing what each micro-batch changed; read them with ``latest_updates``.
+
+    Every micro-batch has a folder of its own, so one that is replayed after a
+    failure replaces its earlier output.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def latest_updates(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The newest value of every key: a later micro-batch replaces earlier ones."""
+    return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+
+
 def preview_each_batch(stream: DataFrame, n: int = 10, order: list | None = None,
                        emit: Callable[[int, list], None] | None = None,
                        checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
@@ -223,6 +241,7 @@ __all__ = [
     "preview_each_batch",
     "read_batches",
     "stream_windowed_count",
+    "latest_updates",
     "sliding_windows",
     "stream_files",
     "stream_socket",
@@ -231,4 +250,5 @@ __all__ = [
     "tracked",
     "words_by_length_lists",
     "write_batches",
+    "write_updates",
 ]

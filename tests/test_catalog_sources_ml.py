@@ -31,6 +31,7 @@ def test_create_load_list_describe_drop(spark, db, tmp_path):
     catalog.load_into(spark, f"{db}.nation", nation)
     assert spark.table(f"{db}.nation").count() == 2 * nation.count()
     catalog.create_table_as(nation.filter("n_regionkey = 1"), f"{db}.some")
+    nation.createOrReplaceTempView("some_view")
     assert sorted(r.tableName for r in catalog.list_tables(spark, db).collect()) == ["nation", "some"]
     assert [r.tableName for r in catalog.list_tables(spark, db, "so*").collect()] == ["some"]
     cols = [(r.col_name, r.data_type) for r in catalog.describe_schema(spark, f"{db}.nation").collect()]

@@ -32,6 +32,7 @@ CASES = [
     (messages.message_author_sessions, messages.MESSAGE_AUTHOR_SESSIONS_SQL),
     (complaints.complaint_monthly_trend, complaints.COMPLAINT_MONTHLY_TREND_SQL),
     (graphs.compact_mutual_friends, graphs.COMPACT_MUTUAL_FRIENDS_SQL),
+    (streams.message_live_language_windows, streams.MESSAGE_LIVE_LANGUAGE_WINDOWS_SQL),
     (cup.cup_team_records, cup.CUP_TEAM_RECORDS_SQL),
     (members.member_table_migration, members.MEMBER_TABLE_MIGRATION_SQL),
     (subscribers.subscriber_history, subscribers.SUBSCRIBER_HISTORY_SQL),

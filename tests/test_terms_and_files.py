@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tabulon.functions import casefold, unicode_words
 from tabulon.operators.custom import merge_by_key
 from tabulon.operators.keyed import apply_change_feed
-from tabulon.plans import cup, members, messages, subscribers
+from tabulon.plans import cup, members, messages, streams, subscribers
 from tabulon.session import fresh_dir
 
 from support import assert_same_bag, spark_rows
@@ -105,3 +106,22 @@ def test_columns_kept_on_insert_can_still_be_updated(spark):
     )
     got = apply_change_feed(base, feed, "k", ["v"], ["t"], keep_on_insert=["v"])
     assert {tuple(r) for r in got.collect()} == {(1, "a"), (2, "y")}
+
+
+def test_live_counts_replace_earlier_ones_after_a_restart(spark, tmp_path):
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+
+    def land(second: int, lang: str) -> None:
+        # A made-up message that arrives a second after it was written.
+        line = f'{{"id":1,"created_at":"Sun Mar 01 00:01:{second:02d} +0000 2026","text":"x","user":{{"lang":"{lang}"}}}}'
+        spark.sql(f"SELECT timestamp_ntz'2026-03-01 00:01:{second + 1:02d}' AS received_at, '{line}' AS line").write.mode(
+            "append"
+        ).parquet(os.path.join(landing, "msg_lines.parquet"))
+
+    land(20, "en")
+    first = streams.message_live_language_windows(spark, landing, work).collect()
+    land(21, "en")
+    land(22, "de")
+    second = streams.message_live_language_windows(spark, landing, work).collect()
+    assert sorted((r.user_lang, r.messages) for r in first) == [("en", 1)] * 4
+    assert sorted((r.user_lang, r.messages) for r in second) == [("de", 1)] * 4 + [("en", 2)] * 4
