@@ -89,6 +89,15 @@ def test_bank_accounts_and_social_security_numbers_need_checksum_or_context(odd_
     assert kinds == [("iban", "DE89 3704 0044 0532 0130 00"), ("ssn", "123-45-6789")]
 
 
+@pytest.mark.parametrize("account", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+def test_bank_accounts_end_where_their_country_says(spark, account):
+    # Published example accounts, followed by made-up words and numbers.
+    after = [" BIC COBADEFFXXX", " Please pay", " 12 May", " A", "", ", 5", "\nDE89370400440532013000"]
+    docs = spark.createDataFrame([(i, f"IBAN {account}{a}") for i, a in enumerate(after)], "doc_id long, text string")
+    for row in find_personal_data(docs).collect():
+        assert [f["value"] for f in row["findings"] if f["kind"] == "iban"][0] == account, after[row["doc_id"]]
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text("a1.@-+ ()4é\n", max_size=60), min_size=20, max_size=40))
 def test_personal_data_in_random_texts(spark, texts):
