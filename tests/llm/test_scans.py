@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -165,6 +166,33 @@ def test_licences_survive_layout_spelling_and_holder(spark):
     assert [x for i, x, _ in got if i == 1] == ["MIT", "MIT"] and [x for i, x, _ in got if i == 2] == ["ISC"]
 
 
+def test_common_licences_are_known_as_texts_and_by_their_notices(spark):
+    folder = files("tabulon.llm").joinpath("license_texts")
+    whole = {p.name.removesuffix(".txt"): p.read_text() for p in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"} <= set(whole)
+    notices = {
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": ["BSD-3-Clause", "GPL-2.0-only"],
+        "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General"
+        " Public\n# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your"
+        " option) any later version.\n#\n# More.": ["LGPL-2.1-or-later"],
+        " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not"
+        " distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "A tool.\nLicensed under the BSD 3-Clause License. See LICENSE for details.": ["BSD-3-Clause"],
+        "This project is licensed under the GNU GPL v3 or later.": ["GPL-3.0-or-later"],
+        "x = 1\n\n" + whole["MIT"] + "\ny = 2": ["MIT"],
+        "We discuss the MIT License.\nGNU General Public License": [],
+    }
+    holder = whole["BSD-3-Clause"].replace("the copyright holder nor", "Some Institute nor")
+    rows = [*whole.items(), ("MIT", "MIT License\n\nCopyright (c) 2031 Some One\n\n" + whole["MIT"]), ("BSD-3-Clause", holder),
+            ("GPL-2.0", whole["GPL-2.0"].partition("END OF TERMS")[0]), *((None, f"{text}\n\nz = 3") for text in notices)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect():
+        name, text = rows[r["doc_id"]]
+        assert r["license_id"] == name, text[:200]
+        assert name or r["notices"] == notices[text.removesuffix("\n\nz = 3")], text
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(empty).isEmpty()
