@@ -16,33 +16,45 @@ from tabulon.llm.packing import pack_documents
 from tabulon.llm.simhash import near_duplicates
 from tabulon.session import materialize
 
+# Ids may be missing or shared, so rows are told apart by a number of their own.
+ROW = "_row_number"
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents other than the given ones. The ids are stored first: a short list is then sent to every
-    task, and the texts stay where they are."""
-    return docs.join(materialize(ids.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a unique number per row, stored so that every later read sees the same numbers."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered documents other than the given ones, without their numbers. The numbers to drop are stored first: a
+    short list is then sent to every task, and the texts stay where they are."""
+    return rows.join(materialize(dropped.select(ROW), "dropped"), ROW, "left_anti").drop(ROW)
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose text has a language; those without any letters go."""
-    found = language.identify(docs, language.train(docs))
-    return _without(docs, found.filter(F.col("lang_pred") == language.UNDETERMINED))
+    rows = _numbered(docs)
+    found = language.identify(rows, language.train(rows, id_col=ROW), ROW)
+    return _without(rows, found.filter(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal text."""
-    return _without(docs, exact_duplicates(docs).filter(~F.col("kept")))
+    rows = _numbered(docs)
+    return _without(rows, exact_duplicates(rows, ROW).filter(~F.col("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: three-word shingles, three bits at most."""
-    found = near_duplicates(docs, shingle=3, distance=3)
-    return _without(docs, found.filter(F.col("doc_id") != F.col("component_id")))
+    rows = _numbered(docs)
+    found = near_duplicates(rows, 3, 3, ROW)
+    return _without(rows, found.filter(F.col(ROW) != F.col("component_id")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights, repeating or cutting them."""
-    return take_mix(docs, mix_sources(docs))
+    rows = _numbered(docs)
+    return take_mix(rows, mix_sources(rows, ROW), ROW).drop(ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

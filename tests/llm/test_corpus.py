@@ -294,3 +294,17 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, documents,
                 assert len(kept) == len(set(kept))
                 assert set(kept) == {t for t in texts if any(c.isalpha() for c in t)}
         assert corpus_pipeline.packed(spark, docs, "").count() >= docs.count()
+
+
+def test_pipeline_decides_by_row(spark):
+    words = [" ".join(f"{chr(97 + i)}{chr(97 + j)}word" for j in range(20)) for i in range(4)]
+    # A repeated row, an id shared by a copy and another text, and missing ids.
+    rows = [(1, words[0])] * 5 + [(2, words[1]), (3, words[1]), (3, words[2]), (None, words[3]), (None, words[3])]
+    docs = spark.createDataFrame([(i, t, "x", "en") for i, t in rows], "doc_id long, text string, source string, lang string")
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        kept = stage(spark, docs, "").collect()
+        assert sorted(r["text"] for r in kept) == sorted(words)
+    # One source: the target is one and a half times its words.
+    mix = corpus_pipeline.mixed(spark, docs, "").collect()
+    assert sum(len(r["text"].split()) for r in mix) == 300 and len(mix) == 15
+    assert any(r["doc_id"] is None for r in mix)
