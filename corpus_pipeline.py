@@ -32,9 +32,12 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose text has a language; those without any letters go."""
+    """Keep documents whose text has a language; those without any letters go, whether or not a language is known."""
     rows = _numbered(docs)
-    found = language.identify(rows, language.train(rows, id_col=ROW), ROW)
+    model = language.train(rows, id_col=ROW)
+    if not model.languages:
+        return _without(rows, rows.filter(~language.has_letters(F.col("text"))))
+    found = language.identify(rows, model, ROW)
     return _without(rows, found.filter(F.col("lang_pred") == language.UNDETERMINED))
 
 

@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -48,6 +48,11 @@ def fold(text: str | None) -> np.ndarray:
     return np.frombuffer(folded.tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for NULL."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     """Transitions of the automaton that accepts every substring; state 0 is the start."""
     steps: list[dict[int, int]] = [{}]

@@ -308,3 +308,10 @@ def test_pipeline_decides_by_row(spark):
     mix = corpus_pipeline.mixed(spark, docs, "").collect()
     assert sum(len(r["text"].split()) for r in mix) == 300 and len(mix) == 15
     assert any(r["doc_id"] is None for r in mix)
+
+
+def test_pipeline_keeps_texts_without_known_languages(spark):
+    texts = ["a b c", "\u4f60\u597d", "12 !?", None, "", "\u00e9"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 5]
