@@ -2,8 +2,9 @@
 
 For every language, a suffix automaton of labelled text gives the longest match
 of any position of a new text. A text is parsed into such matches, one phrase
-after the other; the language that needs the fewest phrases, normalised by the
-lengths of the text and of the labelled text, wins.
+after the other. A phrase costs the bits that name its place in the labelled
+text, and a symbol that this text lacks costs the same in every language; the
+language with the fewest bits wins.
 """
 
 from __future__ import annotations
@@ -89,6 +90,8 @@ class LanguageModel:
     ``table`` holds, per state and symbol, the next state's row offset, or 0
     where no match goes on. ``restart`` holds the same for a phrase that begins
     with a symbol. Symbol 0 stands for all bytes unseen in training.
+    ``information`` holds the bits of a phrase per language, ``unseen`` those of
+    a symbol that a language lacks: never less than a phrase or a plain byte.
     """
 
     languages: list[str]
@@ -96,6 +99,7 @@ class LanguageModel:
     table: np.ndarray
     restart: np.ndarray
     information: np.ndarray
+    unseen: float = 8.0
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases that each text takes in each language (languages x texts)."""
@@ -126,13 +130,20 @@ class LanguageModel:
             total[k] = np.bincount(owner[order], count, len(texts))
         return total
 
+    def bits(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Bits that each text takes in each language (languages x texts)."""
+        width = self.restart.shape[1]
+        symbols = np.array([np.bincount(self.symbols[t], minlength=width) for t in texts]).reshape(-1, width)
+        lacking = (self.restart == 0).astype(np.int64) @ symbols.T
+        return (self.phrases(texts) - lacking) * self.information[:, None] + lacking * self.unseen
+
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: by how much the best language beats the next, 0 to 1."""
         folded = [fold(t) for t in texts]
         lengths = np.array([len(t) for t in folded])
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        entropy = self.phrases(folded) * self.information[:, None] / np.maximum(lengths, 1)
+        entropy = self.bits(folded) / np.maximum(lengths, 1)
         best = entropy.argmin(axis=0)
         ranked = np.sort(entropy, axis=0)
         margin = 1 - ranked[0] / np.maximum(ranked[1], 1e-9) if len(ranked) > 1 else np.ones(len(texts))
@@ -154,12 +165,13 @@ def build_model(samples: dict[str, bytes]) -> LanguageModel:
         for state, row in enumerate(steps):
             table[state, list(row)] = [(first + to) * width for to in row.values()]
         tables.append(table)
-        # A symbol that the language lacks is a phrase of its own.
-        restart.append(np.where(table[0] == 0, first * width, table[0]))
+        # A symbol that the language lacks is a phrase of its own: no match goes on from row 0.
+        restart.append(table[0])
         first += len(steps)
+    information = np.log2([len(samples[k]) + 1 for k in languages])
     return LanguageModel(
-        languages, symbols, np.concatenate(tables).ravel(), np.array(restart, dtype=np.int32),
-        np.log2([len(samples[k]) + 1 for k in languages]),
+        languages, symbols, np.concatenate(tables).ravel(), np.array(restart, dtype=np.int32), information,
+        max([8.0, *information]),
     )
 
 
@@ -195,7 +207,7 @@ def train(
     drawn = rows.filter(F.col("draw") < bounds[F.col("lang")])
     samples = defaultdict(bytes)
     for row in sorted(drawn.mapInPandas(passages, "lang string, draw bigint, passage binary").collect()):
-        if len(samples[row["lang"]]) < size:
+        if row["passage"] and len(samples[row["lang"]]) < size:
             samples[row["lang"]] += bytes(row["passage"]) + b" "
     return build_model(samples)
 

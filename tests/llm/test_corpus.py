@@ -228,6 +228,17 @@ def test_phrases_are_the_longest_matches():
     assert model.phrases([np.frombuffer(text, np.uint8)])[0, 0] == count
 
 
+def test_a_tiny_language_wins_no_other_texts(spark, documents):
+    # Made-up languages: one with a single short text, one without any letters.
+    rows = documents.select("doc_id", "text", "lang")
+    odd = spark.createDataFrame([(-1, "ok", "xx"), (-2, "12 !", "yy")], rows.schema)
+    model = language.train(rows.union(odd))
+    assert "xx" in model.languages and "yy" not in model.languages
+    found = language.identify(rows, model).join(rows, "doc_id").select("lang", "lang_pred").collect()
+    assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.98
+    assert language.train(odd.filter("lang = 'yy'")).languages == []
+
+
 def test_quality_of_held_out_documents(spark, sf_dir):
     label = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf_dir}/labels.parquet").collect()}
     rows = queries.document_quality(spark, sf_dir).collect()
