@@ -1,8 +1,8 @@
 """Secrets in free text: patterns, and a character network over every candidate.
 
 Patterns find assignments, access keys and long hexadecimal strings; these are
-always reported. Every other long token that holds a digit is a candidate too. A
-small convolutional network in numpy reads the characters of a candidate and of
+always reported. Every other long token, and every shorter one that looks like a
+key, is a candidate too. A small convolutional network in numpy reads the characters of a candidate and of
 its surroundings. It is trained on labelled findings; its scores are calibrated
 on findings kept aside, and the thresholds are the highest ones that still find
 the wanted share of the secrets among these.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,7 +34,15 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]+")
-TOKEN = re.compile("[A-Za-z0-9+/_=-]{16,}")
+TOKEN = re.compile("[A-Za-z0-9+/_=-]{8,}")
+LONG = 16
+PIECE = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+# So many words, numbers and paths of a document show the network what is no secret.
+ORDINARY = 2
+# Alphabets of the random keys that show the network what a free-standing secret looks like.
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABETS = (LOWER + LOWER.upper() + DIGITS, LOWER + DIGITS, LOWER.upper() + DIGITS, LOWER + LOWER.upper() + DIGITS + "-_",
+             LOWER + LOWER.upper() + DIGITS + "+/", "abcdef" + DIGITS)
 KINDS = ("assign", "access", "hex", "learned")
 
 # A candidate is read in a frame of fixed width: some characters before it, its
@@ -50,8 +59,16 @@ class Candidate:
     end: int
 
 
+def key_like(value: str) -> bool:
+    """Whether letters and digits change too often for words, numbers, dates or names joined together."""
+    if value.isalpha() and (value.islower() or value.isupper() or value[1:].islower()) or value.isdigit():
+        return False
+    pieces = PIECE.findall(value)
+    return len(pieces) >= 4 and sum(map(len, pieces)) < 2.5 * len(pieces) and sum(map(str.isalpha, value)) >= 3
+
+
 def candidates(text: str) -> list[Candidate]:
-    """Every candidate: what the patterns confirm, and other long tokens with a digit ("learned")."""
+    """Every candidate: what the patterns confirm, and other tokens that are long or look like a key ("learned")."""
     found = []
     lowered = text.lower()
     if any(word in lowered for word in KEYWORDS):
@@ -59,10 +76,14 @@ def candidates(text: str) -> list[Candidate]:
     for token in TOKEN.finditer(text):
         # Long access keys and hexadecimal runs lie within one token.
         start, end = token.span()
+        if end - start < LONG:
+            if key_like(token[0]):
+                found.append(Candidate("learned", start, end))
+            continue
         inner = [Candidate("access", *m.span()) for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 20]
         inner += [Candidate("hex", *m.span()) for m in HEX.finditer(text, start, end) if len(m[0]) >= 24]
         found += inner
-        if not inner and any(c.isdigit() for c in token[0]):
+        if not inner:
             found.append(Candidate("learned", start, end))
     covered = sorted((c.start, c.end) for c in found if c.kind == "assign")
     starts = np.array([s for s, _ in covered])
@@ -80,12 +101,29 @@ def shape(value: str) -> str:
     return "hex" if re.fullmatch("[0-9a-fA-F-]+", value) else "mixed"
 
 
-def frame(text: str, start: int, end: int, context: bool = True) -> np.ndarray:
-    """Character codes of a candidate and its surroundings; 0 where there is none."""
+def ordinary(text: str, found: list[Candidate]) -> list[Candidate]:
+    """Some words, numbers and paths of a text, spread over it, that are no candidates."""
+    taken = {i for c in found for i in range(c.start, c.end)}
+    rest = [m.span() for m in TOKEN.finditer(text) if m.start() not in taken and m.end() - 1 not in taken]
+    return [Candidate("learned", *span) for span in rest[::max(1, len(rest) // ORDINARY)][:ORDINARY]]
+
+
+def random_key(rng: np.random.Generator) -> str:
+    """A key of 10 to 48 random characters."""
+    return "".join(rng.choice(list(ALPHABETS[rng.integers(len(ALPHABETS))]), rng.integers(10, 49)))
+
+
+def frame(text: str, start: int, end: int, context: bool = True, name: int | None = None) -> np.ndarray:
+    """Character codes of a candidate and its surroundings; 0 where there is none.
+
+    ``name`` is where the name that a value is assigned to starts: it is then
+    left out, as if the value stood alone in the text.
+    """
     value = text[start:end]
     if len(value) > VALUE:
         value = value[:VALUE // 2] + value[-VALUE // 2:]
-    before = text[max(0, start - BEFORE):start] if context else ""
+    ahead = start if name is None else name
+    before = text[max(0, ahead - BEFORE):ahead] if context else ""
     after = text[end:end + AFTER] if context else ""
     line = before.rjust(BEFORE, "\0") + value.ljust(VALUE, "\0") + after.ljust(AFTER, "\0")
     return np.frombuffer(line.encode("latin-1", "replace"), np.uint8) & 127
@@ -199,9 +237,12 @@ def train(
 
     About ``documents`` rows are chosen by a hash of their id. Column
     ``secrets`` (array of start/end structs) names the secrets in a text, if
-    there is one; else the spans that the patterns confirm are the secrets, and
-    all other candidates are none. Each finding is shown with and without its
-    surroundings. Returns None if either class is missing.
+    there is one; else the spans that the patterns confirm are the secrets, also
+    shown without the name they are assigned to. Other candidates that look like
+    a key may be secrets, so they teach nothing; words, numbers, paths and joined
+    names are none. Random keys put in the place of a word are secrets too, since
+    a table may hold no confirmed ones of their kind. Each finding is shown with and without its surroundings.
+    Returns None if either class is missing.
     """
     total = findings.count()
     draw = F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.lit("secrets")), F.lit(1 << 30))
@@ -216,12 +257,22 @@ def train(
             rows = []
             for text, known in zip(batch["text"], batch["secrets"], strict=True):
                 spans = [(s["start"], s["end"]) for s in json.loads(known)] if known else []
-                for c in candidates(text or ""):
+                text = text or ""
+                found = candidates(text)
+                plain = [] if labelled else ordinary(text, found)
+                for c in plain[:1]:
+                    key = random_key(np.random.default_rng(zlib.crc32(text.encode("utf-8", "replace"))))
+                    changed = text[:c.start] + key + text[c.end:]
+                    rows += [(frame(changed, c.start, c.start + len(key), context).tobytes(), 1, shape(key))
+                             for context in (True, False)]
+                for c in found + plain:
+                    if not labelled and c.kind == "learned" and key_like(text[c.start:c.end]):
+                        continue
                     hit = any(s < c.end and c.start < e for s, e in spans) if labelled else c.kind != "learned"
                     # The value alone: the name and quotes of an assignment belong to the context.
                     start = c.end - len(re.search("[^\"':= ]*$", text[c.start:c.end])[0])
-                    for context in (True, False):
-                        row = frame(text, start, c.end, context)
+                    for context, name in ((True, None), (True, c.start), (False, None)):
+                        row = frame(text, start, c.end, context, name)
                         rows.append((row.tobytes(), int(hit), shape(text[start:c.end])))
             yield pd.DataFrame(rows, columns=["frame", "label", "shape"])
 

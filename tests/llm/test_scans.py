@@ -150,6 +150,22 @@ def test_the_network_learns_labelled_findings(spark):
     assert hits >= 0.9 * found and wrong <= 0.05 * found
 
 
+def test_free_standing_keys_are_found_without_labels(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").filter("length(text) > 200").select("doc_id", "text")
+    model = secrets.train(docs.filter("doc_id % 5 > 0"))
+    # Made-up keys, put into held-out documents without any keyword.
+    rng, rows = np.random.default_rng(7), []
+    for i, r in enumerate(docs.filter("doc_id % 5 = 0").collect()):
+        letters = "abcdefghijklmnopqrstuvwxyz0123456789" + "ABCDEFGHIJKLMNOPQRSTUVWXYZ" * (i % 2)
+        key, at = "".join(rng.choice(list(letters), 20 + i % 3 * 10)), r["text"].find(" ", 100) + 1
+        rows.append((i, f"{r['text'][:at]}{key} {r['text'][at:]}", key))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, key string"), model).collect()
+    learned = [[f["value"] for f in r["findings"] if f["kind"] == "learned"] for r in found]
+    keys = {i: key for i, _, key in rows}
+    assert np.mean([keys[r["doc_id"]] in values for r, values in zip(found, learned, strict=True)]) > 0.9
+    assert sum(len(set(v) - {keys[r["doc_id"]]}) for r, v in zip(found, learned, strict=True)) < 0.05 * len(rows)
+
+
 def test_licences_survive_layout_spelling_and_holder(spark):
     known = {r["license_id"]: r["text"] for r in licenses.known_licenses(spark).collect() if len(r["text"]) > 200}
     mit = "Copyright (c) 2031 Some One\n\n" + " ".join(known["MIT"].upper().split()).replace('"', "'")
