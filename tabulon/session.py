@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,12 +64,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf_dir
 
 
+# Working folders that this process has named and not removed yet.
+_made: dict[str, None] = {}
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(base, "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _made[path] = None
+    return path
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a working folder of this process, which ``fresh_dir`` must have named."""
+    if path not in _made:
+        raise ValueError(f"not a working folder of this process: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _made[path]
+
+
+@contextmanager
+def working_dirs(spark: SparkSession, keep: Collection[str] = ()) -> Iterator[None]:
+    """Remove the working folders named inside the block once it ends, but for those to ``keep``.
+
+    What the block returns must have been written elsewhere by then, or to a kept folder.
+    """
+    before = set(_made)
+    try:
+        yield
+    finally:
+        for path in [p for p in _made if p not in before and p not in keep]:
+            remove_dir(spark, path)
 
 
 def materialize(df, purpose: str):
