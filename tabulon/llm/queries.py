@@ -6,16 +6,22 @@ Each function takes (spark, folder), where ``folder`` holds the tables as
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm import language, licenses, quality, secrets
+from tabulon.llm.clustering import cluster_vectors
 from tabulon.llm.embeddings import near_duplicate_vectors
 from tabulon.llm.exact_dedup import exact_duplicates
 from tabulon.llm.mixing import mix_sources
 from tabulon.llm.packing import pack_documents
 from tabulon.llm.pii import find_personal_data, span_text
 from tabulon.llm.simhash import near_duplicates
+from tabulon.llm.tokens import read_token_files, write_token_files
+from tabulon.session import fresh_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +100,28 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links between embeddings of cosine 0.95 or more, and the groups they form."""
     return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.95)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every embedding, with the inertia and a digest of its cluster."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    assigned, centroids = cluster_vectors(vectors, "vec_id", "embedding", clusters=16, rounds=3, dimensions=64, scale=64)
+    inertia = {r["cluster"]: r["sum"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    rows = [(k, inertia[k], sum(inertia.values()), digests[k]) for k in sorted(inertia)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    # One row per cluster, 16 at most.
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the files they were written to.
+
+    ``tokenizers`` is the folder of tokenizer definitions, the environment's TOKENIZER_DIR by default.
+    """
+    definition = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = fresh_dir(spark, "tokens")
+    # This tokenizer drops white space and never joins what lies on both sides of it.
+    write_token_files(_documents(spark, folder), path, definition, end_id=1, by_word=True)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
