@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # Settings a job wants on any cluster: adaptive execution re-plans joins and
 # shuffle sizes from runtime statistics and splits skewed join partitions.
@@ -88,16 +90,16 @@ def remove_dir(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def working_dirs(spark: SparkSession, keep: Collection[str] = ()) -> Iterator[None]:
-    """Remove the working folders named inside the block once it ends, but for those to ``keep``.
+def working_dirs(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that are named inside the block once it ends.
 
-    What the block returns must have been written elsewhere by then, or to a kept folder.
+    Results of the block must be written by then, to a folder named before it.
     """
     before = set(_made)
     try:
         yield
     finally:
-        for path in [p for p in _made if p not in before and p not in keep]:
+        for path in [p for p in _made if p not in before]:
             remove_dir(spark, path)
 
 
@@ -114,6 +116,26 @@ def materialize(df, purpose: str):
     return spark.read.parquet(path)
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with a number of their own in column ``name``, the same whenever they are read.
+
+    Rows of files are numbered by file and place in it, so nothing is copied. Others are stored first.
+    """
+    spark = rows.sparkSession
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        paths = rows.select(file.alias("path"), place.alias("place")).select("path").distinct()
+    except AnalysisException:
+        return materialize(rows.withColumn(name, F.monotonically_increasing_id()), "numbered")
+    # One row per file.
+    files = materialize(paths.select("path", F.row_number().over(Window.orderBy("path")).alias("file")), "files")
+    own = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    placed = rows.select(own.alias("row"), file.alias("path"), place.alias("place"))
+    number = F.shiftleft(F.col("file").cast("bigint"), 40) + F.col("place")
+    return placed.join(F.broadcast(files), "path").select(
+        *[F.col("row")[c].alias(c) for c in rows.columns], number.alias(name))
+
+
 def fresh_name(prefix: str) -> str:
     """A database or table name nobody else uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
