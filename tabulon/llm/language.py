@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -212,6 +212,21 @@ def train(
     return build_model(samples)
 
 
+def language_of(model: LanguageModel, text: Column) -> Column:
+    """The language of a text as a column, for rows whose other columns stay as they are; see ``identify``."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
+    @F.pandas_udf("string")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            sizes = texts.str.len().fillna(0).cumsum() // BATCH_BYTES
+            found = [name for _, part in texts.groupby(sizes, sort=False) for name in shared.value.predict(part.tolist())[0]]
+            yield pd.Series(found, dtype=object)
+
+    # Otherwise a filter on the result would identify every text a second time.
+    return predicted.asNondeterministic()(text)
+
+
 def identify(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

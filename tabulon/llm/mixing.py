@@ -54,29 +54,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cei
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    weights: Sequence[float] = WEIGHTS,
-    share: float = 1.5,
-    ceiling: float = 2.0,
+def _shares(
+    docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float], share: float, ceiling: float
 ) -> DataFrame:
-    """How many words of each document the mix takes.
-
-    Returns id, size (words), source_size, target (its source's, in words) and
-    taken. A source whose target exceeds its size is repeated: whole passes
-    first, then a last pass cut at the exact budget, so one document per source
-    may be taken in part. NULL sources form one source, sorted last; NULL and
-    empty texts have size 0 and nothing is taken of them. An empty table gives
-    an empty result. Reruns agree, as keys depend on ids only.
-    """
-    name = F.col(f"`{source_col}`")
-    source = F.struct(name.isNull().alias("missing"), F.coalesce(name.cast("string"), F.lit("")).alias("name"))
+    """What the mix takes of each document: ``passes`` times its whole text, and ``rest`` words in the last pass."""
     ids = F.col(f"`{id_col}`")
     sized = materialize(
-        docs.select(ids.alias("id"), source.alias("source"), word_count(F.col(f"`{text_col}`")).alias("size")),
+        docs.select(ids.alias("id"), source_key(source_col).alias("source"), word_count(F.col(f"`{text_col}`")).alias("size")),
         "mix-sizes",
     )
     ranged = materialize(
@@ -99,9 +83,36 @@ def mix_sources(
     )
     budget = F.round("target").cast("bigint")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("bigint")
-    rest = budget - passes * F.col("source_size") - F.col("offset") - F.col("inside")
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select(
+    rest = budget - F.col("passes") * F.col("source_size") - F.col("offset") - F.col("inside")
+    return placed.withColumn("passes", passes).withColumn("rest", F.greatest(F.lit(0), F.least(F.col("size"), rest)))
+
+
+def source_key(source_col: str) -> Column:
+    """A source by name; a missing one is a source of its own and comes last."""
+    name = F.col(f"`{source_col}`")
+    return F.struct(name.isNull().alias("missing"), F.coalesce(name.cast("string"), F.lit("")).alias("name"))
+
+
+def mix_sources(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    ceiling: float = 2.0,
+) -> DataFrame:
+    """How many words of each document the mix takes.
+
+    Returns id, size (words), source_size, target (its source's, in words) and
+    taken. A source whose target exceeds its size is repeated: whole passes
+    first, then a last pass cut at the exact budget, so one document per source
+    may be taken in part. NULL sources form one source, sorted last; NULL and
+    empty texts have size 0 and nothing is taken of them. An empty table gives
+    an empty result. Reruns agree, as keys depend on ids only.
+    """
+    taken = F.col("passes") * F.col("size") + F.col("rest")
+    return _shares(docs, id_col, text_col, source_col, weights, share, ceiling).select(
         F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("bigint").alias("taken")
     )
 
@@ -112,22 +123,39 @@ def first_words(text: Column, n: Column) -> Column:
     return F.regexp_substr(text, pattern)
 
 
-def take_mix(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def take_mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    share: float = 1.5,
+    ceiling: float = 2.0,
+) -> DataFrame:
     """The mixed corpus: each document once per pass that takes it, same columns.
 
-    Ids are expected to be unique. The document in which a source's budget ends
-    is cut there. Documents without an id, or of which nothing is taken, go.
+    Takes the words that ``mix_sources`` gives for the same arguments. One row
+    per source says how often all of it is taken and at which document its last
+    pass ends, so texts stay where they are. Ids must be unique; other columns
+    may have any name. The document in which a source's budget ends is cut there.
+    Documents without a word go, and an empty table gives an empty result.
     """
-    chosen = mix.filter(F.col("taken") > 0).select(
-        F.col(f"`{id_col}`").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
-    )
-    joined = docs.join(chosen, F.col(f"`{id_col}`") == F.col("_id"))
-    copies = joined.withColumn(
-        "_left", F.explode(F.transform(
-            F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1),
-            lambda i: F.col("_taken") - i * F.col("_size"),
-        ))
+    shares = _shares(docs, id_col, text_col, source_col, weights, share, ceiling)
+    place = F.struct(F.xxhash64("id").alias("key"), F.col("id").alias("id"))
+    last = F.max(F.when(F.col("rest") > 0, F.struct(place.alias("place"), "rest", "size")))
+    cuts = materialize(
+        shares.groupBy("source").agg(F.first("passes").alias("passes"), last.alias("last")), "mix-cuts"
+    ).withColumnRenamed("source", "from")
+    text, ids = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
+    rows = docs.filter(F.regexp_like(text, F.lit(WORD))).select(
+        F.struct("*").alias("document"), source_key(source_col).alias("source"),
+        F.struct(F.xxhash64(ids).alias("key"), ids.alias("id")).alias("place"),
     )
-    text = F.col(f"`{text_col}`")
-    cut = F.when(F.col("_left") < F.col("_size"), first_words(text, F.col("_left"))).otherwise(text)
-    return copies.select(*[cut.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    end = F.col("last.place")
+    times = F.col("passes") + F.coalesce((F.col("place") <= end).cast("int"), F.lit(0))
+    taken = rows.join(cuts, F.col("source") == F.col("from")).filter(times > 0).withColumn(
+        "turn", F.explode(F.sequence(F.lit(1).cast("bigint"), times)))
+    ends = (F.col("turn") > F.col("passes")) & (F.col("place") == end) & (F.col("last.rest") < F.col("last.size"))
+    whole = F.col("document")[text_col]
+    cut = F.when(ends, first_words(whole, F.col("last.rest"))).otherwise(whole)
+    return taken.select(*[(cut if c == text_col else F.col("document")[c]).alias(c) for c in docs.columns])

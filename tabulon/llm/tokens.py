@@ -33,7 +33,7 @@ from tabulon.session import materialize
 # Texts are encoded, and ids are read back, in pieces of about so many bytes.
 PIECE = 1 << 23
 WORDS_AT_ONCE = 50
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def _stretches(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -11,6 +12,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tabulon.llm import exact_dedup, language, quality, queries, simhash
 from tabulon.llm.components import connected_components
@@ -19,6 +22,7 @@ from tabulon.llm.exact_dedup import combine, exact_duplicates, fingerprint
 from tabulon.llm.mixing import mix_sources, take_mix
 from tabulon.llm.packing import CAPACITIES, best_fit, pack_documents
 from tabulon.llm.simhash import near_duplicates
+from tabulon.session import ensure_checkpoint_dir
 
 SPACE = "[ \t\n\r\x0b\x0c]+"
 SCHEMA = "doc_id long, text string, source string, lang string, size long, kept boolean"
@@ -159,8 +163,10 @@ def test_source_mix(odd_docs, documents):
 
 def test_the_mixed_corpus_holds_the_words_taken(documents):
     mix = mix_sources(documents)
-    out = take_mix(documents, mix)
-    assert out.columns == documents.columns
+    # Extra columns may have the names that the operator uses itself.
+    clashing = documents.withColumns({c: F.lit(c) for c in ("id", "from", "place", "last", "passes", "turn", "document", "_id")})
+    out = take_mix(clashing)
+    assert out.columns == clashing.columns and out.filter("last = 'last' AND `from` = 'from'").count() == out.count()
     words = Counter()
     for r in out.collect():
         words[r["doc_id"]] += len(re.findall(r"[^\x20\x09-\x0D]+", r["text"]))
@@ -326,3 +332,18 @@ def test_pipeline_keeps_texts_without_known_languages(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.with_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 5]
+
+
+def test_pipeline_names_missing_languages(documents):
+    known = {r["doc_id"]: r["lang"] for r in documents.collect()}
+    gaps = documents.withColumn("lang", F.when(F.crc32(F.col("doc_id").cast("string")) % 3 > 0, F.col("lang")))
+    named = corpus_pipeline.with_language(documents.sparkSession, gaps, "").collect()
+    right = [r["lang"] == known[r["doc_id"]] for r in named if known[r["doc_id"]]]
+    assert sum(right) > 0.98 * len(right) and all(r["lang"] for r in named)
+
+
+def test_pipeline_leaves_only_its_result(spark, sf_dir):
+    work = os.path.join(ensure_checkpoint_dir(spark).removeprefix("file:"), "work")
+    before = set(os.listdir(work)) if os.path.isdir(work) else set()
+    result = corpus_pipeline.run(spark, sf_dir)
+    assert len(set(os.listdir(work)) - before) == 1 and result.count() > 0
