@@ -11,20 +11,15 @@ from pyspark.sql import functions as F
 
 from tabulon.llm import language
 from tabulon.llm.exact_dedup import exact_duplicates
-from tabulon.llm.mixing import mix_sources, take_mix
+from tabulon.llm.mixing import take_mix
 from tabulon.llm.packing import pack_documents
 from tabulon.llm.simhash import near_duplicates
-from tabulon.session import materialize
+from tabulon.session import fresh_dir, materialize, numbered, remove_dir, working_dirs
 
 # Ids may be missing or shared, so rows are told apart by a number of their own.
 ROW = "_row_number"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a unique number per row, stored so that every later read sees the same numbers."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """Numbered documents other than the given ones, without their numbers. The numbers to drop are stored first: a
     short list is then sent to every task, and the texts stay where they are."""
@@ -32,32 +27,36 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose text has a language; those without any letters go, whether or not a language is known."""
-    rows = _numbered(docs)
-    model = language.train(rows, id_col=ROW)
+    """Keep documents whose text has a language, and name it where it isn't known.
+
+    Those without any letters go. Without any known language, the others stay as they are.
+    """
+    model = language.train(numbered(docs, ROW), id_col=ROW)
     if not model.languages:
-        return _without(rows, rows.filter(~language.has_letters(F.col("text"))))
-    found = language.identify(rows, model, ROW)
-    return _without(rows, found.filter(F.col("lang_pred") == language.UNDETERMINED))
+        return docs.filter(language.has_letters(F.col("text")))
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    found = docs.select(own, language.language_of(model, F.col("text")).alias("found"))
+    named = F.coalesce(F.col("document")["lang"], F.col("found"))
+    return found.filter(F.col("found") != language.UNDETERMINED).select(
+        *[(named if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal text."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
     return _without(rows, exact_duplicates(rows, ROW).filter(~F.col("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: three-word shingles, three bits at most."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
     found = near_duplicates(rows, 3, 3, ROW)
     return _without(rows, found.filter(F.col(ROW) != F.col("component_id")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights, repeating or cutting them."""
-    rows = _numbered(docs)
-    return take_mix(rows, mix_sources(rows, ROW), ROW).drop(ROW)
+    return take_mix(numbered(docs, ROW), ROW).drop(ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -75,8 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table, each written as Parquet and read again."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """All stages over the documents table, each written as Parquet and read again.
+
+    What a stage stores on its way goes once its output is written, and that once the next stage has read it.
+    """
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        with working_dirs(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        if before:
+            remove_dir(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
