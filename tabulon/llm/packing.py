@@ -12,21 +12,21 @@ so nothing is shuffled; what this leaves unfilled is a few sequences per task.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.mixing import WORD, word_count
 
 CAPACITIES = (512, 1024, 2048, 4096)
 AT_ONCE = 8192
-AT_ONCE_CHARS = 1 << 25
+PLACE = "piece: int, words: int, sequence_id: bigint, capacity: int, position: int"
+PLACE_NAMES = [field.split(":")[0] for field in PLACE.split(", ")]
 
 
 def training_cost(capacity: int) -> float:
@@ -86,12 +86,10 @@ def best_fit(
     return bins, offsets, np.array(capacities)[np.searchsorted(capacities, content)]
 
 
-def _pieces(text: str, size: int, most: int) -> list[str]:
-    """A text cut after every ``most`` words; white space goes with the word after it."""
-    if size <= most:
-        return [text]
-    ends = [m.end() for m in re.finditer(WORD, text)][most - 1:-1:most]
-    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True)]
+def _pieces(text: Column, most: int) -> Column:
+    """A text cut after every ``most`` words; white space goes with the word after it, or the last one at the end."""
+    spaces = r"[\x20\x09-\x0D]"
+    return F.regexp_extract_all(text, F.lit(rf"(?:{spaces}*+{WORD}+){{1,{most}}}+(?:{spaces}++\z)?"), F.lit(0))
 
 
 def pack_documents(
@@ -109,41 +107,46 @@ def pack_documents(
     """
     text = F.col(f"`{text_col}`")
     rows = docs.select(
-        F.col(f"`{id_col}`").alias("id"), word_count(text).alias("size"), *[text.alias("text")] * with_text
+        F.col(f"`{id_col}`").alias("id"), word_count(text).alias("size"),
+        *[F.coalesce(text, F.lit("")).alias("text")] * with_text,
     )
     most = max(capacities)
-    id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, piece int, words int, sequence_id bigint, capacity int, position int"
 
-    def packed(rows: pd.DataFrame, first: int) -> tuple[pd.DataFrame, int]:
-        size = rows["size"].to_numpy()
+    def packed(size: np.ndarray, first: int) -> tuple[pa.Array, int]:
         count = np.maximum(1, -(-size // most))
-        owner = np.repeat(np.arange(len(rows)), count)
-        piece = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        words = np.minimum(size[owner] - piece * most, most)
-        out = pd.DataFrame({"id": rows["id"].to_numpy()[owner], "piece": piece, "words": words})
-        filled = np.flatnonzero(words)
+        piece = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        words = np.minimum(np.repeat(size, count) - piece * most, most)
+        filled = words > 0
         bins, offsets, sizes = best_fit(words[filled], capacities)
-        for name, values in (("sequence_id", first + bins), ("capacity", sizes[bins]), ("position", offsets)):
-            out[name] = pd.Series(values, index=filled, dtype="Int64").reindex(out.index)
-        if with_text:
-            out["text"] = [p for t, n in zip(rows["text"], size, strict=True) for p in _pieces(t or "", n, most)]
-        return out, first + len(sizes)
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        placed = np.zeros((3, len(words)), np.int64)
+        placed[:, filled] = first + bins, sizes[bins], offsets
+        columns = [pa.array(piece.astype(np.int32)), pa.array(words.astype(np.int32))]
+        columns += [pa.array(v.astype(t), mask=~filled) for v, t in zip(placed, (np.int64, np.int32, np.int32), strict=True)]
+        ends = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, PLACE_NAMES)), first + len(sizes)
+
+    # Only word counts go to Python; ids and texts wait in Spark, which can spill them.
+    @F.arrow_udf(f"array<struct<{PLACE}>>")
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Task numbers keep the sequences of different tasks apart.
         first = TaskContext.get().partitionId() << 33
-        waiting: list[pd.DataFrame] = []
-        held = chars = 0
+        waiting: list[np.ndarray] = []
         for batch in batches:
-            waiting.append(batch)
-            held += len(batch)
-            chars += int(batch["text"].str.len().sum()) if with_text else 0
-            if held >= AT_ONCE or chars >= AT_ONCE_CHARS:
-                out, first = packed(pd.concat(waiting, ignore_index=True), first)
+            waiting.append(batch.to_numpy())
+            if sum(map(len, waiting)) >= AT_ONCE:
+                out, first = packed(np.concatenate(waiting), first)
                 yield out
-                waiting, held, chars = [], 0, 0
-        if held:
-            yield packed(pd.concat(waiting, ignore_index=True), first)[0]
-
-    return rows.mapInPandas(pack, schema + ", text string" * with_text).withColumnRenamed("id", id_col)
+                waiting = []
+        if waiting:
+            yield packed(np.concatenate(waiting), first)[0]
+
+    placed = rows.withColumn("places", places.asNondeterministic()("size"))
+    each = F.col("places")
+    if with_text:
+        # Cut once per document, before there is a row per piece.
+        whole = F.when(F.col("size") <= most, F.array("text")).otherwise(_pieces(F.col("text"), most))
+        each = F.arrays_zip("places", whole.alias("text"))
+    found = placed.select("id", F.explode(each).alias("place"))
+    place = F.col("place.places" if with_text else "place")
+    texts = [F.col("place.text")] * with_text
+    return found.select(F.col("id").alias(id_col), *[place[n].alias(n) for n in PLACE_NAMES], *texts)
