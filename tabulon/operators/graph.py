@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators.relational import salted_join
-from tabulon.session import materialize
+from tabulon.session import fresh_dir, materialize, remove_dir
 from tabulon.sources.files import parse_adjacency
 
 
@@ -113,3 +113,50 @@ def friend_suggestions(adjacency: DataFrame, most: int = 10) -> DataFrame:
     new = shared.join(links.withColumnRenamed("friend", "suggested"), ["user", "suggested"], "left_anti")
     order = Window.partitionBy("user").orderBy(F.desc("shared_friends"), "suggested")
     return new.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= most)
+
+
+def friend_influence(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """How influential each user is: ``user, influence``, adding up to 1.
+
+    A user passes on a share ``damping`` of its influence in equal parts to the
+    friends it lists; one who lists nobody passes it on to all users. The rest
+    is dealt out evenly. This is repeated until no value changes by more than
+    ``tolerance`` of itself. Every round is stored and replaces the one before,
+    so a lost executor costs one round at most. An empty table gives an empty result.
+    """
+    spark = adjacency.sparkSession
+    links = materialize(friend_links(adjacency), "friend-links")
+    listed = links.groupBy("user").agg(F.count(F.lit(1)).alias("friends"))
+    popular = links.groupBy(F.col("friend").alias("user")).agg(F.count(F.lit(1)).alias("fans"))
+    users = materialize(listed.join(popular, "user", "full"), "friend-counts")
+    totals = users.agg(F.count(F.lit(1)), F.sum("fans")).first()
+    if not totals[0]:
+        return users.select("user", F.lit(0.0).alias("influence"))
+    # Each user also has a link to itself that passes nothing on, which carries its own row into the next round.
+    shares = links.join(users.select("user", "friends"), "user").select("user", "friend", (1 / F.col("friends")).alias("part"))
+    own = users.select("user", F.col("user").alias("friend"), F.lit(0.0).alias("part"))
+    shares = materialize(shares.unionByName(own), "friend-shares")
+    # How many list a user is close to its influence already.
+    first = (1 - damping) / totals[0] + damping * F.coalesce("fans", F.lit(0)) / totals[1]
+    state = users.select("user", first.alias("influence"), F.col("friends").isNull().alias("alone"))
+    path = None
+    while True:
+        before, path = path, fresh_dir(spark, "influence")
+        state.write.parquet(path)
+        if before:
+            remove_dir(spark, before)
+        state = spark.read.parquet(path)
+        checks = [F.coalesce(F.sum(F.when(F.col("alone"), F.col("influence"))), F.lit(0.0))]
+        if before:
+            checks.append(F.max(F.abs(F.col("influence") / F.col("before") - 1)))
+        idle, *changes = state.agg(*checks).first()
+        if changes and changes[0] <= tolerance:
+            return state.select("user", "influence")
+        itself = F.col("user") == F.col("friend")
+        received = state.select("user", "influence", "alone").join(shares, "user").groupBy("friend").agg(
+            F.sum(F.col("influence") * F.col("part")).alias("received"),
+            F.max(F.when(itself, F.col("influence"))).alias("before"), F.max(F.when(itself, F.col("alone"))).alias("alone"),
+        )
+        even = (1 - damping + damping * idle) / totals[0]
+        state = received.select(
+            F.col("friend").alias("user"), (even + damping * F.col("received")).alias("influence"), "before", "alone")

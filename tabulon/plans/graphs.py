@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.operators.graph import friend_influence as influence
 from tabulon.operators.graph import friend_suggestions as suggestions
 from tabulon.operators.graph import mutual_friends_compact as mutual_friends_of_characters
 from tabulon.operators.graph import mutual_friends_from_lines
@@ -154,3 +155,8 @@ SELECT u AS user_id, CAST(row_number() OVER (PARTITION BY u ORDER BY n DESC, w)
        w AS suggested_id, n AS shared_friends
 FROM shared QUALIFY position <= 10
 """
+
+
+def friend_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How influential each user is: one whom influential users list is influential too."""
+    return influence(parse_adjacency(read_table(spark, folder, "adjacency_lines"))).withColumnRenamed("user", "user_id")

@@ -205,14 +205,18 @@ FROM ({MESSAGES_SQL})
 """
 
 
+def sent_time(created_at: Column) -> Column:
+    """When a message was written, from text such as ``Sun Mar 01 00:01:19 +0000 2026``; the weekday is skipped."""
+    return F.try_to_timestamp(F.substring(created_at, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
+
+
 def message_author_sessions(spark: SparkSession, folder: str, pause_minutes: int = 30) -> DataFrame:
     """Each author's sessions: runs of messages without a pause of more than thirty minutes.
 
     Redelivered messages count once; messages without an author or a readable
     time are left out. Times are in UTC.
     """
-    sent = F.try_to_timestamp(F.substring("created_at", 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy"))
-    timed = messages(spark, folder).distinct().withColumn("sent", sent).filter("user_id IS NOT NULL AND sent IS NOT NULL")
+    timed = messages(spark, folder).distinct().withColumn("sent", sent_time(F.col("created_at"))).filter("user_id IS NOT NULL AND sent IS NOT NULL")
     # Times have whole seconds, so a millisecond more includes a pause of exactly that length.
     session = F.session_window("sent", f"{pause_minutes} minutes 1 millisecond")
     found = timed.groupBy("user_id", session).agg(

@@ -11,8 +11,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from tabulon.plans.messages import MESSAGES_SQL, malformed_lines, parse_messages
+from pyspark.sql.streaming import StreamingQuery
+
+from tabulon.plans.messages import (
+    MESSAGE_AUTHOR_SESSIONS_SQL,
+    MESSAGE_COLUMNS,
+    MESSAGES_SQL,
+    malformed_lines,
+    parse_messages,
+    sent_time,
+)
 from tabulon.session import fresh_dir
 from tabulon.streaming import (
     batch_word_counts,
@@ -28,6 +36,7 @@ from tabulon.streaming import (
     write_batches,
     write_updates,
 )
+from tabulon.streaming.sessions import REPORTS, current_sessions, live_sessions
 
 LANDING_SCHEMA = (
     "received_at timestamp_ntz, tweet_id bigint, created_at string, text string, "
@@ -131,6 +140,7 @@ def stream_words_by_length(spark: SparkSession, folder: str, work: str | None =
     """Per ten-second interval and length, the sorted words with repeats."""
     outputs = {"lengths": lambda b: batch_word_lengths(_parsed(b), 10)}
     sink = run_stream(spark, folder, outputs, work)
+    # The lists are as long as an interval is busy; stream_word_lengths_long has the same words in bounded rows.
     return words_by_length_lists(read_batches(spark, sink, "lengths", LENGTH_SCHEMA))
 
 
@@ -260,3 +270,106 @@ windows AS (SELECT user_lang, make_timestamp((pane - unnest(range(4))) * 5000000
 SELECT window_start, window_start + INTERVAL 20 SECOND AS window_end, user_lang, COUNT(*) AS messages
 FROM windows GROUP BY ALL
 """
+
+
+def stream_word_lengths_long(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Words of every length per ten-second interval, one row per word with its count."""
+    sink = run_stream(spark, folder, {"lengths": lambda b: batch_word_lengths(_parsed(b), 10)}, work)
+    return sum_partials(read_batches(spark, sink, "lengths", LENGTH_SCHEMA), ["batch_start", "length", "word"])
+
+
+STREAM_WORD_LENGTHS_LONG_SQL = f"""
+WITH t AS ({_BATCH_TOKENS.format(s=10, src=MESSAGES_SQL)})
+SELECT batch_start, CAST(length(word) AS INTEGER) AS length, word, COUNT(*) AS count FROM t WHERE word <> '' GROUP BY ALL
+"""
+
+
+def arriving_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The message lines of a folder as a stream."""
+    source, name_glob = message_source(spark, folder)
+    return stream_files(spark, source, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
+
+
+def start_message_counts(spark: SparkSession, folder: str, work: str, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = 1000) -> list[StreamingQuery]:
+    """Count messages per author live: all that arrive, and each line once however often it comes.
+
+    The state of the second count is one digest per different line, kept for
+    good, so that no redelivery comes too late to be known. Started again with the
+    same ``work`` folder, both go on where they stopped.
+    """
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    lines = parse_messages(arriving_lines(spark, folder, max_files_per_trigger), "line", keep=("line",))
+    counts = {
+        "arrivals": lines.groupBy("user_id").count(),
+        "messages": lines.select("user_id", digest).dropDuplicates(["digest"]).groupBy("user_id").count(),
+    }
+    return [
+        write_updates(found, os.path.join(work, name), os.path.join(work, "checkpoint", name), trigger)
+        for name, found in counts.items()
+    ]
+
+
+def message_counts_so_far(spark: SparkSession, work: str) -> DataFrame:
+    """The newest counts of every author, also while the stream runs."""
+    arrivals, messages = (
+        latest_updates(read_batches(spark, work, name, "user_id bigint, count bigint"), ["user_id"], "count")
+        for name in ("arrivals", "messages")
+    )
+    once = messages.select(F.col("user_id").alias("author"), F.col("count").alias("messages"))
+    return arrivals.join(once, F.col("user_id").eqNullSafe(F.col("author"))).select(
+        "user_id", "messages", (F.col("count") - F.col("messages")).alias("redelivered"))
+
+
+def stream_message_counts_once(
+    spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = 1000
+) -> DataFrame:
+    """Messages per author, redelivered ones counted apart, however much later they come again."""
+    work = work or fresh_dir(spark, "counts-once")
+    for query in start_message_counts(spark, folder, work, max_files_per_trigger=max_files_per_trigger):
+        query.awaitTermination()
+    return message_counts_so_far(spark, work)
+
+
+STREAM_MESSAGE_COUNTS_ONCE_SQL = f"""
+SELECT user_id, COUNT(DISTINCT line) AS messages, COUNT(*) - COUNT(DISTINCT line) AS redelivered
+FROM ({MESSAGES_SQL.replace("SELECT", "SELECT line,", 1)}) GROUP BY user_id
+"""
+
+
+def start_author_sessions(spark: SparkSession, folder: str, work: str, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = 1000, pause_minutes: float = 30) -> StreamingQuery:
+    """Follow the sessions of every author live; a message that comes again counts once.
+
+    Started again with the same ``work`` folder, it goes on where it stopped.
+    """
+    parsed = parse_messages(arriving_lines(spark, folder, max_files_per_trigger), "line")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*MESSAGE_COLUMNS)), 256)).alias("digest")
+    timed = parsed.select("user_id", F.unix_seconds(sent_time(F.col("created_at"))).alias("sent"), digest)
+    once = timed.filter("user_id IS NOT NULL AND sent IS NOT NULL").dropDuplicates(["digest"])
+    reports = live_sessions(once.select("user_id", "sent"), round(pause_minutes * 60))
+    # Timers need batches even when nothing arrives. A run over the files present would never end with them.
+    idle_batches = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(idle_batches)
+    spark.conf.set(idle_batches, "true" if trigger else "false")
+    try:
+        return write_updates(reports, os.path.join(work, "sessions"), os.path.join(work, "checkpoint"), trigger)
+    finally:
+        spark.conf.set(idle_batches, before)
+
+
+def author_sessions_so_far(spark: SparkSession, work: str) -> DataFrame:
+    """Every session as last reported, with ``ended``, also while the stream runs."""
+    return current_sessions(read_batches(spark, work, "sessions", REPORTS))
+
+
+def stream_author_sessions(
+    spark: SparkSession, folder: str, work: str | None = None, max_files_per_trigger: int | None = 1000
+) -> DataFrame:
+    """Sessions of each author, followed live, those still open included."""
+    work = work or fresh_dir(spark, "author-sessions")
+    start_author_sessions(spark, folder, work, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return author_sessions_so_far(spark, work).drop("ended")
+
+
+STREAM_AUTHOR_SESSIONS_SQL = MESSAGE_AUTHOR_SESSIONS_SQL

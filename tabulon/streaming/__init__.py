@@ -88,14 +88,18 @@ def write_batches(
 
 
 def read_batches(spark: SparkSession, sink: str, name: str, schema: str) -> DataFrame:
-    """All committed micro-batch outputs of one kind; empty when none exist."""
+    """All finished micro-batch outputs of one kind; empty when none exist.
+
+    A folder that is still being written, or was left half written, has no
+    success marker yet and is skipped.
+    """
     path = os.path.join(sink, name)
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema + ", batch_id bigint")
-        raise
+    markers = spark._jvm.org.apache.hadoop.fs.Path(path, "batch_id=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    folders = [str(status.getPath().getParent()) for status in found or []]
+    if not folders:
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.schema(schema + ", batch_id bigint").option("basePath", path).parquet(*folders)
 
 
 # --- micro-batch transforms --------------------------------------------------
