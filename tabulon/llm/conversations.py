@@ -135,7 +135,7 @@ def _sorted_turns(turns: DataFrame, conversation: Column, turn: Column, role: Co
     rows = turns.select(
         conversation.alias("conversation"), turn.alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
         F.coalesce(text, F.lit("")).alias("text"),
-    ).withColumns({"digest": F.sha2(F.concat_ws(":", "role", "text"), 256),
+    ).withColumns({"digest": F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256),
                    "place": F.struct(F.col("turn").isNotNull().alias("known"), F.col("turn").alias("turn"))})
     again = rows.groupBy(F.struct("conversation").alias("key"), "digest").agg(
         F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last").select("key", "digest", "first")
