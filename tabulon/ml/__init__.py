@@ -285,8 +285,9 @@ def classify(train: DataFrame, features: Sequence[str] | str, label: str, model:
         check_features(features, label)
         stages.append(VectorAssembler(inputCols=list(features), outputCol="_fvec_raw"))
         src = "_fvec_raw"
+    # Unknown labels would be a class of their own, which isn't needed when all rows are known.
     stages.append(StringIndexer(inputCol=label, outputCol="_label_idx", stringOrderType="frequencyDesc",
-                                handleInvalid="keep"))
+                                handleInvalid="keep" if all_rows is None else "error"))
     stages.append(VectorIndexer(inputCol=src, outputCol="_fvec", maxCategories=max_categories,
                                 handleInvalid="keep"))
     if model == "decision_tree":

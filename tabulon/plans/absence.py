@@ -8,7 +8,8 @@ the training or test split, so reruns and repartitioning change nothing.
 
 from __future__ import annotations
 
-import logging
+import math
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import trimmed_int_or_null
 from tabulon.ml import (
-    accuracy,
     categorical_values,
     check_features,
     classify,
@@ -30,8 +30,6 @@ from tabulon.ml import (
 from tabulon.session import materialize
 from tabulon.sources.files import read_table
 
-log = logging.getLogger(__name__)
-
 ABSENCE_FEATURES = [
     "month_of_absence", "day_of_the_week", "reason_for_absence", "transportation_expense",
     "distance_from_residence_to_work", "service_time", "age", "work_load_average_day",
@@ -80,41 +78,76 @@ def _model_input(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(absence_split(spark, folder), "absence-features")
 
 
-def absence_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) -> DataFrame:
-    """Multinomial naive Bayes for the season, fitted on train, predicting every row.
+def _naive_bayes(split: DataFrame, smoothing: float = 1.0) -> tuple[DataFrame, str]:
+    """Every row with ``predicted``, and a summary of the model.
 
     The classes and their order come from the label index over all rows
     (falling frequency), so a season missing from the training rows is still
     a class; the model is fitted on the training rows only, and predictions
     are season values.
     """
-    split = _model_input(spark, folder)
     labels = [r.label for r in label_index(split, "seasons").orderBy("index").collect()]
     model = fit_naive_bayes(split.filter(F.col("split") == "train"), "features", "seasons", labels,
                             len(ABSENCE_FEATURES), smoothing)
+    lines = [f"Multinomial naive Bayes with {len(labels)} classes"]
+    for label, prior, weights in zip(model.labels, model.log_prior, model.log_weight, strict=True):
+        heaviest = sorted(zip(weights, ABSENCE_FEATURES, strict=True), reverse=True)[:3]
+        lines.append(f"  {label}: prior {math.exp(prior):.4f}, heaviest features {', '.join(name for _, name in heaviest)}")
     scored = model.predict(split, "features", "_pred_label")
-    out = scored.select("id", "split", "seasons", F.col("_pred_label").cast("double").alias("predicted"))
-    test_acc = accuracy(out.filter(F.col("split") == "test"), "seasons", "predicted").first()
-    log.info("naive Bayes test accuracy: %s", test_acc.accuracy if test_acc else None)
-    return out
+    return scored.withColumn("predicted", F.col("_pred_label").cast("double")), "\n".join(lines)
 
 
-def _fit_and_score(spark: SparkSession, folder: str, label: str, features, model: str, out: str) -> DataFrame:
-    split = _model_input(spark, folder)
-    if isinstance(features, list):
+def absence_naive_bayes(spark: SparkSession, folder: str, smoothing: float = 1.0) -> DataFrame:
+    """Multinomial naive Bayes for the season, fitted on train, predicting every row.
+
+    ``absence_model_report`` has its accuracy on the test rows.
+    """
+    return _naive_bayes(_model_input(spark, folder), smoothing)[0].select("id", "split", "seasons", "predicted")
+
+
+def _tree_model(split: DataFrame, label: str, features: list[str] | None, model: str) -> tuple[DataFrame, str]:
+    """The test rows with ``predicted``, and a summary of the model."""
+    if features:
         pos = {n: i for i, n in enumerate(ABSENCE_FEATURES)}
         split = split.withColumn(
             "features", F.array(*[F.col("features")[pos[f]] for f in features])
         )
     data = split.withColumn("fvec", array_to_vector(F.col("features")))
-    train = data.filter(F.col("split") == "train")
-    test = data.filter(F.col("split") == "test")
-    fitted = classify(train, "fvec", label, model, all_rows=data)
-    scored = fitted.transform(test).select("id", label, F.col("_pred_label").cast("double").alias(out))
-    summary = accuracy(scored, label, out).first()
-    log.info("%s on %s: test accuracy %s, error %s; %s", model, label,
-             summary.accuracy, summary.error, fitted.stages[-2])
-    return scored
+    fitted = classify(data.filter(F.col("split") == "train"), "fvec", label, model, all_rows=data)
+    scored = fitted.transform(data.filter(F.col("split") == "test"))
+    return scored.withColumn("predicted", F.col("_pred_label").cast("double")), fitted.stages[-2].toDebugString
+
+
+def _fit_and_score(spark: SparkSession, folder: str, label: str, features, model: str, out: str) -> DataFrame:
+    scored, _ = _tree_model(_model_input(spark, folder), label, features, model)
+    return scored.select("id", label, F.col("predicted").alias(out))
+
+
+def absence_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The three classifiers on the same test rows: accuracy, error and a summary of each model.
+
+    ``baseline`` is the accuracy of always naming the commonest label of the
+    training rows, the smaller one of equally common ones.
+    """
+    split = _model_input(spark, folder)
+    is_test = F.col("split") == "test"
+    reports = []
+    for model, label, (scored, summary) in (
+        ("naive_bayes", "seasons", _naive_bayes(split)),
+        ("decision_tree", "seasons", _tree_model(split, "seasons", TREE_FEATURES, "decision_tree")),
+        ("random_forest", "disciplinary_failure", _tree_model(split, "disciplinary_failure", None, "random_forest")),
+    ):
+        common = split.filter(~is_test).groupBy(label).count().orderBy(F.desc("count"), label).first()
+        right = [F.col(label) == F.col("predicted"), F.col(label) == F.lit(common[0] if common else None)]
+        counts = scored.filter(is_test).agg(F.count(F.lit(1)).alias("test_rows"), *[
+            F.count_if(r).alias(n) for r, n in zip(right, ("correct", "usual"), strict=True)])
+        share = F.try_divide(F.col("correct"), F.col("test_rows"))
+        reports.append(counts.select(
+            F.lit(model).alias("model"), F.lit(label).alias("label"), "test_rows", "correct", share.alias("accuracy"),
+            (1 - share).alias("error"), F.try_divide(F.col("usual"), F.col("test_rows")).alias("baseline"),
+            F.lit(summary).alias("summary"),
+        ))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def absence_decision_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.operators.cells import (
@@ -218,6 +218,11 @@ MIGRATED = {
 MIGRATED_DATES = ("joined_date", "last_activity", "trial_end_date")
 
 
+def member_number() -> Column:
+    """The number that a row key stands for; NULL if it is no plain number."""
+    return F.when(F.col("row_key").rlike(r"\A(0|-?[1-9][0-9]*)\z"), F.col("row_key").try_cast("bigint"))
+
+
 def typed_members(stored: DataFrame) -> DataFrame:
     """One typed row per member from stored cells; ``user_id`` is NULL where the row key is no plain number.
 
@@ -232,9 +237,8 @@ def typed_members(stored: DataFrame) -> DataFrame:
         return value.alias(name)
 
     moved = F.concat_ws(":", "family", "qualifier").isin([f"{f}:{c}" for c, f in MIGRATED.items()])
-    number = F.when(F.col("row_key").rlike(r"\A(0|-?[1-9][0-9]*)\z"), F.col("row_key").try_cast("bigint"))
     rows = stored.filter(moved).groupBy("row_key").agg(*[current(c, f) for c, f in MIGRATED.items()])
-    return rows.select(number.alias("user_id"), *rows.columns)
+    return rows.select(member_number().alias("user_id"), *rows.columns)
 
 
 def member_table_migration(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
@@ -254,8 +258,7 @@ def member_table_migration(spark: SparkSession, folder: str, quarantine: str | N
         "user_id",
     )
     load_into(spark, new, rows.filter("user_id IS NOT NULL").select("user_id", *MIGRATED))
-    unusable = rows.filter("user_id IS NULL").select("row_key")
-    stored.join(unusable, "row_key", "left_semi").write.parquet(quarantine or fresh_dir(spark, "members-quarantine"))
+    stored.filter(member_number().isNull()).write.parquet(quarantine or fresh_dir(spark, "members-quarantine"))
     drop_table(spark, old)
     return spark.table(new)
 

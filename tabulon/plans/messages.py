@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import logging
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from tabulon.operators.custom import flat_map, map_column, merge_by_key
 from tabulon.operators.text import char_count, token_stats, word_count, word_lengths
 from tabulon.session import fresh_dir, fresh_name, materialize
 from tabulon.sources.catalog import create_database, create_external_table
+from tabulon.sources.feeds import read_feed
 from tabulon.sources.files import read_table
 
 log = logging.getLogger(__name__)
@@ -324,3 +326,61 @@ def message_key_terms(spark: SparkSession, folder: str, terms: int = 10) -> Data
         scored.withColumn("rank", rank).withColumn("position", F.row_number().over(order))
         .filter(F.col("position") <= terms).select("user_id", "position", "term", "uses", "score")
     )
+
+
+def message_feed_import(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Messages from feed files in which they follow each other without line breaks."""
+    return parse_messages(read_feed(spark, files), "value")
+
+
+def json_inventory(texts: DataFrame, col: str) -> DataFrame:
+    """Every field of JSON texts at any depth: its ``path``, ``type`` and ``count``.
+
+    No field is declared. Texts are parsed once; then each level of nesting is
+    taken apart in turn, and only what is nested deeper is stored for the next one.
+    If an object holds a name twice, the last value counts.
+    """
+    spark = texts.sparkSession
+    schema = F.schema_of_variant("value")
+    kind = F.when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array")
+    kind = kind.when(schema == "STRING", "string").when(schema == "BOOLEAN", "boolean").when(schema == "VOID", "null")
+    repeated = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(repeated)
+    spark.conf.set(repeated, "true")
+    try:
+        values, counts = texts.select(F.lit("$").alias("path"), F.try_parse_json(F.col(col)).alias("value")), []
+        while True:
+            parts = values.withColumnsRenamed({"path": "above", "value": "whole"}).lateralJoin(
+                spark.tvf.variant_explode(F.col("whole").outer()))
+            step = F.when(F.col("key").isNull(), "[*]").otherwise(F.concat(F.lit("."), "key"))
+            typed = parts.select(F.concat("above", step).alias("path"), "value").withColumn(
+                "type", kind.otherwise("number"))
+            level = materialize(typed.groupBy("path", "type").agg(F.count(F.lit(1)).alias("count")), "fields")
+            counts.append(level)
+            nested = F.col("type").isin("object", "array")
+            if level.filter(nested).isEmpty():
+                return reduce(DataFrame.unionByName, counts)
+            values = materialize(typed.filter(nested).drop("type"), "nested")
+    finally:
+        spark.conf.set(repeated, before)
+
+
+def message_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the messages hold, at any depth, with their types and counts."""
+    lines = msg_lines(spark, folder)
+    return json_inventory(lines.filter(message_or_null(F.col("line")).isNotNull()), "line")
+
+
+MESSAGE_FIELD_INVENTORY_SQL = """
+WITH found AS (
+    SELECT unnest(t.path_types, recursive := true) FROM (
+        SELECT list_transform(
+            [('$.id'), ('$.created_at'), ('$.text'), ('$.user'), ('$.user.id'), ('$.user.screen_name'), ('$.user.lang')],
+            lambda p: {'path': p, 'kind': json_type(line, p)}) AS path_types
+        FROM msg_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+    ) t
+)
+SELECT path, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null'
+             WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type, COUNT(*) AS count
+FROM found WHERE kind IS NOT NULL GROUP BY ALL
+"""

@@ -88,6 +88,15 @@ def test_migration_keeps_no_old_table_and_fills_the_quarantine(spark, sf_dir):
     assert "members" in names and "member_cells" not in names
 
 
+def test_migration_loses_no_cells_of_unusable_keys(spark):
+    folder, quarantine = fresh_dir(spark, "cells"), fresh_dir(spark, "quarantine")
+    rows = [("abc", "friend", "7", 1, 1, "1"), ("12", "user_details", "user_name", 1, 2, "Ada"), ("012", "friend", "7", 1, 3, "1")]
+    spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, seq long, value string").write.parquet(
+        f"{folder}/member_cells.parquet")
+    assert [r["user_id"] for r in members.member_table_migration(spark, folder, quarantine).collect()] == [12]
+    assert {r["row_key"] for r in spark.read.parquet(quarantine).collect()} == {"abc", "012"}
+
+
 def test_open_versions_equal_the_snapshot(spark, sf_dir):
     history = subscribers.subscriber_history(spark, sf_dir).filter("valid_to IS NULL").drop("valid_from", "valid_to")
     assert_same_bag(spark_rows(history), spark_rows(subscribers.subscriber_apply_changes(spark, sf_dir)))
