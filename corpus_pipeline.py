@@ -18,6 +18,13 @@ from tabulon.session import fresh_dir, materialize, numbered, remove_dir, workin
 
 # Ids may be missing or shared, so rows are told apart by a number of their own.
 ROW = "_row_number"
+# Texts can be long, so tasks hand fewer rows to Python at once than Spark's default of 10,000.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(rows, str(min(BATCH_ROWS, int(spark.conf.get(rows)))))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -31,6 +38,7 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Those without any letters go. Without any known language, the others stay as they are.
     """
+    _small_batches(spark)
     model = language.train(numbered(docs, ROW), id_col=ROW)
     if not model.languages:
         return docs.filter(language.has_letters(F.col("text")))
@@ -43,12 +51,14 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with equal text."""
+    _small_batches(spark)
     rows = numbered(docs, ROW)
     return _without(rows, exact_duplicates(rows, ROW).filter(~F.col("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: three-word shingles, three bits at most."""
+    _small_batches(spark)
     rows = numbered(docs, ROW)
     found = near_duplicates(rows, 3, 3, ROW)
     return _without(rows, found.filter(F.col(ROW) != F.col("component_id")))
