@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # text is replaced by another control character of the same length first.
 MARK = "\u0000"
 CONTEXT_CHARS = 40
+# Positions are added up for this many pieces of a text at a time: every step of a fold copies what it has so far.
+PIECES = 128
 LOCAL_PART = "[A-Za-z0-9._%+-]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
@@ -116,6 +118,11 @@ KINDS = (
 )
 
 
+def after(starts: Column, pieces: Column, i: Column) -> Column:
+    """Where the piece after piece i starts, given the starts up to piece i."""
+    return F.element_at(starts, -1) + F.length(F.get(pieces, i))
+
+
 def _matches(text: Column, kind: Kind, rank: int) -> Column:
     """All valid matches of one kind, as an array of findings in text order.
 
@@ -126,7 +133,7 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
     if kind.needs:
         pieces = F.when(F.contains(text, F.lit(kind.needs)), pieces).otherwise(F.array(text))
 
-    def at(piece: Column, i: Column, start: Column, around: Column) -> Column:
+    def finding(piece: Column, start: Column, around: Column) -> Column:
         near = F.lower(around)
         hit = F.lit(False)
         for word in kind.words:
@@ -141,26 +148,28 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
             F.least(score, F.lit(1.0)).alias("score"),
         )
 
-    none = F.array().cast(
-        "array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>"
-    )
-
     def found(p: Column) -> Column:
-        def step(acc: Column, piece: Column) -> Column:
-            i, start = acc["i"], acc["pos"]
-            around = F.concat_ws(
-                " ", F.right(F.get(p, i - 1), F.lit(CONTEXT_CHARS)), F.left(F.get(p, i + 1), F.lit(CONTEXT_CHARS))
-            )
-            keep = (i % 2 == 1) & kind.valid(piece)
-            return F.struct(
-                (i + 1).alias("i"),
-                (start + F.length(piece)).alias("pos"),
-                F.when(keep, F.concat(acc["out"], F.array(at(piece, i, start, around))))
-                .otherwise(acc["out"]).alias("out"),
-            )
-
-        zero = F.struct(F.lit(0).alias("i"), F.lit(0).alias("pos"), none.alias("out"))
-        return F.aggregate(p, zero, step, lambda acc: acc["out"])
+        def block(begin: Column, number: Column) -> Column:
+            first = number * PIECES
+            places = F.sequence(first, F.least(first + PIECES, F.size(p)) - 1)
+            starts = F.aggregate(places, F.array(begin), lambda acc, i: F.concat(acc, F.array(after(acc, p, i))))
+            matches = F.filter(places, lambda i: (i % 2 == 1) & kind.valid(F.get(p, i)))
+
+            def at(starts: Column) -> Column:
+                return F.transform(matches, lambda i: finding(F.get(p, i), F.get(starts, i - first), F.concat_ws(
+                    " ", F.right(F.get(p, i - 1), F.lit(CONTEXT_CHARS)), F.left(F.get(p, i + 1), F.lit(CONTEXT_CHARS)))))
+
+            return F.flatten(F.transform(F.array(starts), at))
+
+        def end(acc: Column, first: Column) -> Column:
+            places = F.sequence(first, F.least(first + PIECES, F.size(p)) - 1)
+            length = F.aggregate(places, F.lit(0), lambda total, i: total + F.length(F.get(p, i)))
+            return F.concat(acc, F.array(F.element_at(acc, -1) + length))
+
+        ends = F.aggregate(F.sequence(F.lit(0), F.size(p) - 1, F.lit(PIECES)), F.array(F.lit(0)), end)
+        # Where each block begins: the end of the text begins none.
+        begins = F.transform(F.array(ends), lambda e: F.slice(e, 1, F.size(e) - 1))
+        return F.flatten(F.transform(F.flatten(begins), block))
 
     # The one-element array binds the pieces to a name, so they are split once.
     spans = F.flatten(F.transform(F.array(pieces), found))
