@@ -27,8 +27,8 @@ BLOCK = 1024
 FAN_OUT = 8
 # Room for rounding: projections are kept in double precision.
 SLACK = 1e-6
-# More than a product of two unit vectors can be off in single precision.
-ROUNDING = 1e-4
+# More than a product of two unit vectors can differ between ways to add it up.
+ROUNDING = 1e-12
 
 
 def unit_vectors(vectors: list, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,14 +152,15 @@ def compare_blocks(bound: float):
         length, right = rows["length"].to_numpy(), rows["right"].to_numpy()
         own = bool((rows["a"] == rows["b"]).all())
         left, other = (np.arange(len(rows)),) * 2 if own else (np.flatnonzero(~right), np.flatnonzero(right))
-        # Single precision finds the candidates; double precision decides.
-        short = unit.astype(np.float32)
-        u, v = np.nonzero(short[left] @ short[other].T >= bound - ROUNDING)
+        cosine = unit[left] @ unit[other].T
+        # Products this close to the bound are added up again, component by component and some rows at a time.
+        u, v = np.nonzero(np.abs(cosine - bound) <= ROUNDING)
+        for i in range(0, len(u), BLOCK):
+            a, b = u[i:i + BLOCK], v[i:i + BLOCK]
+            cosine[a, b] = np.einsum("ij,ij->i", unit[left[a]], unit[other[b]])
+        near = (cosine >= bound) & (length[left][:, None] == length[other])
+        u, v = np.nonzero(np.triu(near, 1) if own else near)
         u, v = left[u], other[v]
-        if own:
-            u, v = u[u < v], v[u < v]
-        near = (np.einsum("ij,ij->i", unit[u], unit[v]) >= bound) & (length[u] == length[v])
-        u, v = u[near], v[near]
         times = rows["times"].to_numpy()
         links = np.bincount(u, times[v], len(rows)) + np.bincount(v, times[u], len(rows))
         links = links.astype(np.int64)
