@@ -8,7 +8,7 @@ passages gives the document's score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -21,7 +21,8 @@ PASSAGE = 1024
 PAIR_BUCKETS = 96
 FEATURES = PAIR_BUCKETS + 10
 HIDDEN, GATE = 24, 12
-BATCH_BYTES = 1 << 22
+# Bytes that are encoded at once; a multiple of the passage size.
+SLICE = PASSAGE << 11
 
 
 @cache
@@ -39,7 +40,11 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs, classes, rng.integers(0, 1 << 62, 256, dtype=np.uint64)
 
 
-def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
+def encode(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of every text, and how many passages each text has.
 
     Passages are consecutive pieces of ``PASSAGE`` bytes, so the whole text is
@@ -48,7 +53,6 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     words, and how many words repeat the one before or another in the passage.
     """
     pairs, classes, random = _tables()
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     counts = np.array([max(1, -(-len(r) // PASSAGE)) for r in raw])
     total = int(counts.sum())
     # Texts start at multiples of the passage size, filled up with zero bytes.
@@ -105,15 +109,46 @@ class QualityModel:
         first = np.concatenate([[0], np.cumsum(counts)[:-1]])
         bag = np.repeat(np.arange(len(counts)), counts)
         energy = (tanh * gate) @ w["attend"]
-        energy = np.exp(energy - np.maximum.reduceat(energy, first)[bag])
-        attention = energy / np.add.reduceat(energy, first)[bag]
+        most = np.maximum.reduceat(energy, first)
+        energy = np.exp(energy - most[bag])
+        total = np.add.reduceat(energy, first)
+        attention = energy / total[bag]
         pooled = np.add.reduceat(h * attention[:, None], first)
         score = _sigmoid(pooled @ w["out"] + w["out_bias"])
         return {"x": x, "h": h, "tanh": tanh, "gate": gate, "bag": bag, "attention": attention,
-                "pooled": pooled, "score": score}
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        return self.forward(*encode(texts))["score"]
+                "pooled": pooled, "mass": most + np.log(total), "score": score}
+
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        """Score of each text. Long ones are encoded in slices, which weigh by the attention that each draws."""
+        owner, pooled, mass = [], [], []
+        waiting: list[bytes] = []
+
+        def flush() -> None:
+            found = self.forward(*encode(waiting))
+            pooled.append(found["pooled"])
+            mass.append(found["mass"])
+            waiting.clear()
+
+        size = 0
+        for i, text in enumerate(texts):
+            data = text_bytes(text)
+            for start in range(0, max(len(data), 1), SLICE):
+                waiting.append(data[start:start + SLICE])
+                owner.append(i)
+                size += len(waiting[-1]) + PASSAGE
+                if size >= SLICE:
+                    flush()
+                    size = 0
+        if waiting:
+            flush()
+        if not owner:
+            return np.zeros(0)
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        weight = np.concatenate(mass)
+        weight = np.exp(weight - np.maximum.reduceat(weight, first)[owner])
+        weight /= np.add.reduceat(weight, first)[owner]
+        whole = np.add.reduceat(np.concatenate(pooled) * weight[:, None], first)
+        return _sigmoid(whole @ self.weights["out"] + self.weights["out_bias"])
 
 
 def _gradients(w: dict, f: dict, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -192,8 +227,11 @@ def train(
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                found, _ = encode([text])
-                rows.append(found[np.unique(np.linspace(0, len(found) - 1, passages).astype(int))].tobytes())
+                data = text_bytes(text)
+                last = max(0, len(data) - 1) // PASSAGE
+                starts = np.unique(np.linspace(0, last, passages).astype(int)) * PASSAGE
+                found, _ = encode([data[s:s + PASSAGE] for s in starts])
+                rows.append(found.tobytes())
             yield pd.DataFrame({"id": batch["id"].astype(str), "label": batch["label"], "features": rows})
 
     # The sample is bounded by per_class, so it can be sent to every task.
@@ -223,11 +261,8 @@ def score_quality(
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = batch["text"].str.len().fillna(0).cumsum() // BATCH_BYTES
-            for _, part in batch.groupby(sizes, sort=False):
-                texts = part["text"].tolist()
-                scores = np.full(len(texts), 0.5) if shared.value is None else shared.value.score(texts)
-                yield pd.DataFrame({"id": part["id"], "score": scores})
+            scores = 0.5 if shared.value is None else shared.value.score(batch["text"])
+            yield pd.DataFrame({"id": batch["id"], "score": scores})
 
     found = rows.mapInPandas(scored, f"id {rows.schema['id'].dataType.simpleString()}, score double")
     return found.select(

@@ -255,7 +255,7 @@ def test_quality_of_held_out_documents(spark, sf_dir):
 
 
 def test_quality_gradients_match_differences():
-    features, counts = quality.encode(["A b c. " * 300, "", None, "x\x00y é"])
+    features, counts = quality.encode([quality.text_bytes(t) for t in ("A b c. " * 300, "", None, "x\x00y é")])
     labels = np.array([1.0, 0.0, 1.0, 0.0])
     model = quality.fit(features.astype(float), counts, labels, epochs=1)
 
