@@ -171,8 +171,8 @@ def _matches(text: Column, kind: Kind, rank: int) -> Column:
         begins = F.transform(F.array(ends), lambda e: F.slice(e, 1, F.size(e) - 1))
         return F.flatten(F.transform(F.flatten(begins), block))
 
-    # The one-element array binds the pieces to a name, so they are split once.
-    spans = F.flatten(F.transform(F.array(pieces), found))
+    # The one-element array binds the pieces to a name, so they are split once. A single piece holds no match.
+    spans = F.flatten(F.transform(F.filter(F.array(pieces), lambda p: F.size(p) > 1), found))
     return spans if kind.always else F.filter(spans, lambda s: s["score"] >= THRESHOLD)
 
 
