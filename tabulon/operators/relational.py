@@ -194,12 +194,16 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int = 32,
     return salted(left, "L").join(salted(right, "R"), [key, "_salt"]).drop("_salt")
 
 
-def broadcast_join(left: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join with the small side replicated to every task.
+def broadcast_join(
+    left: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner", most: int = 100_000
+) -> DataFrame:
+    """Equi-join with the small side sent to every task, if it has at most ``most`` rows.
 
-    Only for a side whose size is bounded by construction (a dimension table
-    or an aggregate with few keys); otherwise let adaptive execution choose.
+    Its rows are counted first, and no further than that. A larger side is
+    joined as Spark chooses, by a shuffle where need be; the result is the same.
     """
+    if small.limit(most + 1).count() > most:
+        return left.join(small, on, how)
     return left.join(F.broadcast(small), on, how)
 
 

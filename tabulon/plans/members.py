@@ -25,6 +25,7 @@ from tabulon.operators.cells import (
     scan_where,
     store_cells,
 )
+from tabulon.ml.patterns import frequent_sets
 from tabulon.operators.relational import with_position
 from tabulon.session import fresh_dir, fresh_name
 from tabulon.sources.catalog import create_database, create_keyed_table, create_table_as, drop_table, load_into
@@ -78,6 +79,13 @@ def member_row_cells_long(spark: SparkSession, folder: str) -> DataFrame:
     return latest_cells(cells(spark, folder)).select(*CELL_KEY, "value")
 
 
+def courses_taken_together(spark: SparkSession, folder: str, min_members: int = 2) -> DataFrame:
+    """Sets of courses that at least ``min_members`` members take, with the number of those members."""
+    # Any version of a cell shows that the member takes the course, so versions needn't be told apart.
+    taken = cells(spark, folder).filter("family = 'course'")
+    return frequent_sets(taken, "row_key", "qualifier", min_members).toDF("courses", "members")
+
+
 MEMBER_ROW_CELLS_LONG_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, (ts, seq)) AS value
 FROM member_cells
@@ -278,3 +286,11 @@ def _member_table_migration_sql() -> str:
 
 
 MEMBER_TABLE_MIGRATION_SQL = _member_table_migration_sql()
+
+COURSES_TAKEN_TOGETHER_SQL = f"""
+WITH RECURSIVE taken AS (SELECT DISTINCT row_key, qualifier FROM ({MEMBER_CELLS_CURRENT_SQL}) WHERE family = 'course'),
+sets AS (SELECT row_key, [qualifier] AS courses FROM taken
+  UNION ALL SELECT s.row_key, list_append(s.courses, t.qualifier) FROM sets s
+  JOIN taken t ON t.row_key = s.row_key AND t.qualifier > s.courses[-1])
+SELECT courses, COUNT(*) AS members FROM sets GROUP BY courses HAVING COUNT(*) >= 2
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tabulon.functions import casefold, long_or_null, unicode_words
 from tabulon.operators.custom import flat_map, map_column, merge_by_key
+from tabulon.operators.relational import broadcast_join
+from tabulon.operators.sketches import distinct_over_spans, summarize_distinct
 from tabulon.operators.text import char_count, token_stats, word_count, word_lengths
-from tabulon.session import fresh_dir, fresh_name, materialize
+from tabulon.session import fresh_dir, fresh_name, materialize, numbered
 from tabulon.sources.catalog import create_database, create_external_table
 from tabulon.sources.feeds import read_feed
-from tabulon.sources.files import read_table
+from tabulon.sources.files import from_rows, read_table
 
 log = logging.getLogger(__name__)
 
@@ -153,6 +155,48 @@ def message_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return m.limit(n)
 
 
+def store_daily_authors(spark: SparkSession, folder: str, path: str) -> None:
+    """Write one summary of the authors of each day of arrival to a new folder."""
+    found = parse_messages(msg_lines(spark, folder), keep=("received_at",))
+    summarize_distinct(found, F.to_date("received_at"), F.col("user_id")).write.parquet(path)
+
+
+def active_authors(summaries: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Authors active on each day and in the days before it, from the stored summaries alone."""
+    return distinct_over_spans(summaries, spans).withColumnRenamed("distinct", "authors")
+
+
+def message_active_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly active authors, within 5 % of the exact numbers."""
+    path = fresh_dir(spark, "daily-authors")
+    store_daily_authors(spark, folder, path)
+    return active_authors(spark.read.parquet(path))
+
+
+# Terms to watch for, each with its topic.
+WATCHLIST = (("goal", "scoring"), ("goalie", "players"), ("lúmora", "places"), ("zéphal", "places"), ("彩火", "fireworks"))
+
+
+def message_watchlist_trend(
+    spark: SparkSession, folder: str, watchlist: Iterable[tuple[str, str]] = WATCHLIST
+) -> DataFrame:
+    """Messages and authors per day of arrival for each topic of a list of (term, topic) rows.
+
+    A message mentions a topic if one of its words equals one of the topic's
+    terms, ignoring case. It counts once per topic, and a redelivery counts again.
+    """
+    terms = from_rows(spark, watchlist, "term string, topic string").select(
+        casefold("term").alias("word"), "topic").filter("word IS NOT NULL AND topic IS NOT NULL").distinct()
+    found = parse_messages(numbered(msg_lines(spark, folder), "row"), keep=("row", "received_at"))
+    folded = F.array_distinct(F.transform(unicode_words(F.col("text")), lambda w: casefold(w)))
+    words = found.select("row", F.to_date("received_at").alias("day"), "user_id", F.explode(folded).alias("word"))
+    # Only words of the list are left before anything is shuffled.
+    mentions = broadcast_join(words, terms, "word").select("row", "topic", "day", "user_id").distinct()
+    by_author = mentions.groupBy("topic", "day", "user_id").agg(F.count(F.lit(1)).alias("messages"))
+    return by_author.groupBy("topic", "day").agg(
+        F.sum("messages").alias("messages"), F.count("user_id").alias("authors"))
+
+
 # --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _ID = "CASE WHEN regexp_full_match({v}, '-?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END"
@@ -384,3 +428,19 @@ SELECT path, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object'
              WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type, COUNT(*) AS count
 FROM found WHERE kind IS NOT NULL GROUP BY ALL
 """
+
+MESSAGE_WATCHLIST_TREND_SQL = f"""
+WITH terms(term, topic) AS (VALUES {', '.join(map(str, WATCHLIST))}),
+m AS (SELECT row_number() OVER () AS n, CAST(received_at AS DATE) AS day, user_id,
+  list_transform(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}]+'), lambda w: lower(upper(w))) AS words FROM ({MESSAGES_SQL})),
+hits AS (SELECT DISTINCT n, day, user_id, topic FROM m JOIN terms ON list_contains(words, lower(upper(term))))
+SELECT topic, day, COUNT(*) AS messages, COUNT(DISTINCT user_id) AS authors FROM hits GROUP BY ALL
+"""
+
+# Exact; the job itself may be 5 % off.
+MESSAGE_EXACT_ACTIVE_AUTHORS_SQL = f"""
+WITH a AS (SELECT DISTINCT CAST(received_at AS DATE) AS day, user_id FROM ({MESSAGES_SQL}) WHERE user_id IS NOT NULL)
+SELECT d.day, s.span_days, COUNT(DISTINCT a.user_id) AS authors
+FROM (SELECT DISTINCT day FROM a) d, (VALUES (1), (7), (30)) s(span_days), a
+WHERE a.day BETWEEN d.day - s.span_days + 1 AND d.day GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ written as a new table version, leaving the base untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.operators.keyed import (
@@ -112,6 +112,26 @@ def subscriber_history(spark: SparkSession, folder: str) -> DataFrame:
     return change_history(base, updates(spark, folder), "user_id", SETTABLE, "changed_at", "change_id")
 
 
+def subscriber_type_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves from one subscriber type to another per month, with the number of subscribers who made them.
+
+    Types are compared in lower case and without spaces around them; no type is
+    a type of its own. A subscriber's first version is no move.
+    """
+    versions = subscriber_history(spark, folder).select(
+        "user_id", "valid_from", F.struct(F.lower(F.trim("user_type")).alias("name")).alias("type"))
+    # The history is grouped by subscriber already, so this needs no further shuffle.
+    before = F.lag("type").over(Window.partitionBy("user_id").orderBy(F.col("valid_from").asc_nulls_first()))
+    moves = versions.withColumn("before", before).filter(
+        F.col("before").isNotNull() & ~F.col("before.name").eqNullSafe(F.col("type.name")))
+    per_user = moves.groupBy(
+        F.trunc("valid_from", "month").alias("month"), F.col("before.name").alias("from_type"),
+        F.col("type.name").alias("to_type"), "user_id",
+    ).agg(F.count(F.lit(1)).alias("moves"))
+    return per_user.groupBy("month", "from_type", "to_type").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("subscribers"))
+
+
 def subscribers_of_type(spark: SparkSession, folder: str, user_type: str = "inactive") -> DataFrame:
     """Subscribers of one type, matched exactly."""
     return filter_equals(subscribers(spark, folder), {"user_type": user_type}).select(*SUBSCRIBER_COLUMNS)
@@ -196,3 +216,12 @@ def _history_sql() -> str:
 
 
 SUBSCRIBER_HISTORY_SQL = _history_sql()
+
+SUBSCRIBER_TYPE_MOVES_SQL = f"""
+WITH v AS (SELECT user_id, valid_from, lower(trim(user_type, ' ')) AS to_type FROM ({SUBSCRIBER_HISTORY_SQL})),
+m AS (SELECT *, lag(to_type) OVER w AS from_type, row_number() OVER w AS version FROM v
+      WINDOW w AS (PARTITION BY user_id ORDER BY valid_from NULLS FIRST))
+SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, from_type, to_type,
+       COUNT(*) AS moves, COUNT(DISTINCT user_id) AS subscribers
+FROM m WHERE version > 1 AND from_type IS DISTINCT FROM to_type GROUP BY ALL
+"""

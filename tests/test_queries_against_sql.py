@@ -37,6 +37,9 @@ CASES = [
     (members.member_table_migration, members.MEMBER_TABLE_MIGRATION_SQL),
     (subscribers.subscriber_history, subscribers.SUBSCRIBER_HISTORY_SQL),
     (graphs.friend_suggestions, graphs.FRIEND_SUGGESTIONS_SQL),
+    (subscribers.subscriber_type_moves, subscribers.SUBSCRIBER_TYPE_MOVES_SQL),
+    (messages.message_watchlist_trend, messages.MESSAGE_WATCHLIST_TREND_SQL),
+    (members.courses_taken_together, members.COURSES_TAKEN_TOGETHER_SQL),
     (medals.medal_facets, medals.MEDAL_FACETS_SQL),
     (medals.medal_total_squares, medals.MEDAL_TOTAL_SQUARES_SQL),
     (medals.parity_count, medals.PARITY_COUNT_SQL),
