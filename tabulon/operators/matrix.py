@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.operators.relational import salted_join
+from tabulon.session import materialize
 
 
 def combine_entries(m: DataFrame) -> DataFrame:
@@ -32,6 +33,21 @@ def split_sides(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a, b
 
 
+def _stored(m: DataFrame) -> DataFrame:
+    """Summed entries, written once: the product looks for hot indices before it joins, so it reads them several times."""
+    return materialize(combine_entries(m), "matrix")
+
+
+def _product(a: DataFrame, b: DataFrame, salt_buckets: int = 32) -> DataFrame:
+    left = a.select(F.col("row"), F.col("col").alias("k"), F.col("val").alias("av"))
+    right = b.select(F.col("row").alias("k"), F.col("col"), F.col("val").alias("bv"))
+    return (
+        salted_join(left, right, "k", buckets=salt_buckets)
+        .groupBy("row", "col")
+        .agg(F.sum(F.col("av") * F.col("bv")).alias("val"))
+    )
+
+
 def sparse_matmul(a: DataFrame, b: DataFrame, salt_buckets: int = 32) -> DataFrame:
     """C(r, c) = sum over k of A(r, k) * B(k, c).
 
@@ -40,13 +56,7 @@ def sparse_matmul(a: DataFrame, b: DataFrame, salt_buckets: int = 32) -> DataFra
     ``salt_buckets`` tasks (``salted_join``); the products of one bucket are
     summed per cell inside the task before the final shuffle.
     """
-    left = combine_entries(a).select(F.col("row"), F.col("col").alias("k"), F.col("val").alias("av"))
-    right = combine_entries(b).select(F.col("row").alias("k"), F.col("col"), F.col("val").alias("bv"))
-    return (
-        salted_join(left, right, "k", buckets=salt_buckets)
-        .groupBy("row", "col")
-        .agg(F.sum(F.col("av") * F.col("bv")).alias("val"))
-    )
+    return _product(_stored(a), _stored(b), salt_buckets)
 
 
 def dimensioned_matmul(a: DataFrame, b: DataFrame, m: int, n: int, p: int) -> DataFrame:
@@ -57,9 +67,10 @@ def dimensioned_matmul(a: DataFrame, b: DataFrame, m: int, n: int, p: int) -> Da
     contribute. Each cell set is generated by ``explode(sequence)`` on the
     distinct rows or columns, which is linear in the output.
     """
+    a, b = _stored(a), _stored(b)
     inner_a = a.filter((F.col("col") >= 0) & (F.col("col") < n))
     inner_b = b.filter((F.col("row") >= 0) & (F.col("row") < n))
-    product = sparse_matmul(inner_a, inner_b)
+    product = _product(inner_a, inner_b)
     by_row = a.select("row").distinct().select(
         "row", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(p - 1).cast("bigint"))).alias("col")
     ) if p > 0 else None

@@ -292,7 +292,8 @@ def crosstab(df: DataFrame, row: str, col: str, name: str = "count") -> DataFram
         F.coalesce(F.col(row).cast("string"), F.lit("null")).alias(row),
         F.coalesce(F.col(col).cast("string"), F.lit("null")).alias(col),
     )
-    counts = labelled.groupBy(row, col).agg(F.count(F.lit(1)).alias(name))
+    # Stored, since the labels, their numbers and the cells are all read from it.
+    counts = materialize(labelled.groupBy(row, col).agg(F.count(F.lit(1)).alias(name)), "crosstab")
     sizes = counts.agg(F.count_distinct(row).alias("r"), F.count_distinct(col).alias("c")).first()
     small, large = (row, col) if sizes["r"] <= sizes["c"] else (col, row)
     small_labels = counts.select(F.collect_set(small)).scalar()

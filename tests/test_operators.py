@@ -11,10 +11,13 @@ from tabulon.sources import files
 from support import assert_same_bag, spark_rows
 
 
-def test_sparse_matmul_adds_only_matching_cells(spark):
-    a = spark.createDataFrame([(0, 1, 1.0), (0, 4, 9.0), (1, 2, 3.0), (2, 3, 2.0)], "row long, col long, val double")
-    b = spark.createDataFrame([(0, 0, 1.0), (2, 1, 7.0), (3, 2, 2.0)], "row long, col long, val double")
-    assert_same_bag(spark_rows(matrix.sparse_matmul(a, b)), [(1, 1, 21.0), (2, 2, 4.0)])
+ENTRY = "row long, col long, val double"
+
+
+def test_sparse_matmul_has_a_cell_where_an_index_matches_even_if_it_sums_to_zero(spark):
+    a = spark.createDataFrame([(5, 0, 2.0), (5, 1, -1.0), (6, 9, 4.0)], ENTRY)
+    b = spark.createDataFrame([(0, 7, 3.0), (1, 7, 6.0), (1, 8, 0.5), (2, 7, 1.0)], ENTRY)
+    assert_same_bag(spark_rows(matrix.sparse_matmul(a, b)), [(5, 7, 0.0), (5, 8, -0.5)])
 
 
 def test_sparse_matmul_adds_repeated_entries(spark):
@@ -23,20 +26,17 @@ def test_sparse_matmul_adds_repeated_entries(spark):
     assert_same_bag(spark_rows(matrix.sparse_matmul(a, b)), [(0, 5, 30.0)])
 
 
-def test_dimensioned_matmul_with_empty_right_side_gives_zeros(spark):
-    a = spark.createDataFrame([(1, 1, 10.0), (1, 2, 9.0), (1, 3, 9.0)], "row long, col long, val double")
-    b = spark.createDataFrame([], "row long, col long, val double")
-    got = matrix.dimensioned_matmul(a, b, 3, 3, 3)
-    assert_same_bag(spark_rows(got), [(1, 0, 0.0), (1, 1, 0.0), (1, 2, 0.0)])
+def test_dimensioned_matmul_with_an_empty_side_gives_zeros(spark):
+    one = spark.createDataFrame([(4, 0, 2.5)], ENTRY)
+    none = one.filter("false")
+    assert_same_bag(spark_rows(matrix.dimensioned_matmul(one, none, 5, 1, 2)), [(4, 0, 0.0), (4, 1, 0.0)])
+    assert_same_bag(spark_rows(matrix.dimensioned_matmul(none, one, 2, 5, 1)), [(0, 0, 0.0), (1, 0, 0.0)])
 
 
-def test_dimensioned_matmul_counts_only_inner_indices_in_range(spark):
-    a = spark.createDataFrame([(1, 1, 10.0), (1, 2, 9.0), (1, 3, 9.0)], "row long, col long, val double")
-    b = spark.createDataFrame([(1, 1, 1.0), (1, 2, 9.0), (1, 3, 9.0)], "row long, col long, val double")
-    got = spark_rows(matrix.dimensioned_matmul(a, b, 3, 3, 3))
-    assert len(got) == 10
-    nonzero = sorted(r for r in got if r[2] != 0.0)
-    assert nonzero == [(1, 1, 10.0), (1, 2, 90.0), (1, 3, 90.0)]
+def test_dimensioned_matmul_leaves_out_inner_indices_beyond_the_dimension(spark):
+    a = spark.createDataFrame([(0, 0, 2.0), (0, 2, 100.0), (0, -1, 100.0)], ENTRY)
+    b = spark.createDataFrame([(0, 1, 5.0), (2, 1, 100.0), (-1, 1, 100.0)], ENTRY)
+    assert_same_bag(spark_rows(matrix.dimensioned_matmul(a, b, 2, 2, 2)), [(0, 0, 0.0), (0, 1, 10.0), (1, 1, 0.0)])
 
 
 def test_mutual_friends_keeps_empty_and_one_sided_pairs(spark):
@@ -93,10 +93,10 @@ def test_compact_mutual_friends(spark):
     assert got == {"ΣΨ": "Ω", "ΣΩ": "Ψ😀", "ΨΩ": "Σ", "Σ😀": "Ω", "Ω😀": "Σ"}
 
 
-def test_parity_count(spark):
-    df = spark.createDataFrame([("123456 12345678",), ("123456789",), ("-3 x 4.5",)], "line string")
+def test_parity_count_takes_whole_numbers_only(spark):
+    df = spark.createDataFrame([("0 -7",), ("18 x 2.5 31",), ("-40",), (None,)], "line string")
     got = dict((r.parity, r["count"]) for r in relational.parity_count(df, "line").collect())
-    assert got == {"even": 2, "odd": 2}
+    assert got == {"even": 3, "odd": 2}
 
 
 def test_square_filter_and_range(spark):
