@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.functions import decimal_or_null, long_or_null
+from tabulon.functions import casefold, decimal_or_null, long_or_null, unicode_words
+from tabulon.ml.topics import find_topics
 from tabulon.operators.relational import (
     count_by,
     drop_duplicates,
@@ -134,6 +135,20 @@ def complaint_table_save(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def complaint_topics(spark: SparkSession, folder: str, topics: int = 8, words: str | None = None) -> DataFrame:
+    """What each complaint is mostly about: the largest of some topics that are learned from the narratives.
+
+    Repeated records count once; complaints without a word in their narrative
+    are left out. The ten weightiest words of each topic are written to the
+    folder ``words``, a new one by default.
+    """
+    said = F.transform(unicode_words("narrative"), lambda w: casefold(w)).alias("said")
+    told = complaints(spark, folder).select("complaint_id", said).filter(F.size("said") > 0)
+    found, listed = find_topics(told.dropDuplicates(["complaint_id"]), "said", topics)
+    listed.write.parquet(words or fresh_dir(spark, "topic-words"))
+    return found.select("complaint_id", "topic", "weight")
+
+
 # --- the same results as DuckDB SQL over the raw tables, used by the tests ---
 
 _FIRST_TEN = """
@@ -194,10 +209,14 @@ def complaint_monthly_trend(spark: SparkSession, folder: str, quarantine: str |
         F.col("date_received").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
         F.try_to_timestamp("date_received", F.lit("MM/dd/yyyy")),
     )
-    records = complaints(spark, folder).dropDuplicates(["complaint_id"]).withColumn("month", F.trunc(received, "month"))
-    records.filter("month IS NULL").drop("month").write.parquet(quarantine or fresh_dir(spark, "undated-complaints"))
+    dated = complaints(spark, folder).withColumn("month", F.trunc(received, "month"))
+    # Few records lack a date, so only their narratives are compared; the others need no more than four columns.
+    undated = dated.filter("month IS NULL").drop("month").dropDuplicates(["complaint_id"])
+    undated.write.parquet(quarantine or fresh_dir(spark, "undated-complaints"))
+    records = dated.select("complaint_id", "product", "month", "consumer_disputed").filter(
+        "month IS NOT NULL").dropDuplicates(["complaint_id"])
     counts = materialize(
-        records.filter("month IS NOT NULL").groupBy("product", "month").agg(
+        records.groupBy("product", "month").agg(
             F.count(F.lit(1)).alias("complaints"), F.count_if(F.col("consumer_disputed") == "Yes").alias("disputed")
         ),
         "monthly-complaints",

@@ -26,6 +26,7 @@ from tabulon.operators.cells import (
     store_cells,
 )
 from tabulon.ml.patterns import frequent_sets
+from tabulon.ml.suggestions import suggest_items
 from tabulon.operators.relational import with_position
 from tabulon.session import fresh_dir, fresh_name
 from tabulon.sources.catalog import create_database, create_keyed_table, create_table_as, drop_table, load_into
@@ -86,6 +87,12 @@ def courses_taken_together(spark: SparkSession, folder: str, min_members: int =
     return frequent_sets(taken, "row_key", "qualifier", min_members).toDF("courses", "members")
 
 
+def course_suggestions(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+    """The ``count`` courses that suit each member best, among those that only others take."""
+    taken = cells(spark, folder).filter("family = 'course'")
+    return suggest_items(taken, "row_key", "qualifier", count).withColumnRenamed("qualifier", "course")
+
+
 MEMBER_ROW_CELLS_LONG_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, (ts, seq)) AS value
 FROM member_cells

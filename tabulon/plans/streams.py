@@ -51,17 +51,17 @@ KEYWORDS = ["goal"]
 MESSAGE_TABLE = "msg_lines.parquet"
 
 
-def message_source(spark: SparkSession, folder: str) -> tuple[str, str | None]:
-    """Where the stream reads messages: the table's folder, or its single file.
+def table_source(spark: SparkSession, folder: str, table: str = MESSAGE_TABLE) -> tuple[str, str | None]:
+    """Where the stream reads a table of a folder, messages by default: the table's own folder, or its single file.
 
     A landing table is normally a folder of part files and is streamed as a
     whole. A table stored as one file is streamed from its parent folder with
     a file-name filter, since a file stream needs a folder.
     """
-    path = os.path.join(folder, MESSAGE_TABLE)
+    path = os.path.join(folder, table)
     files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + MESSAGE_TABLE):
-        return folder, MESSAGE_TABLE
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + table):
+        return folder, table
     return path, None
 
 
@@ -75,7 +75,7 @@ def start_stream(spark: SparkSession, folder: str, outputs: dict, work: str,
     ``max_files_per_trigger`` new files make one micro-batch, so a large
     backlog is worked off in bounded batches.
     """
-    source, name_glob = message_source(spark, folder)
+    source, name_glob = table_source(spark, folder)
     stream = stream_files(spark, source, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
     return write_batches(stream, outputs, os.path.join(work, "sink"), os.path.join(work, "checkpoint"), trigger)
 
@@ -247,7 +247,7 @@ def message_live_language_windows(
     With ``work`` set to an earlier run's folder, the stream goes on where that one stopped.
     """
     work = work or fresh_dir(spark, "live-windows")
-    source, name_glob = message_source(spark, folder)
+    source, name_glob = table_source(spark, folder)
     # Files are taken together: their order in a folder need not be the order of arrival.
     lines = stream_files(spark, source, name_glob=name_glob)
     sink = os.path.join(work, "sink")
@@ -286,7 +286,7 @@ SELECT batch_start, CAST(length(word) AS INTEGER) AS length, word, COUNT(*) AS c
 
 def arriving_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     """The message lines of a folder as a stream."""
-    source, name_glob = message_source(spark, folder)
+    source, name_glob = table_source(spark, folder)
     return stream_files(spark, source, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
 
 
