@@ -9,13 +9,15 @@ the training or test split, so reruns and repartitioning change nothing.
 from __future__ import annotations
 
 import math
+import os
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions import trimmed_int_or_null
+from tabulon.functions import trimmed_decimal_or_null, trimmed_int_or_null
 from tabulon.ml import (
     categorical_values,
     check_features,
@@ -27,8 +29,10 @@ from tabulon.ml import (
     numeric_features,
     precision_recall,
 )
-from tabulon.session import materialize
+from tabulon.plans.streams import table_source
+from tabulon.session import fresh_dir, fresh_name, materialize
 from tabulon.sources.files import read_table
+from tabulon.streaming import read_batches, stream_files, write_batches
 
 ABSENCE_FEATURES = [
     "month_of_absence", "day_of_the_week", "reason_for_absence", "transportation_expense",
@@ -123,6 +127,52 @@ def _fit_and_score(spark: SparkSession, folder: str, label: str, features, model
     return scored.select("id", label, F.col("predicted").alias(out))
 
 
+def stored_forest(spark: SparkSession, folder: str, path: str) -> PipelineModel:
+    """The forest for disciplinary failure that is stored at ``path``; fitted on the training rows first if none is.
+
+    It gets its name once it is complete, so a run that fails leaves no half-written model there.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    files = place(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place(path)):
+        data = _model_input(spark, folder).withColumn("fvec", array_to_vector(F.col("features")))
+        fitted = classify(data.filter(F.col("split") == "train"), "fvec", "disciplinary_failure", "random_forest", all_rows=data)
+        unfinished = f"{path}-{fresh_name('unfinished')}"
+        # The first stage numbers the labels, which new records need not have.
+        PipelineModel(fitted.stages[1:]).save(unfinished)
+        files.rename(place(unfinished), place(path))
+    return PipelineModel.load(path)
+
+
+def absence_live_scores(
+    spark: SparkSession, folder: str, work: str | None = None, trigger: dict | None = None,
+    max_files_per_trigger: int | None = 1000,
+) -> DataFrame:
+    """Predicted disciplinary failure of every numeric absence record, as the records arrive.
+
+    The model is fitted once and stored in the folder ``work``, beside the
+    stream's progress. A later run with the same folder scores only new files,
+    with the same model. Records need no usable label.
+    """
+    work = work or fresh_dir(spark, "live-scores")
+    model = stored_forest(spark, folder, os.path.join(work, "model"))
+
+    def scores(batch: DataFrame) -> DataFrame:
+        label = "disciplinary_failure"
+        rows = numeric_features(batch, ABSENCE_FEATURES, [], keys=["id", label])
+        scored = model.transform(rows.withColumn("fvec", array_to_vector(F.col("features"))))
+        return scored.select("id", "features", trimmed_decimal_or_null(label).alias(label),
+                             F.col("_pred_label").cast("double").alias("predicted"))
+
+    source, name_glob = table_source(spark, folder, "absence_rows.parquet")
+    schema = ", ".join(f"{c} string" for c in ["id", *ABSENCE_LABELS, *ABSENCE_FEATURES])
+    arriving = stream_files(spark, source, schema, max_files_per_trigger=max_files_per_trigger, name_glob=name_glob)
+    sink = os.path.join(work, "sink")
+    write_batches(arriving, {"scores": scores}, sink, os.path.join(work, "checkpoint"), trigger).awaitTermination()
+    stored = "id string, features array<double>, disciplinary_failure double, predicted double"
+    return read_batches(spark, sink, "scores", stored).drop("batch_id")
+
+
 def absence_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """The three classifiers on the same test rows: accuracy, error and a summary of each model.
 
