@@ -6,8 +6,9 @@ one is opened, of the length that costs least per word it is expected to hold,
 given the documents still to come. In the end each sequence shrinks to the
 smallest permitted length that holds its contents.
 
-Every task packs the documents of its own partition, some thousands at a time,
-so nothing is shuffled; what this leaves unfilled is a few sequences per task.
+Every task packs the documents of its own partition, so nothing is shuffled. It
+takes some thousands at a time; sequences that still have room then wait for the
+next ones, so what stays unfilled is a few sequences per task.
 """
 
 from __future__ import annotations
@@ -40,16 +41,22 @@ def _longest_within(lengths: int, room: int) -> int:
 
 
 def best_fit(
-    sizes: np.ndarray, capacities: Sequence[int], cost: Callable[[int], float] = training_cost
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin and offset of every item, and the capacity of every bin. Sizes are from 1 to the largest capacity."""
+    sizes: np.ndarray, capacities: Sequence[int], cost: Callable[[int], float] = training_cost,
+    held: Sequence[int] = (), limits: Sequence[int] = (),
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bin and offset of every item, and the content and capacity of every bin. Sizes are from 1 to the largest capacity.
+
+    ``held`` and ``limits`` are the content and capacity of bins that an earlier call has left with room; they come first.
+    """
     capacities = sorted(capacities)
     remaining = np.bincount(sizes, minlength=capacities[-1] + 1)
     lengths = sum(1 << int(n) for n in np.flatnonzero(remaining))
     room = defaultdict(list)  # open bins by the room they have left
     rooms = 0  # the same keys, as the bits of an integer
-    content: list[int] = []
-    opened: list[int] = []
+    content = [int(n) for n in held]
+    for number, left in enumerate(np.subtract(limits, held).astype(int).tolist()):
+        room[left].append(number)
+        rooms |= 1 << left
     bins, offsets = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
     for item in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[item])
@@ -77,13 +84,13 @@ def best_fit(
                     best = price, capacity
             left, chosen = best[1], len(content)
             content.append(0)
-            opened.append(best[1])
         bins[item], offsets[item] = chosen, content[chosen]
         content[chosen] += size
         if left > size:
             room[left - size].append(chosen)
             rooms |= 1 << (left - size)
-    return bins, offsets, np.array(capacities)[np.searchsorted(capacities, content)]
+    # A bin from an earlier call keeps its capacity: what it held was too much for the next smaller one.
+    return bins, offsets, np.array(content, np.int64), np.array(capacities)[np.searchsorted(capacities, content)]
 
 
 def _pieces(text: Column, most: int) -> Column:
@@ -112,33 +119,37 @@ def pack_documents(
     )
     most = max(capacities)
 
-    def packed(size: np.ndarray, first: int) -> tuple[pa.Array, int]:
+    def packed(size: np.ndarray, waiting: np.ndarray, first: int) -> tuple[pa.Array, np.ndarray, int]:
+        """Places of some documents, and the id, content and capacity of all sequences with room."""
         count = np.maximum(1, -(-size // most))
         piece = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         words = np.minimum(np.repeat(size, count) - piece * most, most)
         filled = words > 0
-        bins, offsets, sizes = best_fit(words[filled], capacities)
+        bins, offsets, content, limits = best_fit(words[filled], capacities, held=waiting[1], limits=waiting[2])
+        ids = np.concatenate([waiting[0], first + np.arange(len(content) - waiting.shape[1])])
         placed = np.zeros((3, len(words)), np.int64)
-        placed[:, filled] = first + bins, sizes[bins], offsets
+        placed[:, filled] = ids[bins], limits[bins], offsets
         columns = [pa.array(piece.astype(np.int32)), pa.array(words.astype(np.int32))]
         columns += [pa.array(v.astype(t), mask=~filled) for v, t in zip(placed, (np.int64, np.int32, np.int32), strict=True)]
         ends = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
-        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, PLACE_NAMES)), first + len(sizes)
+        places = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, PLACE_NAMES))
+        return places, np.stack([ids, content, limits])[:, limits > content], first + len(ids) - waiting.shape[1]
 
     # Only word counts go to Python; ids and texts wait in Spark, which can spill them.
     @F.arrow_udf(f"array<struct<{PLACE}>>")
     def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Task numbers keep the sequences of different tasks apart.
         first = TaskContext.get().partitionId() << 33
-        waiting: list[np.ndarray] = []
+        waiting = np.empty((3, 0), np.int64)
+        sizes: list[np.ndarray] = []
         for batch in batches:
-            waiting.append(batch.to_numpy())
-            if sum(map(len, waiting)) >= AT_ONCE:
-                out, first = packed(np.concatenate(waiting), first)
+            sizes.append(batch.to_numpy())
+            if sum(map(len, sizes)) >= AT_ONCE:
+                out, waiting, first = packed(np.concatenate(sizes), waiting, first)
                 yield out
-                waiting = []
-        if waiting:
-            yield packed(np.concatenate(waiting), first)[0]
+                sizes = []
+        if sizes:
+            yield packed(np.concatenate(sizes), waiting, first)[0]
 
     placed = rows.withColumn("places", places.asNondeterministic()("size"))
     each = F.col("places")

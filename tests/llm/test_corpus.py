@@ -198,12 +198,40 @@ def test_packing_places_every_word_once(odd_docs, documents):
 
 def test_best_fit_wastes_little():
     sizes = np.random.default_rng(3).lognormal(5.5, 1, 5000).astype(int).clip(1, 4096)
-    _, _, capacity = best_fit(sizes, CAPACITIES)
+    _, _, _, capacity = best_fit(sizes, CAPACITIES)
     assert sizes.sum() / capacity.sum() > 0.98
     alone = np.array(CAPACITIES)[np.searchsorted(CAPACITIES, sizes)]
     assert capacity.sum() < 0.8 * alone.sum()
 
 
+@pytest.mark.parametrize("mean", [4, 5, 6.5])
+def test_sequences_fill_as_well_in_ten_windows_as_in_one(mean):
+    sizes = np.random.default_rng(4).lognormal(mean, 1, 20_000).astype(int).clip(1, 4096)
+    whole = best_fit(sizes, CAPACITIES)[3].sum()
+    closed, held, limits = 0, [], []
+    for part in np.array_split(sizes, 10):
+        _, _, content, capacity = best_fit(part, CAPACITIES, held=held, limits=limits)
+        assert (capacity[:len(held)] == limits).all() and (content[:len(held)] >= held).all()
+        closed += capacity[content == capacity].sum()
+        held, limits = content[content < capacity], capacity[content < capacity]
+    assert closed + sum(limits) <= 1.01 * whole
+
+
+def test_sequences_that_wait_for_later_documents_stay_whole(spark):
+    # Made-up texts in one partition, more than are packed at once.
+    docs = spark.range(20_000, numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.pmod(F.xxhash64("id"), F.lit(700)) + 1).cast("int")).alias("text"))
+    found = pack_documents(docs).groupBy("sequence_id").agg(
+        F.sum("words").alias("words"), F.collect_set("capacity").alias("capacity"), F.count("*").alias("documents"),
+        F.array_sort(F.collect_list(F.struct("position", "words"))).alias("parts"))
+    rows = found.collect()
+    assert sum(r["documents"] for r in rows) == 20_000
+    for r in rows:
+        assert r["capacity"] == [min(c for c in CAPACITIES if c >= r["words"])]
+        ends = np.cumsum([0] + [p["words"] for p in r["parts"]])
+        assert [p["position"] for p in r["parts"]] == ends[:-1].tolist()
+
+
 def test_language_of_held_out_documents(spark, sf_dir, documents):
     lang = {r["doc_id"]: r["lang"] for r in documents.collect()}
     rows = queries.document_language(spark, sf_dir).collect()
