@@ -1,9 +1,9 @@
 """Secrets in free text: patterns, and a character network over every candidate.
 
 Patterns find assignments, access keys and long hexadecimal strings; these are
-always reported. Every other long token, and every shorter one that looks like a
-key, is a candidate too. A small convolutional network in numpy reads the characters of a candidate and of
-its surroundings. It is trained on labelled findings; its scores are calibrated
+always reported. Every other long token is a candidate too, and so is every
+shorter one that is no plain word or number. A small convolutional network in
+numpy reads the characters of a candidate and of its surroundings. It is trained on labelled findings; its scores are calibrated
 on findings kept aside, and the thresholds are the highest ones that still find
 the wanted share of the secrets among these.
 """
@@ -59,16 +59,21 @@ class Candidate:
     end: int
 
 
+def plain(value: str) -> bool:
+    """Whether a value is a word, written in the usual ways, or a number."""
+    return value.isdigit() or value.isalpha() and (value.islower() or value.isupper() or value[1:].islower())
+
+
 def key_like(value: str) -> bool:
     """Whether letters and digits change too often for words, numbers, dates or names joined together."""
-    if value.isalpha() and (value.islower() or value.isupper() or value[1:].islower()) or value.isdigit():
+    if plain(value):
         return False
     pieces = PIECE.findall(value)
     return len(pieces) >= 4 and sum(map(len, pieces)) < 2.5 * len(pieces) and sum(map(str.isalpha, value)) >= 3
 
 
 def candidates(text: str) -> list[Candidate]:
-    """Every candidate: what the patterns confirm, and other tokens that are long or look like a key ("learned")."""
+    """Every candidate: what the patterns confirm, and other tokens that are long or no plain word or number ("learned")."""
     found = []
     lowered = text.lower()
     if any(word in lowered for word in KEYWORDS):
@@ -77,7 +82,7 @@ def candidates(text: str) -> list[Candidate]:
         # Long access keys and hexadecimal runs lie within one token.
         start, end = token.span()
         if end - start < LONG:
-            if key_like(token[0]):
+            if not plain(token[0]):
                 found.append(Candidate("learned", start, end))
             continue
         inner = [Candidate("access", *m.span()) for m in ACCESS.finditer(text, start, end) if len(m[0]) >= 20]
@@ -98,6 +103,8 @@ def candidates(text: str) -> list[Candidate]:
 
 def shape(value: str) -> str:
     """Which threshold applies to a value."""
+    if len(value) < LONG:
+        return "short"
     return "hex" if re.fullmatch("[0-9a-fA-F-]+", value) else "mixed"
 
 
@@ -223,7 +230,7 @@ def calibrate(
         theta -= np.clip(np.linalg.solve(curvature, x.T @ (p - target)), -1, 1)
     model.slope, model.shift = float(theta[0]), float(theta[1])
     scores = model.score(frames)
-    for name in ("hex", "mixed"):
+    for name in ("short", "hex", "mixed"):
         secrets = np.sort(scores[(labels == 1) & (shapes == name)])
         # Without secrets of a shape among the findings, even odds decide.
         model.thresholds[name] = float(secrets[int((1 - recall) * len(secrets))]) if len(secrets) else 0.5
@@ -231,11 +238,12 @@ def calibrate(
 
 def train(
     findings: DataFrame, text_col: str = "text", id_col: str = "doc_id", documents: int = 3000,
-    recall: float = 0.98,
+    recall: float = 0.98, per_document: int = 50,
 ) -> SecretModel | None:
     """Learn from findings that are labelled in a bounded sample of documents.
 
-    About ``documents`` rows are chosen by a hash of their id. Column
+    About ``documents`` rows are chosen by a hash of their id, and at most
+    ``per_document`` candidates of each, spread over its text. Column
     ``secrets`` (array of start/end structs) names the secrets in a text, if
     there is one; else the spans that the patterns confirm are the secrets, also
     shown without the name they are assigned to. Other candidates that look like
@@ -259,13 +267,13 @@ def train(
                 spans = [(s["start"], s["end"]) for s in json.loads(known)] if known else []
                 text = text or ""
                 found = candidates(text)
-                plain = [] if labelled else ordinary(text, found)
-                for c in plain[:1]:
+                others = [] if labelled else ordinary(text, found)
+                for c in others[:1]:
                     key = random_key(np.random.default_rng(zlib.crc32(text.encode("utf-8", "replace"))))
                     changed = text[:c.start] + key + text[c.end:]
                     rows += [(frame(changed, c.start, c.start + len(key), context).tobytes(), 1, shape(key))
                              for context in (True, False)]
-                for c in found + plain:
+                for c in found[::-(-len(found) // per_document) or 1] + others:
                     if not labelled and c.kind == "learned" and key_like(text[c.start:c.end]):
                         continue
                     hit = any(s < c.end and c.start < e for s, e in spans) if labelled else c.kind != "learned"

@@ -157,7 +157,7 @@ def test_free_standing_keys_are_found_without_labels(spark, sf_dir):
     rng, rows = np.random.default_rng(7), []
     for i, r in enumerate(docs.filter("doc_id % 5 = 0").collect()):
         letters = "abcdefghijklmnopqrstuvwxyz0123456789" + "ABCDEFGHIJKLMNOPQRSTUVWXYZ" * (i % 2)
-        key, at = "".join(rng.choice(list(letters), 20 + i % 3 * 10)), r["text"].find(" ", 100) + 1
+        key, at = "".join(rng.choice(list(letters), 12 + i % 4 * 9)), r["text"].find(" ", 100) + 1
         rows.append((i, f"{r['text'][:at]}{key} {r['text'][at:]}", key))
     found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, key string"), model).collect()
     learned = [[f["value"] for f in r["findings"] if f["kind"] == "learned"] for r in found]
