@@ -5,8 +5,9 @@ Vectors are projected on the leading principal dimensions of the data, put in
 grid cells of side epsilon and sorted by cell. The sorted sequence is cut into
 blocks. A recursive join of sequence intervals then finds the pairs of blocks
 whose bounding boxes come within epsilon of each other; all other pairs are
-provably distant and are never compared. Every step runs as a Spark job, and a
-task compares two blocks of bounded size.
+provably distant and are never compared. Every step runs as a Spark job. A task
+compares two runs of neighbouring blocks of bounded size, so a vector travels
+once to each run and not once to each block.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from tabulon.session import materialize
 
 GRID_DIMS = 8
 BLOCK = 1024
+# Blocks are sent to their partners in runs of at most so many bytes, and in this number of runs if these are smaller.
+RUN_BYTES = 8 << 20
+RUNS = 8
 FAN_OUT = 8
 # Room for rounding: projections are kept in double precision.
 SLACK = 1e-6
@@ -31,6 +35,16 @@ SLACK = 1e-6
 ROUNDING = 1e-12
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length one, in double precision; not finite where that can't be done."""
+    out = vectors.astype(np.float64)
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        # Scaled by the largest component first, so that squares can't overflow.
+        out /= np.abs(out).max(axis=1, initial=0.0, keepdims=True)
+        out /= np.sqrt((out * out).sum(axis=1, keepdims=True))
+    return out
+
+
 def unit_vectors(vectors: list, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the usable vectors, and these scaled to length one, in ``size`` columns."""
     lengths = np.array([-1 if v is None else len(v) for v in vectors])
@@ -38,10 +52,7 @@ def unit_vectors(vectors: list, size: int) -> tuple[np.ndarray, np.ndarray]:
     for n in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == n)
         out[rows, :n] = np.array([vectors[i] for i in rows], dtype=np.float64)
-    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        # Scaled by the largest component first, so that squares can't overflow.
-        out /= np.abs(out).max(axis=1, initial=0.0, keepdims=True)
-        out /= np.sqrt((out * out).sum(axis=1, keepdims=True))
+    out = unit_length(out)
     usable = np.flatnonzero(np.isfinite(out).all(axis=1) & (lengths > 0))
     return usable, out[usable]
 
@@ -69,9 +80,10 @@ def principal_dimensions(vectors: DataFrame, size: int, dims: int) -> np.ndarray
     return np.linalg.eigh(spread)[1][:, ::-1][:, :dims]
 
 
-def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
-    """Usable vectors sorted by grid cell: node, times, length, unit vector, projection and block."""
+def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float, precision: str) -> DataFrame:
+    """Usable vectors sorted by grid cell: node, times, length, components as bytes, projection and block."""
     id_type = vectors.schema["node"].dataType.simpleString()
+    width = len(axes) * np.dtype(precision).itemsize
 
     def projected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +94,7 @@ def in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataF
                 "node": batch["node"].iloc[rows].to_numpy(),
                 "times": batch["times"].iloc[rows].to_numpy(),
                 "length": np.array([len(values[i]) for i in rows], dtype=np.int32),
-                "unit": [u.tobytes() for u in unit],
+                "unit": [np.asarray(values[i], precision).tobytes().ljust(width, b"\0") for i in rows],
                 "point": list(points),
                 "cell": list(np.floor(points / epsilon).astype(np.int32)),
             })
@@ -143,30 +155,60 @@ def near_blocks(ordered: DataFrame, dims: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def compare_blocks(bound: float):
-    """For applyInPandas: links counted for each vector of two blocks, and a link to its group's first."""
+def compare_blocks(bound: float, axes: np.ndarray | None = None, precision: str = "f8"):
+    """For applyInPandas: links counted for each vector of two runs of blocks, and a link to its group's first.
+
+    ``unit`` holds the components of a vector in ``precision``. With ``axes``,
+    blocks whose projections lie too far apart are skipped. Products in single
+    precision find the blocks' rows that may have links; double precision decides.
+    """
+    epsilon = math.sqrt(2.0 - 2.0 * bound)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node", ignore_index=True)
-        unit = np.frombuffer(b"".join(rows["unit"]), dtype=np.float64).reshape(len(rows), -1)
-        length, right = rows["length"].to_numpy(), rows["right"].to_numpy()
+        vectors = np.frombuffer(b"".join(rows["unit"]), precision).reshape(len(rows), -1)
+        length, right, times = (rows[c].to_numpy() for c in ("length", "right", "times"))
         own = bool((rows["a"] == rows["b"]).all())
-        left, other = (np.arange(len(rows)),) * 2 if own else (np.flatnonzero(~right), np.flatnonzero(right))
-        cosine = unit[left] @ unit[other].T
-        # Products this close to the bound are added up again, component by component and some rows at a time.
-        u, v = np.nonzero(np.abs(cosine - bound) <= ROUNDING)
-        for i in range(0, len(u), BLOCK):
-            a, b = u[i:i + BLOCK], v[i:i + BLOCK]
-            cosine[a, b] = np.einsum("ij,ij->i", unit[left[a]], unit[other[b]])
-        near = (cosine >= bound) & (length[left][:, None] == length[other])
-        u, v = np.nonzero(np.triu(near, 1) if own else near)
-        u, v = left[u], other[v]
-        times = rows["times"].to_numpy()
-        links = np.bincount(u, times[v], len(rows)) + np.bincount(v, times[u], len(rows))
-        links = links.astype(np.int64)
-        labels = merge_labels(np.arange(len(rows)), u, v)
-        linked = np.flatnonzero(links)
         node = rows["node"].to_numpy()
+        del rows
+        size = vectors.shape[1]
+        directions = np.zeros((size, 1)) if axes is None else axes
+        single, points = np.empty(vectors.shape, np.float32), np.empty((len(node), directions.shape[1]))
+        for i in range(0, len(node), BLOCK):
+            unit = unit_length(vectors[i:i + BLOCK])
+            single[i:i + BLOCK], points[i:i + BLOCK] = unit, unit @ directions
+        order = np.lexsort(np.floor(points / epsilon).T[::-1])
+        sides = [order, order] if own else [order[~right[order]], order[right[order]]]
+        left, other = ([side[i:i + BLOCK] for i in range(0, len(side), BLOCK)] for side in sides)
+        low, high = (np.array([f(points[p], axis=0) for p in other]) for f in (np.min, np.max))
+        # More than a product in single precision can be off.
+        maybe = bound - (size + 8) * 2.0 ** -23
+        links, labels = np.zeros(len(node), np.int64), np.arange(len(node))
+        for i, p in enumerate(left):
+            gaps = np.maximum(0, np.maximum(low - points[p].max(axis=0), points[p].min(axis=0) - high))
+            for j in np.flatnonzero((gaps * gaps).sum(axis=1) <= (epsilon + SLACK) ** 2):
+                if own and j < i:
+                    continue
+                hit = single[p] @ single[other[j]].T >= maybe
+                if own and i == j:
+                    hit = np.triu(hit, 1)
+                if not hit.any():
+                    continue
+                x, y = np.flatnonzero(hit.any(axis=1)), np.flatnonzero(hit.any(axis=0))
+                a, b = p[x], other[j][y]
+                one, two = unit_length(vectors[a]), unit_length(vectors[b])
+                cosine = one @ two.T
+                # Products this close to the bound are added up again, component by component and some rows at a time.
+                u, v = np.nonzero(np.abs(cosine - bound) <= ROUNDING)
+                for k in range(0, len(u), BLOCK):
+                    c, d = u[k:k + BLOCK], v[k:k + BLOCK]
+                    cosine[c, d] = np.einsum("ij,ij->i", one[c], two[d])
+                near = (cosine >= bound) & (length[a][:, None] == length[b]) & hit[np.ix_(x, y)]
+                links[a] += near @ times[b]
+                links[b] += times[a] @ near
+                u, v = np.nonzero(near)
+                labels = merge_labels(labels, a[u], b[v])
+        linked = np.flatnonzero(links)
         return pd.DataFrame({"node": node[linked], "first": node[labels[linked]], "links": links[linked]})
 
     return compare
@@ -190,15 +232,21 @@ def near_duplicate_vectors(
     size = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     epsilon = math.sqrt(2.0 - 2.0 * cosine)
     axes = principal_dimensions(vectors, size, min(size, GRID_DIMS))
-    ordered = materialize(in_grid_order(vectors, axes, epsilon), "blocks")
+    precision = "f4" if vectors.schema["vector"].dataType.elementType.typeName() == "float" else "f8"
+    ordered = in_grid_order(vectors, axes, epsilon, precision)
     pairs = near_blocks(ordered, axes.shape[1], epsilon)
-    sides = pairs.select("a", "b", F.col("a").alias("block"), F.lit(False).alias("right")).union(
-        pairs.filter("a < b").select("a", "b", F.col("b").alias("block"), F.lit(True).alias("right"))
+    blocks = (ordered.agg(F.max("block")).first()[0] or 0) + 1
+    together = max(1, min(math.ceil(blocks / RUNS), RUN_BYTES // (BLOCK * size * np.dtype(precision).itemsize)))
+    run = {c: F.floor(F.col(c) / together) for c in ("a", "b", "block")}
+    pairs = materialize(pairs.select(run["a"].alias("a"), run["b"].alias("b")).distinct(), "near-runs")
+    sides = pairs.select("a", "b", F.col("a").alias("run"), F.lit(False).alias("right")).union(
+        pairs.filter("a < b").select("a", "b", F.col("b").alias("run"), F.lit(True).alias("right"))
     )
     id_type = rows.schema["id"].dataType.simpleString()
     found = materialize(
-        sides.join(ordered.select("block", "node", "times", "length", "unit"), "block")
-        .groupBy("a", "b").applyInPandas(compare_blocks(cosine), f"node {id_type}, first {id_type}, links bigint"),
+        sides.join(ordered.select(run["block"].alias("run"), "node", "times", "length", "unit"), "run").drop("run")
+        .groupBy("a", "b")
+        .applyInPandas(compare_blocks(cosine, axes, precision), f"node {id_type}, first {id_type}, links bigint"),
         "vector-links",
     )
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

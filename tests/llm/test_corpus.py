@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabulon.llm import exact_dedup, language, quality, queries, simhash
+from tabulon.llm import embeddings, exact_dedup, language, quality, queries, simhash
 from tabulon.llm.components import connected_components
 from tabulon.llm.embeddings import near_duplicate_vectors
 from tabulon.llm.exact_dedup import combine, exact_duplicates, fingerprint
@@ -23,6 +23,7 @@ from tabulon.llm.mixing import mix_sources, take_mix
 from tabulon.llm.packing import CAPACITIES, best_fit, pack_documents
 from tabulon.llm.simhash import near_duplicates
 from tabulon.session import ensure_checkpoint_dir
+from tabulon.sources.files import from_rows
 
 SPACE = "[ \t\n\r\x0b\x0c]+"
 SCHEMA = "doc_id long, text string, source string, lang string, size long, kept boolean"
@@ -319,6 +320,31 @@ def test_vector_links(spark):
     assert {tuple(r) for r in near_duplicate_vectors(docs).collect()} == want
 
 
+def test_vectors_travel_to_few_partners(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2000, 24))
+    vectors[1000:] = vectors[:1000] + rng.normal(size=(1000, 24)) * 0.1
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    compare, sent = embeddings.compare_blocks, spark.sparkContext.accumulator(0)
+
+    def counted(*options):
+        of_runs = compare(*options)
+
+        def count(rows):
+            sent.add(len(rows))
+            return of_runs(rows)
+
+        return count
+
+    monkeypatch.setattr(embeddings, "compare_blocks", counted)
+    monkeypatch.setattr(embeddings, "BLOCK", 20)
+    docs = from_rows(spark, [(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(docs).collect()}
+    assert found == dict(enumerate(((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()))
+    # The vectors fill 100 blocks.
+    assert 2000 <= sent.value <= 10 * 2000
+
+
 def test_empty_tables_give_empty_results(spark, odd_docs):
     empty = odd_docs.filter("doc_id < 0")
     for operator in (exact_duplicates, near_duplicates, mix_sources, pack_documents):
