@@ -115,6 +115,18 @@ def friend_suggestions(adjacency: DataFrame, most: int = 10) -> DataFrame:
     return new.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= most)
 
 
+def passed_on(state: DataFrame, shares: DataFrame) -> DataFrame:
+    """What every user receives from those who list it, beside its own influence so far.
+
+    The join is a merge join: a broadcast would pass all users through the driver in every round.
+    """
+    itself = F.col("user") == F.col("friend")
+    return state.select("user", "influence", "alone").hint("merge").join(shares, "user").groupBy("friend").agg(
+        F.sum(F.col("influence") * F.col("part")).alias("received"),
+        F.max(F.when(itself, F.col("influence"))).alias("before"), F.max(F.when(itself, F.col("alone"))).alias("alone"),
+    )
+
+
 def friend_influence(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """How influential each user is: ``user, influence``, adding up to 1.
 
@@ -133,7 +145,8 @@ def friend_influence(adjacency: DataFrame, damping: float = 0.85, tolerance: flo
     if not totals[0]:
         return users.select("user", F.lit(0.0).alias("influence"))
     # Each user also has a link to itself that passes nothing on, which carries its own row into the next round.
-    shares = links.join(users.select("user", "friends"), "user").select("user", "friend", (1 / F.col("friends")).alias("part"))
+    shares = links.join(users.select("user", "friends").hint("merge"), "user").select(
+        "user", "friend", (1 / F.col("friends")).alias("part"))
     own = users.select("user", F.col("user").alias("friend"), F.lit(0.0).alias("part"))
     shares = materialize(shares.unionByName(own), "friend-shares")
     # How many list a user is close to its influence already.
@@ -152,11 +165,6 @@ def friend_influence(adjacency: DataFrame, damping: float = 0.85, tolerance: flo
         idle, *changes = state.agg(*checks).first()
         if changes and changes[0] <= tolerance:
             return state.select("user", "influence")
-        itself = F.col("user") == F.col("friend")
-        received = state.select("user", "influence", "alone").join(shares, "user").groupBy("friend").agg(
-            F.sum(F.col("influence") * F.col("part")).alias("received"),
-            F.max(F.when(itself, F.col("influence"))).alias("before"), F.max(F.when(itself, F.col("alone"))).alias("alone"),
-        )
         even = (1 - damping + damping * idle) / totals[0]
-        state = received.select(
+        state = passed_on(state, shares).select(
             F.col("friend").alias("user"), (even + damping * F.col("received")).alias("influence"), "before", "alone")

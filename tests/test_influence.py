@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tabulon.operators.graph import friend_influence
+from tabulon.operators.graph import friend_influence, passed_on
 from tabulon.plans import graphs
+from tabulon.session import materialize
 from tabulon.sources.files import parse_adjacency, read_table
 
 
@@ -48,3 +49,11 @@ def test_influence_of_messy_lists(spark, sf_dir):
 def test_nobody_has_no_influence(spark):
     found = friend_influence(spark.createDataFrame([(1, [1])], "id long, friends array<long>"))
     assert found.columns == ["user", "influence"] and found.isEmpty()
+
+
+def test_rounds_do_not_send_the_users_through_the_driver(spark):
+    state = materialize(spark.range(50).selectExpr("id AS user", "0.02D AS influence", "false AS alone"), "state")
+    shares = materialize(spark.range(50).selectExpr("id AS user", "(id + 1) % 50 AS friend", "1D AS part"), "shares")
+    found = passed_on(state, shares)
+    assert {r["received"] for r in found.collect()} == {0.02}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
