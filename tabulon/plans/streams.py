@@ -148,8 +148,8 @@ def stream_windowed_word_count(spark: SparkSession, folder: str, size: int = 20,
                                work: str | None = None) -> DataFrame:
     """Word counts over sliding windows of arrival time, from five-second panes."""
     sink = run_stream(spark, folder, counts_outputs(slide), work)
-    # Pane partials from different micro-batches are added in the same
-    # aggregation that builds the windows, so there is a single shuffle.
+    # Pane partials from different micro-batches are added where the windows
+    # are built, so there is a single shuffle.
     return sliding_windows(read_batches(spark, sink, "counts", COUNT_SCHEMA), size, slide)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -145,22 +145,33 @@ def sum_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     return partials.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def sliding_windows(pane_counts: DataFrame, size: int, slide: int) -> DataFrame:
+def sliding_windows(pane_counts: DataFrame, size: int, slide: int, stretch: int = 720) -> DataFrame:
     """Counts over windows of ``size`` seconds every ``slide`` seconds from pane counts.
 
-    Each pane of ``slide`` seconds lies in ``size / slide`` windows; the pane
-    counts are added into each of them. Several partial counts of the same
-    pane and word may be given; they add up in the same aggregation.
+    Each pane of ``slide`` seconds lies in ``size / slide`` windows. Several
+    partial counts of the same pane and word may be given; they add up.
+
+    The counts of a word travel once for each stretch of ``stretch`` windows,
+    those at the border of two stretches to both. There they are put in order,
+    and every window is made from its first pane that has the word.
     """
     k = size // slide
-    offsets = F.array(*[F.lit(i * slide) for i in range(k)])
-    expanded = pane_counts.select(
-        F.explode(offsets).alias("_off"), "batch_start", "word", "count"
-    ).select(
-        (F.col("batch_start") - F.make_dt_interval(secs=F.col("_off"))).alias("window_start"), "word", "count"
+    pane = F.floor(F.unix_seconds(F.col("batch_start").cast("timestamp")) / slide)
+    stretches = F.sequence(F.floor((pane - (k - 1)) / stretch), F.floor(pane / stretch))
+    sent = pane_counts.select(F.explode(stretches).alias("_stretch"), "word", "batch_start", "count").repartition(
+        "_stretch", "word").withColumn("_pane", pane)
+    in_order = Window.partitionBy("_stretch", "word").orderBy("_pane")
+    windows = [
+        F.struct(F.lit(i).alias("back"), F.sum("count").over(in_order.rangeBetween(0, k - 1 - i)).alias("count"))
+        for i in range(k)
+    ]
+    found = sent.select("*", F.lag("_pane").over(in_order).alias("_before"), F.array(*windows).alias("_windows"))
+    first = found.select("*", F.explode("_windows").alias("_window")).filter(
+        (F.col("_before").isNull() | (F.col("_before") < F.col("_pane") - F.col("_window.back")))
+        & (F.floor((F.col("_pane") - F.col("_window.back")) / stretch) == F.col("_stretch"))
     )
-    summed = expanded.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
-    return summed.select(
+    start = F.col("batch_start") - F.make_dt_interval(secs=F.col("_window.back") * slide)
+    return first.select(start.alias("window_start"), "word", F.col("_window.count").alias("count")).select(
         "window_start",
         (F.col("window_start") + F.make_dt_interval(secs=F.lit(size))).alias("window_end"),
         "word",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from tabulon import jobs
 from tabulon.operators import custom
 from tabulon.plans import messages, streams
-from tabulon.streaming import batch_word_counts
+from tabulon.sources.files import from_rows
+from tabulon.streaming import batch_word_counts, sliding_windows
 
 from support import assert_same_bag, data_dir, spark_rows
 
@@ -217,3 +220,22 @@ def test_tracked_messages_match_whole_words_ignoring_case(spark):
     parsed = messages.parse_messages(df, keep=("received_at",))
     got = sorted((r.tweet_id, r.text) for r in streams.tracked(parsed, ["goal"]).collect())
     assert got == [(1, "Goal now"), (6, "a #goal")]
+
+
+def test_words_are_dealt_out_to_windows_after_they_travelled(spark):
+    start = datetime(1969, 12, 31, 23, 59)
+    # Some panes have several partial counts of a word.
+    panes = [(start + timedelta(seconds=5 * p), w, n) for p, w, n in
+             [(0, "a", 1), (1, "a", 2), (1, "a", 3), (4, "a", 1), (9, "a", 7), (10, "a", 1), (10, "b", 1), (30, "b", 2)]]
+    want = Counter()
+    for at, word, n in panes:
+        for back in range(4):
+            want[at - timedelta(seconds=5 * back), word] += n
+    table = from_rows(spark, panes, "batch_start timestamp_ntz, word string, count bigint")
+    for stretch in (1, 3, 720):
+        found = sliding_windows(table, 20, 5, stretch)
+        rows = found.collect()
+        assert {(r["window_start"], r["word"]): r["count"] for r in rows} == want and len(rows) == len(want)
+        assert {r["window_end"] - r["window_start"] for r in rows} == {timedelta(seconds=20)}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Generate") < plan.index("Exchange")
