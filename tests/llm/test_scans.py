@@ -7,6 +7,7 @@ import re
 from importlib.resources import files
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -150,6 +151,23 @@ def test_the_network_learns_labelled_findings(spark):
     assert hits >= 0.9 * found and wrong <= 0.05 * found
 
 
+def test_the_network_learns_from_every_document(spark):
+    # A single made-up key among many documents without one.
+    docs = spark.range(60000).selectExpr(
+        "id AS doc_id", "if(id = 7, 'use k3Xw9Qz7LmT2vB8n there', 'see holiday_pictures_2031 there') AS text",
+        "if(id = 7, array(named_struct('start', 4, 'end', 20)), array()) AS secrets")
+    assert secrets.train(docs) is not None
+
+
+def test_thresholds_count_every_finding():
+    # 1,000 secrets in three scores: 98 % of them are found from the second score on.
+    scores = pd.DataFrame({"logit": [-2.0, 1.0, 3.0, -4.0], "label": [1, 1, 1, 0], "shape": "hex", "count": [20, 480, 500, 900]})
+    model = secrets.SecretModel({})
+    secrets.calibrate(model, scores, 0.98)
+    assert model.thresholds["hex"] == pytest.approx(1 / (1 + np.exp(-model.slope - model.shift)))
+    assert model.thresholds["short"] == model.thresholds["mixed"] == 0.5
+
+
 def test_free_standing_keys_are_found_without_labels(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").filter("length(text) > 200").select("doc_id", "text")
     model = secrets.train(docs.filter("doc_id % 5 > 0"))
