@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tabulon.ml.suggestions import suggest_items
+from tabulon.ml import topics as topic_model
 from tabulon.ml.topics import find_topics
 from tabulon.plans import complaints, members
 from tabulon.sources.files import from_rows
@@ -30,6 +31,19 @@ def test_texts_without_shared_words_get_different_topics(spark, groups, size, wo
     assert Counter(r["topic"] for r in listed.collect()) == dict.fromkeys(range(8), 10)
 
 
+def test_topic_weights_settle_within_few_steps(monkeypatch):
+    rng = np.random.default_rng(4)
+    said = rng.gamma(0.5, 1, (50, 120, 8)).astype(np.float32) + np.float32(0.01)
+    times, prior, steps = np.ones((50, 120), np.float32), np.full(8, 1 / 8), []
+    plain = topic_model.expected_log
+    monkeypatch.setattr(topic_model, "expected_log", lambda x: steps.append(len(x)) or plain(x))
+    found = topic_model.topic_weights(said, times, prior)
+    shares = np.exp(plain(found))
+    again = prior + shares * np.einsum("nw,nwk->nk", times / np.einsum("nwk,nk->nw", said, shares), said)
+    assert np.abs(again - found).mean(axis=1).max() < 2e-3 and np.allclose(found.sum(axis=1), 121, atol=1e-2)
+    assert sum(steps) < 100 * len(said)
+
+
 def test_texts_without_words(spark):
     empty = from_rows(spark, [(1, [])], "id long, words array<string>")
     for rows in (empty, empty.filter("id = 2")):
