Word counts of a stream: texts are dealt out before they are split into words

Symptom: stream_windowed_word_count spilled while it counted the words of a micro-batch.
Evidence: most words come once in an interval, so the table of counts in every reading task held nearly all words it had read; 525,000 messages (93 MB) on two cores with a heap of 1.8 GB spilled 300 MB to disk.
Fix: texts are first dealt out by interval and reading task, in parts whose number grows with the files, and are counted there; counts of an interval are then added in as many parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1602 -> 1674 s, shuffle 4.49 -> 5.13 GB, spill 1.50 -> 0.00 GB, read 1.38 -> 1.45 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 7705 -> 7698 s, shuffle 25.64 -> 29.72 GB, spill 9.13 -> 0.00 GB, read 7.86 -> 8.60 GB, longest task 77 -> 32 s, peak JVM execution memory of a task 2181 -> 436 MB; with hot keys, at 1 GB of input CPU 1564 -> 1628 s, shuffle 4.49 -> 5.13 GB, spill 1.50 -> 0.00 GB, read 1.38 -> 1.45 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -105,14 +105,35 @@ def read_batches(spark: SparkSession, sink: str, name: str, schema: str) -> Data
 # --- micro-batch transforms --------------------------------------------------
 
 
+def parts_for(df: DataFrame) -> int:
+    """How many parts keep the words of an input small in memory: their number grows with it, not their size.
+
+    ``df`` reads files or a micro-batch. A part is for 2.5 MB of files, as
+    single words take some twenty times the memory of the files they come from.
+    Where the size isn't known, every task that reads gets sixteen parts.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(size // 2_500_000 + 1, 16 * df.rdd.getNumPartitions())
+
+
 def batch_word_counts(parsed: DataFrame, seconds: int = 5, lower: bool = False) -> DataFrame:
-    """Partial counts of single-space tokens per arrival interval."""
-    keyed = parsed.select(interval_start("received_at", seconds).alias("batch_start"), "text")
-    return (
-        tokens(keyed, "text", lower=lower, keys=("batch_start",))
-        .groupBy("batch_start", "word")
+    """Partial counts of single-space tokens per arrival interval.
+
+    Quiet intervals hold few words twice, so that counting keeps almost every
+    word in memory. The texts are therefore dealt out before they are split.
+    Those that one task has read of an interval stay together and are counted
+    together, so a busy interval sends each of its words once for every such task.
+    """
+    start = interval_start("received_at", seconds).alias("batch_start")
+    keyed = parsed.select(start, "text", F.spark_partition_id().alias("_read_by"))
+    parts = parts_for(keyed)
+    counted = (
+        tokens(keyed.repartition(parts, "batch_start", "_read_by"), "text", lower=lower, keys=("batch_start", "_read_by"))
+        .groupBy("batch_start", "_read_by", "word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    together = counted.repartition(parts, "batch_start", "word").groupBy("batch_start", "word")
+    return together.agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def batch_word_lengths(parsed: DataFrame, seconds: int = 10) -> DataFrame:
@@ -253,6 +274,7 @@ __all__ = [
     "batch_word_counts",
     "batch_word_lengths",
     "interval_start",
+    "parts_for",
     "preview_each_batch",
     "read_batches",
     "stream_windowed_count",

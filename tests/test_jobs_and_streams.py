@@ -15,7 +15,7 @@ from tabulon import jobs
 from tabulon.operators import custom
 from tabulon.plans import messages, streams
 from tabulon.sources.files import from_rows
-from tabulon.streaming import batch_word_counts, sliding_windows
+from tabulon.streaming import batch_word_counts, parts_for, sliding_windows
 
 from support import assert_same_bag, data_dir, spark_rows
 
@@ -239,3 +239,25 @@ def test_words_are_dealt_out_to_windows_after_they_travelled(spark):
         assert {r["window_end"] - r["window_start"] for r in rows} == {timedelta(seconds=20)}
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_texts_are_dealt_out_in_parts_that_grow_in_number(spark, tmp_path):
+    panes = from_rows(spark, [(datetime(2026, 3, 1), "a", 1)], "batch_start timestamp_ntz, word string, count bigint")
+    # The size of rows in memory isn't known, so each of their tasks gets sixteen parts.
+    assert [parts_for(panes.repartition(tasks).localCheckpoint()) for tasks in (1, 3)] == [16, 48]
+    spark.range(0, 2_000_000, 1, 4).write.parquet(str(tmp_path / "numbers"))
+    files = spark.read.parquet(str(tmp_path / "numbers"))
+    assert 1 < parts_for(files) < parts_for(files.union(files))
+    texts = spark.createDataFrame([], "received_at timestamp_ntz, text string")
+    counted = batch_word_counts(texts)._jdf.queryExecution().executedPlan().toString()
+    assert counted.index("REPARTITION_BY_NUM") < counted.index("explode") < counted.rindex("REPARTITION_BY_NUM")
+    assert "ENSURE_REQUIREMENTS" not in counted
+
+
+def test_messages_of_one_interval_read_by_several_tasks_are_counted_once(spark):
+    # Made-up messages for the test; one has no text, one no arrival time, and one comes twice.
+    at = datetime(2026, 3, 1, 0, 0, 2)
+    rows = [(at, "a  b"), (at, "a  b"), (at + timedelta(seconds=1), "b\nc"), (at, None), (at, ""), (None, "a")]
+    parsed = from_rows(spark, rows, "received_at timestamp_ntz, text string").repartition(4)
+    start = datetime(2026, 3, 1)
+    assert_same_bag(spark_rows(batch_word_counts(parsed)), [(start, "a", 2), (start, "", 3), (start, "b", 3), (start, "c", 1)])
