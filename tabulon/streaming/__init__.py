Stream counts: only intervals that several micro-batches share are added up again

Symptom: stream_word_count_per_batch spilled a second time when it read its stored counts back, and shuffled them all again.
Evidence: a micro-batch stores every interval and word once, so that second count merged nothing but the intervals at the borders of micro-batches; 1,050,000 messages (185 MB) on six cores spilled 1,184 MB to disk, 788 MB of it in this step.
Fix: the counts of an interval that lies in the span of one micro-batch only are returned as they are; the others are added up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 955 -> 787 s, shuffle 3.93 -> 2.58 GB, spill 1.50 -> 0.00 GB, read 1.38 -> 2.20 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 5302 -> 3579 s, shuffle 21.13 -> 15.67 GB, spill 18.70 -> 0.00 GB, read 7.86 -> 13.03 GB, longest task 73 -> 18 s, peak JVM execution memory of a task 2181 -> 436 MB; with hot keys, at 1 GB of input CPU 912 -> 924 s, shuffle 3.93 -> 2.58 GB, spill 1.50 -> 0.00 GB, read 1.38 -> 2.20 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -162,8 +162,26 @@ def tracked(parsed: DataFrame, keywords: list[str]) -> DataFrame:
 
 
 def sum_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the partial counts of the same keys written by different micro-batches."""
-    return partials.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
+    """Add the partial counts of the same keys written by different micro-batches.
+
+    The first key is the arrival interval. A micro-batch writes a key once, so
+    the counts of an interval that only one of them can have are complete and
+    are passed on as they are. Those inside the spans of several are added up.
+    """
+    start = F.col(keys[0])
+    spans = partials.groupBy("batch_id").agg(F.min(start).alias("_first"), F.max(start).alias("_last"))
+    # One small row per micro-batch: the end of those that begin before it, and the next one's begin.
+    in_order = Window.orderBy("_first", "batch_id")
+    spans = spans.select(
+        "*",
+        F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lead("_first").over(in_order).alias("_after"),
+    )
+    meets = F.coalesce(start <= F.col("_before"), F.lit(False)) | F.coalesce(start >= F.col("_after"), F.lit(False))
+    shares = (F.col("_first") <= F.col("_before")) | (F.col("_last") >= F.col("_after"))
+    complete = partials.join(F.broadcast(spans), "batch_id").filter(~meets).select(*keys, "count")
+    shared = partials.join(F.broadcast(spans.filter(shares)), "batch_id").filter(meets)
+    return complete.unionByName(shared.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count")))
 
 
 def sliding_windows(pane_counts: DataFrame, size: int, slide: int, stretch: int = 720) -> DataFrame:

@@ -15,7 +15,7 @@ from tabulon import jobs
 from tabulon.operators import custom
 from tabulon.plans import messages, streams
 from tabulon.sources.files import from_rows
-from tabulon.streaming import batch_word_counts, parts_for, sliding_windows
+from tabulon.streaming import batch_word_counts, parts_for, sliding_windows, sum_partials
 
 from support import assert_same_bag, data_dir, spark_rows
 
@@ -261,3 +261,17 @@ def test_messages_of_one_interval_read_by_several_tasks_are_counted_once(spark):
     parsed = from_rows(spark, rows, "received_at timestamp_ntz, text string").repartition(4)
     start = datetime(2026, 3, 1)
     assert_same_bag(spark_rows(batch_word_counts(parsed)), [(start, "a", 2), (start, "", 3), (start, "b", 3), (start, "c", 1)])
+
+
+def test_only_intervals_that_micro_batches_share_are_added_up(spark):
+    start = datetime(2026, 3, 1)
+    # The second micro-batch begins in the last interval of the first; the third lies inside the fourth; the fifth is alone.
+    spans = {0: (0, 1, 2), 1: (2, 3), 2: (6, 7), 3: (5, 6, 8), 4: (20,)}
+    rows = [(start + timedelta(seconds=5 * i), w, n + 1, n) for n, held in spans.items() for i in held for w in ("a", "")]
+    schema = "batch_start timestamp_ntz, word string, count bigint, batch_id bigint"
+    for some in (rows, [r for r in rows if r[3] == 0], []):
+        found = sum_partials(spark.createDataFrame(some, schema), ["batch_start", "word"])
+        assert_same_bag(spark_rows(found), [(*k, sum(r[2] for r in some if r[:2] == k)) for k in {r[:2] for r in some}])
+    assert found.columns == ["batch_start", "word", "count"]
+    plan = sum_partials(spark.createDataFrame(rows, schema), ["batch_start", "word"])._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().startswith("Union")
