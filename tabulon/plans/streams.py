@@ -26,6 +26,7 @@ from tabulon.streaming import (
     batch_word_counts,
     batch_word_lengths,
     latest_updates,
+    parts_for,
     read_batches,
     sliding_windows,
     stream_files,
@@ -156,12 +157,14 @@ def stream_windowed_word_count(spark: SparkSession, folder: str, size: int = 20,
 def stream_batch_top_words(spark: SparkSession, folder: str, k: int = 10, work: str | None = None) -> DataFrame:
     """The k most frequent words of each five-second interval.
 
-    The per-interval limit runs before the shuffle (a window group limit).
+    The counts travel once, by interval, in parts that are small enough to be sorted in memory.
     """
+    work = work or fresh_dir(spark, "stream")
     counts = stream_word_count_per_batch(spark, folder, work)
+    parts = parts_for(read_batches(spark, os.path.join(work, "sink"), "counts", COUNT_SCHEMA))
     w = Window.partitionBy("batch_start").orderBy(F.col("count").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("batch_start", "rank", "word", "count")
+    ranked = counts.repartition(parts, "batch_start").withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select("batch_start", "rank", "word", "count")
 
 
 # --- the same results as DuckDB SQL over the raw tables, used by the tests ---

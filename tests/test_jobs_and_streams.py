@@ -275,3 +275,16 @@ def test_only_intervals_that_micro_batches_share_are_added_up(spark):
     assert found.columns == ["batch_start", "word", "count"]
     plan = sum_partials(spark.createDataFrame(rows, schema), ["batch_start", "word"])._jdf.queryExecution().optimizedPlan()
     assert plan.toString().startswith("Union")
+
+
+def test_top_words_sort_counts_in_parts_of_whole_intervals(spark, tmp_path):
+    # Made-up messages for the test: words that tie, an empty word, and one without text.
+    at = datetime(2026, 3, 1)
+    texts = ['"b a b  c"', '"a"', "null", '"B"']
+    rows = [(at + timedelta(seconds=3 * i), f'{{"id": {i}, "text": {text}}}') for i, text in enumerate(texts)]
+    _land(from_rows(spark, rows, "received_at timestamp_ntz, line string"), str(tmp_path / "msg_lines.parquet"))
+    top = streams.stream_batch_top_words(spark, str(tmp_path), 3)
+    want = [(at, 1, "a", 2), (at, 2, "b", 2), (at, 3, "", 1), (at + timedelta(seconds=5), 1, "B", 1)]
+    assert_same_bag(spark_rows(top), want)
+    exchange = next(x for x in top._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x)
+    assert "REPARTITION_BY_NUM" in exchange
